@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cityzones.operators import grid as ops
 from cityzones.functions.text import strip_ws
-from cityzones.plans.common import checked_activity, corners, zone_cells
+from cityzones.plans.common import CORNERS_SQL, ZONE_CELLS_SQL, checked_activity, corners, zone_cells
 from cityzones.plans.pollution import zone_pollution_report
 from cityzones.session import scratch_path
 from cityzones.sources import zones as zone_io
@@ -68,3 +68,52 @@ def work_district_pollution(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_sensor.groupBy("district_id", "type").agg(
         F.first("district_size").alias("district_size"), F.count(F.lit(1)).alias("n_sensors"),
         F.avg("value").alias("mean_value"))
+
+
+# Reference SQL for DuckDB (views named after the tables).
+PARSE_GRID_FEATURES_SQL = f"""WITH {CORNERS_SQL}
+SELECT * FROM corners"""
+
+BUILD_ZONES_SQL = f"""WITH {ZONE_CELLS_SQL}
+SELECT * FROM zone_cells"""
+
+EXPORT_ZONES_GEOJSON_SQL = f"""WITH {ZONE_CELLS_SQL}
+SELECT zone, id AS cell_id,
+  [[lon1, lat1], [lon2, lat2], [lon3, lat3], [lon4, lat4], [lon1, lat1]] AS ring
+FROM zone_cells"""
+
+_ADJACENCY_SQL = """
+points AS (
+  SELECT cell_id, 0 AS corner, lon1 AS lon, lat1 AS lat FROM {src}
+  UNION ALL SELECT cell_id, 1, lon2, lat2 FROM {src}
+  UNION ALL SELECT cell_id, 2, lon3, lat3 FROM {src}
+  UNION ALL SELECT cell_id, 3, lon4, lat4 FROM {src}),
+shared AS (
+  SELECT a.cell_id AS cell_a, b.cell_id AS cell_b, list_sort(list_distinct(list(a.corner))) AS corners
+  FROM points a JOIN points b ON a.lon = b.lon AND a.lat = b.lat AND a.cell_id < b.cell_id
+  GROUP BY ALL),
+adjacency AS (
+  SELECT cell_a, cell_b, CASE WHEN corners = [0, 1] THEN 'north' WHEN corners = [1, 2] THEN 'east'
+                              WHEN corners = [2, 3] THEN 'south' WHEN corners = [0, 3] THEN 'west' END AS side
+  FROM shared WHERE len(corners) >= 2)"""
+
+GRID_ADJACENCY_SQL = f"""WITH {CORNERS_SQL},{_ADJACENCY_SQL.format(src='corners')}
+SELECT * FROM adjacency WHERE side IS NOT NULL"""
+
+_DISTRICTS_SQL = f"""{ZONE_CELLS_SQL},
+work AS (SELECT id AS cell_id, lon1, lat1, lon2, lat2, lon3, lat3, lon4, lat4 FROM zone_cells
+         WHERE zone = 'work'),{_ADJACENCY_SQL.format(src='work')},
+edges AS (SELECT cell_a AS src, cell_b AS dst FROM adjacency WHERE side IS NOT NULL
+          UNION SELECT cell_b, cell_a FROM adjacency WHERE side IS NOT NULL),
+reach AS (SELECT * FROM edges),
+districts AS (
+  SELECT w.cell_id, least(w.cell_id, coalesce(min(r.dst), w.cell_id)) AS district_id
+  FROM work w LEFT JOIN reach_all r ON r.src = w.cell_id GROUP BY w.cell_id),
+sized AS (SELECT cell_id, district_id, count(*) OVER (PARTITION BY district_id) AS district_size
+          FROM districts)"""
+
+WORK_DISTRICTS_SQL = f"""WITH RECURSIVE {_DISTRICTS_SQL.replace(
+    'reach AS (SELECT * FROM edges),',
+    'reach_all(src, dst) AS (SELECT src, dst FROM edges UNION SELECT r.src, e.dst FROM reach_all r '
+    'JOIN edges e ON e.src = r.dst),')}
+SELECT * FROM sized"""

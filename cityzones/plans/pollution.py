@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from cityzones import settings
 from cityzones.operators import grid
 from cityzones.operators import pollution as ops
-from cityzones.plans.common import classes, corners, legend, readings, zone_cells
+from cityzones.plans.common import (
+    LEGEND_SQL, READINGS_SQL, ZONE_CELLS_SQL, classes, corners, legend, readings, zone_cells)
 
 
 def type_sensor_legend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,3 +143,120 @@ def pollution_activity_correlation(spark: SparkSession, data_dir: str) -> DataFr
 def pollution_activity_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares fit of sensor means on their cell's working-hour share, per type."""
     return ops.pollution_activity_regression(_pairs(spark, data_dir))
+
+
+# Reference SQL for DuckDB (views named after the tables).
+_PLACED_SQL = "placed AS (SELECT * FROM legend WHERE sensor_id IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL)"
+_LEGEND_READINGS_SQL = """legend_readings AS (
+  SELECT * FROM readings WHERE sens_id IN (SELECT sensor_id FROM legend WHERE sensor_id IS NOT NULL))"""
+_MEANS_SQL = """means AS (SELECT sens_id, count(*) AS n_rows, coalesce(sum(val), 0.0) / count(*) AS value
+          FROM legend_readings GROUP BY sens_id)"""
+_SKIP_MEANS_SQL = """means AS (SELECT sens_id, count(*) AS n_rows, count(val) AS n_values, avg(val) AS value
+          FROM legend_readings GROUP BY sens_id)"""
+_STRICT_SQL = "p.longitude > z.lon1 AND p.longitude < z.lon3 AND p.latitude > z.lat3 AND p.{north} < z.lat1"
+_REPORT_BASE_SQL = f"""WITH {ZONE_CELLS_SQL},{LEGEND_SQL},{READINGS_SQL},{_PLACED_SQL},{_LEGEND_READINGS_SQL},"""
+
+
+def _report_sql(means_sql: str, zone_filter: str, north: str = "latitude", with_zone: bool = False) -> str:
+    zone_col = "z.zone, " if with_zone else ""
+    return f"""{_REPORT_BASE_SQL}{means_sql}
+SELECT {zone_col}z.id, p.sensor_id, p.street, p.type, p.uom, m.value
+FROM zone_cells z JOIN placed p ON {_STRICT_SQL.format(north=north)}
+JOIN means m ON m.sens_id = p.sensor_id
+WHERE {zone_filter} AND m.value IS NOT NULL"""
+
+
+TYPE_SENSOR_LEGEND_SQL = f"""WITH {LEGEND_SQL}
+SELECT * FROM legend"""
+
+TYPE_SENSOR_READINGS_SQL = f"""WITH {LEGEND_SQL},{READINGS_SQL},{_LEGEND_READINGS_SQL}
+SELECT sens_id, val, file_name FROM legend_readings"""
+
+SENSOR_MEANS_SQL = f"""WITH {READINGS_SQL}
+SELECT sens_id, count(*) AS n_rows, coalesce(sum(val), 0.0) / count(*) AS value
+FROM readings GROUP BY sens_id"""
+
+SENSOR_MEANS_SKIP_NULLS_SQL = f"""WITH {READINGS_SQL}
+SELECT sens_id, count(*) AS n_rows, count(val) AS n_values, avg(val) AS value
+FROM readings GROUP BY sens_id"""
+
+SENSOR_DAILY_MEANS_SQL = f"""WITH {READINGS_SQL},
+dated AS (SELECT *, CAST(try_strptime(obs_time, '%Y/%m/%d %H:%M') AS DATE) AS obs_date FROM readings
+          WHERE regexp_full_match(obs_time, '[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}'))
+SELECT sens_id, obs_date, count(*) AS n_rows, coalesce(sum(val), 0.0) / count(*) AS value
+FROM dated WHERE obs_date IS NOT NULL GROUP BY ALL"""
+
+LOCATE_SENSORS_SQL = f"""WITH {ZONE_CELLS_SQL},{LEGEND_SQL},{_PLACED_SQL}
+SELECT z.id, p.sensor_id, p.street, p.type, p.uom
+FROM zone_cells z JOIN placed p ON {_STRICT_SQL.format(north='latitude')}
+WHERE z.zone = 'work'"""
+
+ZONE_POLLUTION_REPORT_SQL = _report_sql(_MEANS_SQL, "z.zone = 'work'")
+ZONE_POLLUTION_REPORT_REFERENCE_BOUNDS_SQL = _report_sql(_MEANS_SQL, "z.zone = 'work'", north="longitude")
+ZONE_POLLUTION_REPORT_SKIP_NULLS_SQL = _report_sql(_SKIP_MEANS_SQL, "z.zone = 'work'")
+CLASS_POLLUTION_REPORT_SQL = _report_sql(_MEANS_SQL, "TRUE", with_zone=True)
+
+REPORT_PREVIEW_SQL = f"""WITH r AS ({ZONE_POLLUTION_REPORT_SQL})
+SELECT CAST(row_number() OVER (ORDER BY id NULLS FIRST, sensor_id NULLS FIRST, street NULLS FIRST,
+         type NULLS FIRST, uom NULLS FIRST, value NULLS FIRST) AS INTEGER) AS rank, *
+FROM r ORDER BY rank LIMIT 100"""
+
+ZONE_MEAN_POLLUTION_SQL = f"""WITH r AS ({CLASS_POLLUTION_REPORT_SQL}),
+s AS (SELECT DISTINCT ON (zone, trim(type, ' \t\n\r\f'), sensor_id) zone,
+        trim(type, ' \t\n\r\f') AS type, sensor_id, value FROM r)
+SELECT zone, type, count(*) AS n_sensors, avg(value) AS mean_value, min(value) AS min_value,
+  max(value) AS max_value
+FROM s GROUP BY zone, type"""
+
+ZONE_POLLUTION_RANK_SQL = f"""WITH r AS ({ZONE_POLLUTION_REPORT_SQL}),
+t AS (SELECT DISTINCT trim(type, ' \t\n\r\f') AS type, sensor_id, value FROM r),
+n AS (SELECT type, count(DISTINCT sensor_id) AS n_in_type FROM t GROUP BY type)
+SELECT t.type, t.sensor_id, t.value,
+  CAST(dense_rank() OVER (PARTITION BY t.type ORDER BY t.value DESC) AS INTEGER) AS rank, n.n_in_type
+FROM t JOIN n USING (type)"""
+
+_ASSIGNMENT_SQL = f"""{ZONE_CELLS_SQL},{LEGEND_SQL},{_PLACED_SQL},
+assignment AS (
+  SELECT p.sensor_id, p.latitude, p.longitude,
+    (SELECT min(g.cell_id) FROM corners g WHERE p.longitude > g.lon1 AND p.longitude < g.lon3
+       AND p.latitude > g.lat3 AND p.latitude < g.lat1) AS cell_id,
+    EXISTS (SELECT 1 FROM corners g WHERE p.longitude >= g.lon1 AND p.longitude <= g.lon3
+       AND p.latitude >= g.lat3 AND p.latitude <= g.lat1) AS in_closed
+  FROM placed p)"""
+
+SENSOR_CELL_ASSIGNMENT_SQL = f"""WITH {_ASSIGNMENT_SQL}
+SELECT a.sensor_id, a.latitude, a.longitude, a.cell_id, c.zone,
+  (a.cell_id IS NULL AND a.in_closed) AS on_edge
+FROM assignment a LEFT JOIN classes c ON c.cell_id = a.cell_id"""
+
+SENSOR_COVERAGE_PER_CLASS_SQL = f"""WITH {_ASSIGNMENT_SQL},
+zones AS (SELECT * FROM (VALUES ('work'), ('relax'), ('other')) t(zone)),
+s AS (SELECT z.zone, count(DISTINCT z.id) AS n_cells,
+        count(DISTINCT z.id) FILTER (WHERE a.sensor_id IS NOT NULL) AS n_cells_with_sensor,
+        count(DISTINCT a.sensor_id) AS n_sensors
+      FROM zone_cells z LEFT JOIN assignment a ON a.cell_id = z.id GROUP BY z.zone)
+SELECT zones.zone, coalesce(n_cells, 0) AS n_cells, coalesce(n_cells_with_sensor, 0) AS n_cells_with_sensor,
+  coalesce(n_sensors, 0) AS n_sensors
+FROM zones LEFT JOIN s USING (zone)"""
+
+_PAIRS_SQL = f"""{_ASSIGNMENT_SQL},{READINGS_SQL},
+means AS (SELECT sens_id, coalesce(sum(val), 0.0) / count(*) AS value FROM readings GROUP BY sens_id),
+typed AS (SELECT DISTINCT p.sensor_id, trim(p.type, ' \t\n\r\f') AS type, a.cell_id
+          FROM placed p JOIN assignment a ON a.sensor_id = p.sensor_id AND a.latitude = p.latitude
+            AND a.longitude = p.longitude WHERE a.cell_id IS NOT NULL),
+per AS (SELECT sensor_id, type, min(cell_id) AS cell_id FROM typed GROUP BY ALL),
+pairs AS (SELECT per.type, c.mean_share AS x, m.value AS y
+          FROM per JOIN classes c ON c.cell_id = per.cell_id JOIN means m ON m.sens_id = per.sensor_id
+          WHERE c.mean_share IS NOT NULL AND m.value IS NOT NULL),
+stats AS (SELECT type, count(*) AS n, var_pop(x) AS vx, var_pop(y) AS vy, covar_pop(x, y) AS cxy,
+            avg(x) AS mx, avg(y) AS my, corr(x, y) AS r FROM pairs GROUP BY type)"""
+
+POLLUTION_ACTIVITY_CORRELATION_SQL = f"""WITH {_PAIRS_SQL}
+SELECT type, n, CASE WHEN n >= 2 AND vx > 0 AND vy > 0 THEN r END AS pearson FROM stats"""
+
+POLLUTION_ACTIVITY_REGRESSION_SQL = f"""WITH {_PAIRS_SQL}
+SELECT type, n,
+  CASE WHEN n >= 2 AND vx > 0 THEN my - (cxy / vx) * mx END AS intercept,
+  CASE WHEN n >= 2 AND vx > 0 THEN cxy / vx END AS slope,
+  CASE WHEN n >= 2 AND vx > 0 AND vy > 0 THEN cxy * cxy / (vx * vy) END AS r2
+FROM stats"""

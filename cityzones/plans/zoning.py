@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cityzones import settings
 from cityzones.operators import activity as act_ops
 from cityzones.operators import zoning as ops
-from cityzones.plans.common import activity
+from cityzones.plans.common import (
+    CLASSES_SQL, DAILY_SHARES_SQL, LOCAL_ROWS_SQL, WORK_HOUR_SQL, WORKING_DATE_SQL, activity)
 
 
 def daily_work_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,3 +92,87 @@ def zone_class_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "zone", F.coalesce("n_cells", F.lit(0)).cast("bigint").alias("n_cells"),
         F.coalesce("n_null_mean", F.lit(0)).cast("bigint").alias("n_null_mean"), "avg_mean_share",
         F.coalesce("total_activity", F.lit(0.0)).alias("total_activity"))
+
+
+# Reference SQL for DuckDB (views named after the tables).
+DAILY_WORK_SHARE_SQL = f"""WITH {LOCAL_ROWS_SQL},{DAILY_SHARES_SQL}
+SELECT * FROM daily"""
+
+MEAN_WORK_SHARE_SQL = f"""WITH {LOCAL_ROWS_SQL},{DAILY_SHARES_SQL}
+SELECT cell_id, count(*) AS n_days, count(*) FILTER (WHERE work_share IS NULL) AS n_null_days,
+  CASE WHEN count(*) FILTER (WHERE work_share IS NULL) = 0 THEN avg(work_share) END AS mean_share
+FROM daily GROUP BY cell_id"""
+
+CLASSIFY_ZONES_SQL = f"""WITH {LOCAL_ROWS_SQL},{DAILY_SHARES_SQL},{CLASSES_SQL}
+SELECT * FROM classes"""
+
+CLASSIFY_ZONES_DECEMBER_SQL = f"""WITH {LOCAL_ROWS_SQL.replace('rows AS (', 'all_rows AS (', 1)},
+rows AS (SELECT * FROM all_rows WHERE local_date BETWEEN DATE '2013-12-01' AND DATE '2013-12-31'),
+{DAILY_SHARES_SQL},{CLASSES_SQL}
+SELECT * FROM classes"""
+
+_EDGE_SHARES_SQL = """
+f AS (SELECT *, max(cell_id) OVER (PARTITION BY source_file) AS max_cell,
+        max(epoch_ms) OVER (PARTITION BY source_file, cell_id) AS last_epoch,
+        row_number() OVER (PARTITION BY source_file ORDER BY cell_id, epoch_ms, country_id, act) AS rn
+      FROM rows {file_filter}),
+firsts AS (SELECT source_file, local_date AS first_date FROM f WHERE rn = 1),
+weighted AS (
+  SELECT f.*, CASE WHEN epoch_ms = last_epoch THEN 0 WHEN rn = 1 THEN 2 ELSE 1 END AS wt
+  FROM f JOIN firsts USING (source_file)
+  WHERE cell_id <> max_cell AND {first_working}),
+per_file AS (
+  SELECT source_file, cell_id, sum(wt * act) AS total,
+    sum(CASE WHEN {work_hour} THEN wt * act ELSE 0 END) AS work
+  FROM weighted GROUP BY ALL),
+daily AS (SELECT cell_id, source_file, CASE WHEN total <> 0 THEN work / total END AS work_share
+          FROM per_file)"""
+
+CLASSIFY_ZONES_REFERENCE_EDGES_SQL = f"""WITH {LOCAL_ROWS_SQL},{_EDGE_SHARES_SQL.format(
+    file_filter='', first_working=WORKING_DATE_SQL.replace('local_date', 'first_date'),
+    work_hour=WORK_HOUR_SQL)},{CLASSES_SQL}
+SELECT * FROM classes"""
+
+CLASSIFY_ZONES_REFERENCE_REPLAY_SQL = f"""WITH {LOCAL_ROWS_SQL},{_EDGE_SHARES_SQL.format(
+    file_filter="WHERE regexp_extract(source_file, '([0-9]{4})-([0-9]{2})-([0-9]{2})\\.txt$', 2) = '12'",
+    first_working=WORKING_DATE_SQL.replace('local_date', 'first_date'), work_hour=WORK_HOUR_SQL)},{CLASSES_SQL}
+SELECT * FROM classes"""
+
+CLASS_THRESHOLD_SWEEP_SQL = f"""WITH {LOCAL_ROWS_SQL},{DAILY_SHARES_SQL},{CLASSES_SQL},
+lowers AS (SELECT range / 100.0 AS lower FROM range(40, 46)),
+uppers AS (SELECT range / 100.0 AS upper FROM range(45, 51)),
+pairs AS (SELECT CAST(lower AS DOUBLE) AS lower, CAST(upper AS DOUBLE) AS upper
+          FROM lowers CROSS JOIN uppers WHERE lower <= upper)
+SELECT p.lower, p.upper,
+  count(*) FILTER (WHERE c.mean_share > p.upper) AS n_work,
+  count(*) FILTER (WHERE c.mean_share < p.lower) AS n_relax,
+  count(*) FILTER (WHERE c.mean_share IS NULL OR NOT (c.mean_share > p.upper OR c.mean_share < p.lower))
+    AS n_other
+FROM pairs p CROSS JOIN classes c GROUP BY p.lower, p.upper"""
+
+WEEKDAY_SHARE_PROFILE_SQL = f"""WITH {LOCAL_ROWS_SQL},{DAILY_SHARES_SQL},{CLASSES_SQL}
+SELECT c.zone, strftime(d.local_date, '%A') AS weekday, count(d.work_share) AS n_shares,
+  count(*) FILTER (WHERE d.work_share IS NULL) AS n_null, avg(d.work_share) AS avg_share
+FROM daily d JOIN classes c USING (cell_id) GROUP BY ALL"""
+
+MONTHLY_ZONE_CHANGE_SQL = f"""WITH {LOCAL_ROWS_SQL},{DAILY_SHARES_SQL},
+m AS (SELECT cell_id, month(local_date) AS month,
+        CASE WHEN count(*) FILTER (WHERE work_share IS NULL) = 0 THEN avg(work_share) END AS mean_share
+      FROM daily WHERE month(local_date) IN (11, 12) GROUP BY ALL),
+z AS (SELECT *, CASE WHEN mean_share > 0.47::DOUBLE THEN 'work' WHEN mean_share < 0.43::DOUBLE THEN 'relax'
+                     ELSE 'other' END AS zone FROM m),
+n AS (SELECT * FROM z WHERE month = 11), d AS (SELECT * FROM z WHERE month = 12)
+SELECT coalesce(n.cell_id, d.cell_id) AS cell_id, n.mean_share AS november_mean, n.zone AS november_zone,
+  d.mean_share AS december_mean, d.zone AS december_zone,
+  CASE WHEN n.zone IS NOT NULL AND d.zone IS NOT NULL THEN n.zone <> d.zone END AS changed
+FROM n FULL OUTER JOIN d ON n.cell_id = d.cell_id"""
+
+ZONE_CLASS_SUMMARY_SQL = f"""WITH {LOCAL_ROWS_SQL},{DAILY_SHARES_SQL},{CLASSES_SQL},
+totals AS (SELECT cell_id, sum(act) AS cell_activity FROM rows GROUP BY cell_id),
+zones AS (SELECT * FROM (VALUES ('work'), ('relax'), ('other')) t(zone)),
+s AS (SELECT c.zone, count(*) AS n_cells, count(*) FILTER (WHERE c.mean_share IS NULL) AS n_null_mean,
+        avg(c.mean_share) AS avg_mean_share, sum(t.cell_activity) AS total_activity
+      FROM classes c JOIN totals t USING (cell_id) GROUP BY c.zone)
+SELECT z.zone, coalesce(s.n_cells, 0) AS n_cells, coalesce(s.n_null_mean, 0) AS n_null_mean,
+  s.avg_mean_share, coalesce(s.total_activity, 0.0) AS total_activity
+FROM zones z LEFT JOIN s USING (zone)"""
