@@ -18,13 +18,14 @@ def local_ts(epoch_ms: str | Column = "epoch_ms", tz: str = settings.LOCAL_TZ,
              shift_ms: int = 0) -> Column:
     """Wall-clock time in ``tz`` of a UTC epoch in milliseconds, as TIMESTAMP_NTZ.
 
-    ``shift_ms`` is added to the epoch first (the historical job shifted by minus one hour).
-    """
+    ``from_utc_timestamp`` shifts the instant by the zone's offset at that instant; its raw
+    microseconds are then read as a zone-less value, so no session time zone is involved.
+    ``shift_ms`` is added to the epoch first (the historical job shifted by minus one hour)."""
     epoch = F.col(epoch_ms) if isinstance(epoch_ms, str) else epoch_ms
     if shift_ms:
         epoch = epoch + F.lit(int(shift_ms))
-    utc = F.timestamp_add("MILLISECOND", epoch, F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
-    return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
+    wall = F.from_utc_timestamp(F.timestamp_millis(epoch), tz)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(wall), F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
 
 
 def mmdd(date: Column) -> Column:
@@ -42,9 +43,15 @@ def weekday_name(date: Column) -> Column:
     return F.date_format(date, "EEEE")
 
 
+def _month_day(mm_dd: str) -> int:
+    month, day = mm_dd.split("-")
+    return int(month) * 100 + int(day)
+
+
 def is_working_date(date: Column, holidays: Iterable[str] = settings.HOLIDAYS) -> Column:
-    """Monday to Friday, except the listed 'MM-dd' holidays."""
-    return (F.weekday(date) < 5) & ~mmdd(date).isin(list(holidays))
+    """Monday to Friday, except the listed 'MM-dd' holidays (compared as month * 100 + day)."""
+    holiday_keys = [_month_day(h) for h in holidays]
+    return (F.weekday(date) < 5) & ~(F.month(date) * 100 + F.dayofmonth(date)).isin(holiday_keys)
 
 
 def in_hours(ts: Column, hours: Iterable[int]) -> Column:

@@ -166,26 +166,32 @@ def _small_star(edges: DataFrame) -> DataFrame:
         .select("src", F.col("m").alias("dst")).distinct()
 
 
+def _same_edges(a: DataFrame, b: DataFrame) -> bool:
+    """True when two distinct edge sets are equal (one full outer join, one job)."""
+    left = a.select("src", "dst", F.lit(True).alias("_a"))
+    right = b.select("src", "dst", F.lit(True).alias("_b"))
+    return left.join(right, ["src", "dst"], "full_outer") \
+        .where(F.col("_a").isNull() | F.col("_b").isNull()).isEmpty()
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Smallest member id of every vertex's connected component.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (SoCC 2014), which converge in O(log^2 n) rounds. Each round is
-    checkpointed to the session's checkpoint folder so the lineage stays short. ``vertices``
-    has ``id``; ``edges`` has ``src`` and ``dst``."""
+    checkpointed to the session's checkpoint folder so the lineage stays short, and compared
+    with the previous round in one join. ``vertices`` has ``id``; ``edges`` has ``src`` and
+    ``dst``. The result is checkpointed too, so callers can use it more than once."""
     spark = vertices.sparkSession
     ensure_checkpoint_dir(spark)
-    current = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct() \
-        .checkpoint()
-    n_current = current.count()
+    current = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct().checkpoint()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint()
-        n_next = nxt.count()
-        if n_next == n_current and nxt.join(current, ["src", "dst"], "left_anti").isEmpty():
+        if _same_edges(nxt, current):
             break
-        current, n_current = nxt, n_next
+        current = nxt
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     parent = current.groupBy("src").agg(F.min("dst").alias("component"))
     return vertices.join(parent, vertices["id"] == parent["src"], "left") \
-        .select("id", F.coalesce(F.col("component"), F.col("id")).alias("component"))
+        .select("id", F.coalesce(F.col("component"), F.col("id")).alias("component")).checkpoint()

@@ -56,12 +56,13 @@ def daily_work_share(activity: DataFrame, tz: str = settings.LOCAL_TZ,
     The ratio is null when the day's activity is 0. Every row counts, repeats included."""
     rows = restrict_local_dates(activity, start, end, tz, shift_ms)
     rows = with_local_time(rows.select("cell_id", "epoch_ms", *settings.MEASURES), tz, shift_ms)
-    rows = rows.where(clock.is_working_date(F.col("local_date"), holidays))
     act = activity_sum()
+    # The calendar test runs on the (cell, date) groups after the map-side combine, not per row.
     out = rows.groupBy("cell_id", "local_date").agg(
         F.sum(F.when(clock.is_working_time(F.col("local_ts"), work_hours), act).otherwise(0.0))
         .alias("work_activity"),
         F.sum(act).alias("total_activity"))
+    out = out.where(clock.is_working_date(F.col("local_date"), holidays))
     return out.withColumn("work_share", share(F.col("work_activity"), F.col("total_activity")))
 
 

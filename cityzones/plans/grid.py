@@ -9,7 +9,7 @@ from cityzones.operators import grid as ops
 from cityzones.functions.text import strip_ws
 from cityzones.plans.common import CORNERS_SQL, ZONE_CELLS_SQL, checked_activity, corners, zone_cells
 from cityzones.plans.pollution import zone_pollution_report
-from cityzones.session import scratch_path
+from cityzones.session import ensure_checkpoint_dir, scratch_path
 from cityzones.sources import zones as zone_io
 from cityzones.sources.tables import read_table
 from cityzones.operators import zoning
@@ -47,7 +47,9 @@ def grid_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def work_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work cells grouped into districts connected through shared edges."""
-    work = zone_cells(spark, data_dir).where(F.col("zone") == "work")
+    ensure_checkpoint_dir(spark)
+    # The work cells feed both the vertices and the edges; one checkpoint computes them once.
+    work = zone_cells(spark, data_dir).where(F.col("zone") == "work").checkpoint()
     ids = work.select(F.col("id"))
     edges = ops.grid_adjacency(work.select(F.col("id").alias("cell_id"), *ops.CORNER_COLUMNS)) \
         .select(F.col("cell_a").alias("src"), F.col("cell_b").alias("dst"))
