@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cityzones.operators import grid as ops
 from cityzones.functions.text import strip_ws
-from cityzones.plans.common import CORNERS_SQL, ZONE_CELLS_SQL, checked_activity, corners, zone_cells
+from cityzones.plans.common import (
+    CORNERS_SQL, LEGEND_SQL, READINGS_SQL, ZONE_CELLS_SQL, checked_activity, corners, zone_cells)
 from cityzones.plans.pollution import zone_pollution_report
 from cityzones.session import ensure_checkpoint_dir, scratch_path
 from cityzones.sources import zones as zone_io
@@ -119,3 +120,25 @@ WORK_DISTRICTS_SQL = f"""WITH RECURSIVE {_DISTRICTS_SQL.replace(
     'reach_all(src, dst) AS (SELECT src, dst FROM edges UNION SELECT r.src, e.dst FROM reach_all r '
     'JOIN edges e ON e.src = r.dst),')}
 SELECT * FROM sized"""
+
+WORK_DISTRICT_POLLUTION_SQL = f"""WITH RECURSIVE {_DISTRICTS_SQL.replace(
+    'reach AS (SELECT * FROM edges),',
+    'reach_all(src, dst) AS (SELECT src, dst FROM edges UNION SELECT r.src, e.dst FROM reach_all r '
+    'JOIN edges e ON e.src = r.dst),')},
+{LEGEND_SQL},{READINGS_SQL},
+placed AS (SELECT * FROM legend WHERE sensor_id IS NOT NULL AND latitude IS NOT NULL
+           AND longitude IS NOT NULL),
+legend_readings AS (SELECT * FROM readings WHERE sens_id IN (SELECT sensor_id FROM legend
+                    WHERE sensor_id IS NOT NULL)),
+means AS (SELECT sens_id, coalesce(sum(val), 0.0) / count(*) AS value FROM legend_readings GROUP BY sens_id),
+report AS (
+  SELECT z.id AS cell_id, p.sensor_id, trim(p.type, ' \t\n\r\f') AS type, m.value
+  FROM zone_cells z JOIN placed p ON p.longitude > z.lon1 AND p.longitude < z.lon3
+    AND p.latitude > z.lat3 AND p.latitude < z.lat1
+  JOIN means m ON m.sens_id = p.sensor_id WHERE z.zone = 'work'),
+per_sensor AS (SELECT DISTINCT ON (s.district_id, r.type, r.sensor_id) s.district_id, r.type, r.sensor_id,
+                 r.value, s.district_size
+               FROM report r JOIN sized s USING (cell_id))
+SELECT district_id, type, any_value(district_size) AS district_size, count(*) AS n_sensors,
+  avg(value) AS mean_value
+FROM per_sensor GROUP BY district_id, type"""
