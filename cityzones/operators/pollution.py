@@ -179,3 +179,19 @@ def pollution_activity_regression(pairs: DataFrame) -> DataFrame:
         "type", "n", F.when(fit, F.col("my") - slope * F.col("mx")).alias("intercept"),
         F.when(fit, slope).alias("slope"), F.when(fit & (F.col("vy") > 0), r2).alias("r2"))
 
+
+
+def zone_hourly_pollution(class_report: DataFrame, readings: DataFrame) -> DataFrame:
+    """Mean reading per zone class, trimmed pollutant type and local hour of the reading.
+
+    Each (zone, type, sensor) counts once however many legend rows or cells give it; readings
+    without a number or with an unreadable time are left out."""
+    sensors = class_report.select("zone", strip_ws(F.col("type")).alias("type"), "sensor_id").distinct()
+    valid = F.col("obs_time").rlike(r"^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}$")
+    hours = readings.where(F.col("val").isNotNull() & valid) \
+        .select(F.col("sens_id").alias("sensor_id"), "val",
+                F.hour(F.try_to_timestamp(F.col("obs_time"), F.lit("yyyy/MM/dd HH:mm"))).alias("hour")) \
+        .where(F.col("hour").isNotNull())
+    return sensors.join(hours, "sensor_id").groupBy("zone", "type", "hour").agg(
+        F.countDistinct("sensor_id").alias("n_sensors"), F.count(F.lit(1)).alias("n_readings"),
+        F.avg("val").alias("mean_value"))

@@ -260,3 +260,20 @@ SELECT type, n,
   CASE WHEN n >= 2 AND vx > 0 THEN cxy / vx END AS slope,
   CASE WHEN n >= 2 AND vx > 0 AND vy > 0 THEN cxy * cxy / (vx * vy) END AS r2
 FROM stats"""
+
+
+def zone_hourly_pollution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean reading per zone class, pollutant type and local hour of the reading."""
+    return ops.zone_hourly_pollution(class_pollution_report(spark, data_dir),
+                                     ops.parse_readings(readings(spark, data_dir)))
+
+
+ZONE_HOURLY_POLLUTION_SQL = f"""WITH r AS ({CLASS_POLLUTION_REPORT_SQL}),
+s AS (SELECT DISTINCT zone, trim(type, ' \t\n\r\f') AS type, sensor_id FROM r),
+{READINGS_SQL},
+h AS (SELECT sens_id AS sensor_id, val, hour(try_strptime(obs_time, '%Y/%m/%d %H:%M')) AS hour
+      FROM readings WHERE val IS NOT NULL
+        AND regexp_full_match(obs_time, '[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}'))
+SELECT s.zone, s.type, h.hour, count(DISTINCT s.sensor_id) AS n_sensors, count(*) AS n_readings,
+  avg(h.val) AS mean_value
+FROM s JOIN h USING (sensor_id) WHERE h.hour IS NOT NULL GROUP BY ALL"""
