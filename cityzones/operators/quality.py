@@ -26,31 +26,38 @@ def dedup_activity(activity: DataFrame) -> DataFrame:
 
 
 def activity_file_quality(activity: DataFrame, tz: str = settings.LOCAL_TZ) -> DataFrame:
-    """Per source file: rows, distinct rows, repeats, rows of another local date, time bounds."""
-    rows = with_local_time(activity.select(*ACTIVITY_ALL), tz) \
-        .withColumn("file_date", clock.file_date(F.col("source_file")))
-    copies = rows.groupBy(*ACTIVITY_ALL).agg(
-        F.count(F.lit(1)).alias("n"), F.first("file_date").alias("file_date"),
-        F.first("local_date").alias("local_date"))
-    per_file = copies.groupBy("source_file").agg(
-        F.first("file_date").alias("file_date"), F.sum("n").alias("n_rows"),
-        F.count(F.lit(1)).alias("n_distinct"),
-        F.sum(F.when(~F.col("local_date").eqNullSafe(F.col("file_date")), F.col("n")).otherwise(0))
-        .alias("n_other_date"),
-        F.min("epoch_ms").alias("min_epoch_ms"), F.max("epoch_ms").alias("max_epoch_ms"))
+    """Per source file: rows, distinct rows, repeats, rows of another local date, time bounds.
+
+    Distinct rows need one shuffle keyed by the whole row; everything after it runs on
+    (file, local date) groups, so the file-name date is parsed once per group, not per row."""
+    copies = activity.groupBy(*ACTIVITY_ALL).agg(F.count(F.lit(1)).alias("n"))
+    per_date = with_local_time(copies, tz).groupBy("source_file", "local_date").agg(
+        F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"),
+        F.min("epoch_ms").alias("lo"), F.max("epoch_ms").alias("hi"))
+    per_date = per_date.withColumn("file_date", clock.file_date(F.col("source_file")))
+    other = ~F.col("local_date").eqNullSafe(F.col("file_date"))
+    per_file = per_date.groupBy("source_file").agg(
+        F.first("file_date").alias("file_date"), F.sum("n_rows").alias("n_rows"),
+        F.sum("n_distinct").alias("n_distinct"),
+        F.sum(F.when(other, F.col("n_rows")).otherwise(0)).alias("n_other_date"),
+        F.min("lo").alias("min_epoch_ms"), F.max("hi").alias("max_epoch_ms"))
     return per_file.select("source_file", "file_date", "n_rows", "n_distinct",
                            (F.col("n_rows") - F.col("n_distinct")).alias("n_repeats"),
                            F.col("n_other_date").cast("bigint"), "min_epoch_ms", "max_epoch_ms")
 
 
 def conflicting_activity_keys(activity: DataFrame) -> DataFrame:
-    """Activity keys delivered with two or more distinct measure tuples (nulls equal)."""
-    versions = activity.groupBy(*KEY, *settings.MEASURES).agg(
-        F.count(F.lit(1)).alias("n"), F.collect_set("source_file").alias("files"))
-    per_key = versions.groupBy(*KEY).agg(
-        F.count(F.lit(1)).alias("n_versions"), F.sum("n").alias("n_rows"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("files")))).alias("files"))
-    return per_key.where(F.col("n_versions") >= 2)
+    """Activity keys delivered with two or more distinct measure tuples (nulls equal).
+
+    One shuffle on the key: the sets of measure tuples and files are combined map-side and
+    hold one or two entries for nearly every key."""
+    per_key = activity.groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.collect_set(F.struct(*settings.MEASURES)).alias("_versions"),
+        F.collect_set("source_file").alias("_files"))
+    return per_key.where(F.size("_versions") >= 2).select(
+        *KEY, F.size("_versions").cast("bigint").alias("n_versions"), "n_rows",
+        F.array_sort("_files").alias("files"))
 
 
 def legend_quality_report(legend: DataFrame) -> DataFrame:
