@@ -63,3 +63,13 @@ def test_raw_jobs_match_table_jobs(spark, scratch):
         spark, os.path.join(scratch, "out"), os.path.join(scratch, "legend.csv"),
         os.path.join(scratch, "readings"), skip_nulls=True)
     assert rows_of(skip) == rows_of(pollution.zone_pollution_report_skip_nulls(spark, folder))
+
+
+def test_sql_views_report(spark):
+    from cityzones.plans import views
+    folder = data_dir("sf0.1")
+    df = views.zone_pollution_report_sql(spark, folder)
+    assert rows_of(df) == rows_of(pollution.zone_pollution_report(spark, folder))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+    assert {t.name for t in spark.catalog.listTables()} >= {"work_zones", "legend", "sensor_means", "located"}

@@ -97,3 +97,18 @@ def test_store_reload_replaces_and_resume(spark, scratch):
     incremental.merge_all(spark, table, store)
     assert rows_of(incremental.stored_daily_shares(spark, store)) == rows_of(zoning.daily_work_share(table))
     assert rows_of(incremental.upserted_zone_classes(spark, store)) == rows_of(zoning.classify_zones(table))
+
+
+def test_window_state_is_dropped(spark, scratch):
+    table = read_table(spark, data_dir("sf0.001"), "activity")
+    parts = split_by_file(table, os.path.join(scratch, "parts"), "source_file", 20)
+    source, root = os.path.join(scratch, "in"), os.path.join(scratch, "slots")
+    staged(parts, source, 20)
+    rows = read_stream(spark, source, ACTIVITY_SCHEMA, "*.parquet", max_files_per_trigger=1)
+    query = act_stream.start_slot_activity(rows, root)
+    query.awaitTermination()
+    progress = [p for p in query.recentProgress if p["stateOperators"]]
+    state_rows = progress[-1]["stateOperators"][0]["numRowsTotal"]
+    n_slots = slot_activity(table).count()
+    assert state_rows < n_slots / 3
+    assert rows_of(act_stream.current_slots(spark, root)) == rows_of(slot_activity(table))
