@@ -81,7 +81,8 @@ def merge_delivery(spark: SparkSession, rows: DataFrame, delivery: str, store: s
     before = _dates_of(_contributions(spark, store), delivery)
     contribution = delivery_contribution(rows).withColumn("delivery", F.lit(delivery))
     _dynamic(contribution, "delivery").parquet(f"{store}/contributions")
-    dates = sorted(set(before) | set(_dates_of(_contributions(spark, store), delivery)))
+    after = set(_dates_of(_contributions(spark, store), delivery))
+    dates = sorted(set(before) | after)
     if dates:
         rebuilt = _contributions(spark, store).where(F.col("local_date").isin(dates)) \
             .groupBy("cell_id", "local_date").agg(
@@ -89,8 +90,13 @@ def merge_delivery(spark: SparkSession, rows: DataFrame, delivery: str, store: s
                 F.sum("total_activity").alias("total_activity"))
         rebuilt = rebuilt.withColumn("work_share", share(F.col("work_activity"), F.col("total_activity")))
         _dynamic(rebuilt.select(*DAILY_COLUMNS), "local_date").parquet(f"{store}/daily")
-        # A date that lost all its rows keeps no stale partition.
-        emptied = set(dates) - {r["local_date"] for r in rebuilt.select("local_date").distinct().collect()}
+        # A date this delivery no longer touches may have lost all its rows: it keeps no stale
+        # partition. Dates the delivery still touches always have rows.
+        dropped = set(before) - after
+        emptied = set()
+        if dropped:
+            emptied = dropped - {r["local_date"] for r in rebuilt.where(F.col("local_date").isin(sorted(dropped)))
+                                 .select("local_date").distinct().collect()}
         for day in emptied:
             spark.createDataFrame([], DAILY_SCHEMA).drop("local_date").write.mode("overwrite") \
                 .parquet(f"{store}/daily/local_date={day.isoformat()}")
