@@ -12,7 +12,7 @@ from cityzones.plans import activity, grid, pollution, quality, zoning as zoning
 from cityzones.sources.tables import read_table
 
 from .conftest import data_dir
-from .helpers import rows_of
+from .helpers import rows_of, same_rows
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                 "PythonUDF")
@@ -79,7 +79,7 @@ def test_independent_of_row_order_and_partitioning(spark):
     rows = read_table(spark, data_dir("sf0.01"), "activity")
     shuffled = rows.repartition(13, F.rand(7)).sortWithinPartitions(F.rand(3))
     for op in (zoning.classify_zones, zoning.classify_zones_reference_edges, act_ops.peak_slot_per_cell):
-        assert rows_of(op(rows)) == rows_of(op(shuffled))
+        assert same_rows(rows_of(op(rows)), rows_of(op(shuffled)))
 
 
 def test_rest_and_working_hours_partition_the_day(spark):

@@ -10,7 +10,7 @@ import pandas as pd
 from cityzones.plans import deliveries, grid, pollution
 
 from .conftest import data_dir
-from .helpers import rows_of
+from .helpers import rows_of, same_rows
 
 
 def _text(v):
@@ -54,22 +54,22 @@ def test_raw_jobs_match_table_jobs(spark, scratch):
     zones = deliveries.build_zones_from_files(spark, os.path.join(scratch, "days"),
                                               os.path.join(scratch, "grid.geojson"),
                                               os.path.join(scratch, "out"))
-    assert rows_of(zones) == rows_of(grid.build_zones(spark, folder, os.path.join(scratch, "out2")))
+    assert same_rows(rows_of(zones), rows_of(grid.build_zones(spark, folder, os.path.join(scratch, "out2"))))
     report = deliveries.zone_pollution_report_from_files(
         spark, os.path.join(scratch, "out"), os.path.join(scratch, "legend.csv"),
         os.path.join(scratch, "readings"))
-    assert rows_of(report) == rows_of(pollution.zone_pollution_report(spark, folder))
+    assert same_rows(rows_of(report), rows_of(pollution.zone_pollution_report(spark, folder)))
     skip = deliveries.zone_pollution_report_from_files(
         spark, os.path.join(scratch, "out"), os.path.join(scratch, "legend.csv"),
         os.path.join(scratch, "readings"), skip_nulls=True)
-    assert rows_of(skip) == rows_of(pollution.zone_pollution_report_skip_nulls(spark, folder))
+    assert same_rows(rows_of(skip), rows_of(pollution.zone_pollution_report_skip_nulls(spark, folder)))
 
 
 def test_sql_views_report(spark):
     from cityzones.plans import views
     folder = data_dir("sf0.1")
     df = views.zone_pollution_report_sql(spark, folder)
-    assert rows_of(df) == rows_of(pollution.zone_pollution_report(spark, folder))
+    assert same_rows(rows_of(df), rows_of(pollution.zone_pollution_report(spark, folder)))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
     assert {t.name for t in spark.catalog.listTables()} >= {"work_zones", "legend", "sensor_means", "located"}

@@ -15,7 +15,7 @@ from cityzones.streaming import pollution as pol_stream
 from cityzones.streaming.activity import read_stream
 
 from .conftest import data_dir
-from .helpers import rows_of
+from .helpers import rows_of, same_rows
 
 
 def _file_order(name):
@@ -54,9 +54,9 @@ def test_activity_streams_survive_restarts(spark, scratch):
         act_stream.start_daily_work_share(rows, daily_root).awaitTermination()
         act_stream.start_slot_activity(rows, slot_root).awaitTermination()
         act_stream.start_zone_classes(rows, zone_root).awaitTermination()
-    assert rows_of(act_stream.current_daily_shares(spark, daily_root)) == rows_of(zoning.daily_work_share(table))
-    assert rows_of(act_stream.current_slots(spark, slot_root)) == rows_of(slot_activity(table))
-    assert rows_of(act_stream.current_classes(spark, zone_root)) == rows_of(zoning.classify_zones(table))
+    assert same_rows(rows_of(act_stream.current_daily_shares(spark, daily_root)), rows_of(zoning.daily_work_share(table)))
+    assert same_rows(rows_of(act_stream.current_slots(spark, slot_root)), rows_of(slot_activity(table)))
+    assert same_rows(rows_of(act_stream.current_classes(spark, zone_root)), rows_of(zoning.classify_zones(table)))
 
 
 def test_reading_and_line_streams(spark, scratch):
@@ -68,7 +68,7 @@ def test_reading_and_line_streams(spark, scratch):
         pol_stream.start_sensor_means(read_stream(spark, source, SENSOR_READINGS_SCHEMA, "*.parquet"),
                                       root).awaitTermination()
     want = pollution.sensor_means(pollution.parse_readings(readings))
-    assert rows_of(pol_stream.current_sensor_means(spark, root)) == rows_of(want)
+    assert same_rows(rows_of(pol_stream.current_sensor_means(spark, root)), rows_of(want))
 
     lines = read_table(spark, data_dir("sf0.01"), "activity_lines")
     parts = split_by_file(lines, os.path.join(scratch, "lparts"), "file_name", 4)
@@ -78,8 +78,8 @@ def test_reading_and_line_streams(spark, scratch):
         ingest_stream.start_ingest(read_stream(spark, source, ACTIVITY_LINES_SCHEMA, "*.parquet",
                                                max_files_per_trigger=1), root).awaitTermination()
     parsed = ingest.parse_activity_lines(lines)
-    assert rows_of(ingest_stream.ingested_rows(spark, root)) == rows_of(ingest.good_activity_rows(parsed))
-    assert rows_of(ingest_stream.quarantine(spark, root)) == rows_of(ingest.quarantined_lines(parsed))
+    assert same_rows(rows_of(ingest_stream.ingested_rows(spark, root)), rows_of(ingest.good_activity_rows(parsed)))
+    assert same_rows(rows_of(ingest_stream.quarantine(spark, root)), rows_of(ingest.quarantined_lines(parsed)))
 
 
 def test_store_reload_replaces_and_resume(spark, scratch):
@@ -95,8 +95,8 @@ def test_store_reload_replaces_and_resume(spark, scratch):
     incremental.merge_delivery(spark, table.where(F.col("source_file") == names[3]), names[3], store)
     # Resume: the rest of the deliveries are merged, none twice.
     incremental.merge_all(spark, table, store)
-    assert rows_of(incremental.stored_daily_shares(spark, store)) == rows_of(zoning.daily_work_share(table))
-    assert rows_of(incremental.upserted_zone_classes(spark, store)) == rows_of(zoning.classify_zones(table))
+    assert same_rows(rows_of(incremental.stored_daily_shares(spark, store)), rows_of(zoning.daily_work_share(table)))
+    assert same_rows(rows_of(incremental.upserted_zone_classes(spark, store)), rows_of(zoning.classify_zones(table)))
 
 
 def test_window_state_is_dropped(spark, scratch):
@@ -111,4 +111,4 @@ def test_window_state_is_dropped(spark, scratch):
     state_rows = progress[-1]["stateOperators"][0]["numRowsTotal"]
     n_slots = slot_activity(table).count()
     assert state_rows < n_slots / 3
-    assert rows_of(act_stream.current_slots(spark, root)) == rows_of(slot_activity(table))
+    assert same_rows(rows_of(act_stream.current_slots(spark, root)), rows_of(slot_activity(table)))
