@@ -144,15 +144,15 @@ def zone_pollution_rank(report: DataFrame) -> DataFrame:
 
 def sensor_pairs(assignment: DataFrame, legend: DataFrame, means: DataFrame,
                  classes: DataFrame) -> DataFrame:
-    """(type, sensor, x = cell mean share, y = sensor value) for sensors assigned to a cell.
-
-    A sensor id and type keep the smallest cell among their assignments."""
+    """(type, sensor, x = cell mean share, y = sensor value) for each distinct (sensor id,
+    trimmed type) assigned to a cell; a sensor id with several cells keeps the smallest."""
     typed = placed_legend(legend).select("sensor_id", "latitude", "longitude",
                                          strip_ws(F.col("type")).alias("type"))
     cells = assignment.where(F.col("cell_id").isNotNull()) \
         .select("sensor_id", "latitude", "longitude", "cell_id").distinct()
-    per = typed.join(cells, ["sensor_id", "latitude", "longitude"]) \
-        .groupBy("sensor_id", "type").agg(F.min("cell_id").alias("cell_id"))
+    assigned = typed.join(cells, ["sensor_id", "latitude", "longitude"])
+    smallest = assigned.groupBy("sensor_id").agg(F.min("cell_id").alias("cell_id"))
+    per = assigned.select("sensor_id", "type").distinct().join(smallest, "sensor_id")
     j = per.join(classes.select("cell_id", F.col("mean_share").alias("x")), "cell_id") \
         .join(means.select(F.col("sens_id").alias("sensor_id"), F.col("value").alias("y")), "sensor_id")
     return j.where(F.col("x").isNotNull() & F.col("y").isNotNull())

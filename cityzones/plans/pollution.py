@@ -244,7 +244,8 @@ means AS (SELECT sens_id, coalesce(sum(val), 0.0) / count(*) AS value FROM readi
 typed AS (SELECT DISTINCT p.sensor_id, trim(p.type, ' \t\n\r\f') AS type, a.cell_id
           FROM placed p JOIN assignment a ON a.sensor_id = p.sensor_id AND a.latitude = p.latitude
             AND a.longitude = p.longitude WHERE a.cell_id IS NOT NULL),
-per AS (SELECT sensor_id, type, min(cell_id) AS cell_id FROM typed GROUP BY ALL),
+per AS (SELECT DISTINCT t.sensor_id, t.type, m.cell_id FROM typed t
+         JOIN (SELECT sensor_id, min(cell_id) AS cell_id FROM typed GROUP BY sensor_id) m USING (sensor_id)),
 pairs AS (SELECT per.type, c.mean_share AS x, m.value AS y
           FROM per JOIN classes c ON c.cell_id = per.cell_id JOIN means m ON m.sens_id = per.sensor_id
           WHERE c.mean_share IS NOT NULL AND m.value IS NOT NULL),

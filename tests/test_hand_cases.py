@@ -161,3 +161,19 @@ def test_report_variants(spark):
     everywhere = pollution.pollution_report(cells, legend, means)
     assert sorted((r["zone"], r["sensor_id"]) for r in everywhere.collect()) == \
         [("relax", 13), ("work", 10), ("work", 11), ("work", 14)]
+
+
+def test_correlation_and_regression_rules(spark):
+    pairs = spark.createDataFrame(
+        [("line", 0.1, 1.0), ("line", 0.2, 3.0), ("line", 0.3, 5.0), ("single", 0.5, 2.0),
+         ("flat_y", 0.1, 4.0), ("flat_y", 0.2, 4.0), ("flat_x", 0.3, 1.0), ("flat_x", 0.3, 2.0)],
+        "type string, x double, y double")
+    corr = {r["type"]: r for r in pollution.pollution_activity_correlation(pairs).collect()}
+    fit = {r["type"]: r for r in pollution.pollution_activity_regression(pairs).collect()}
+    assert abs(corr["line"]["pearson"] - 1.0) < 1e-12 and corr["line"]["n"] == 3
+    assert corr["single"]["pearson"] is None and corr["flat_y"]["pearson"] is None
+    assert corr["flat_x"]["pearson"] is None
+    assert abs(fit["line"]["slope"] - 20.0) < 1e-9 and abs(fit["line"]["intercept"] + 1.0) < 1e-9
+    assert abs(fit["line"]["r2"] - 1.0) < 1e-12
+    assert fit["flat_y"]["slope"] == 0.0 and fit["flat_y"]["r2"] is None
+    assert fit["flat_x"]["slope"] is None and fit["single"]["intercept"] is None
