@@ -162,9 +162,10 @@ def pollution_activity_correlation(pairs: DataFrame) -> DataFrame:
     """Pearson correlation of (x, y) per type; null below two pairs or with a constant side."""
     stats = pairs.groupBy("type").agg(
         F.count(F.lit(1)).alias("n"), F.var_pop("x").alias("vx"), F.var_pop("y").alias("vy"),
-        F.corr("x", "y").alias("r"))
+        F.covar_pop("x", "y").alias("cxy"))
     ok = (F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0)
-    return stats.select("type", "n", F.when(ok, F.col("r")).alias("pearson"))
+    r = F.try_divide(F.col("cxy"), F.sqrt(F.col("vx") * F.col("vy")))
+    return stats.select("type", "n", F.when(ok, r).alias("pearson"))
 
 
 def pollution_activity_regression(pairs: DataFrame) -> DataFrame:
@@ -173,8 +174,8 @@ def pollution_activity_regression(pairs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.var_pop("x").alias("vx"), F.var_pop("y").alias("vy"),
         F.covar_pop("x", "y").alias("cxy"), F.avg("x").alias("mx"), F.avg("y").alias("my"))
     fit = (F.col("n") >= 2) & (F.col("vx") > 0)
-    slope = F.col("cxy") / F.col("vx")
-    r2 = (F.col("cxy") * F.col("cxy")) / (F.col("vx") * F.col("vy"))
+    slope = F.try_divide(F.col("cxy"), F.col("vx"))
+    r2 = F.try_divide(F.col("cxy") * F.col("cxy"), F.col("vx") * F.col("vy"))
     return stats.select(
         "type", "n", F.when(fit, F.col("my") - slope * F.col("mx")).alias("intercept"),
         F.when(fit, slope).alias("slope"), F.when(fit & (F.col("vy") > 0), r2).alias("r2"))
