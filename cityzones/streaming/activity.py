@@ -84,35 +84,45 @@ def _start(updates: DataFrame, sink, checkpoint: str, available_now: bool,
     return writer.start()
 
 
+def daily_log(root: str, compact_every: int = 50) -> changelog.Changelog:
+    return changelog.Changelog(root, "daily", ["cell_id", "local_date"], DAILY_SCHEMA, compact_every)
+
+
+def slot_log(root: str, compact_every: int = 50) -> changelog.Changelog:
+    return changelog.Changelog(root, "slots", ["cell_id", "local_date", "hhmm"], SLOT_SCHEMA, compact_every)
+
+
+def class_log(root: str, compact_every: int = 50) -> changelog.Changelog:
+    return changelog.Changelog(root, "classes", ["cell_id"], CLASS_SCHEMA, compact_every)
+
+
 def start_daily_work_share(rows: DataFrame, root: str, late_hours: int = 72,
-                           available_now: bool = True,
-                           processing_time: str | None = None) -> StreamingQuery:
+                           available_now: bool = True, processing_time: str | None = None,
+                           compact_every: int = 50) -> StreamingQuery:
     """Keep ``<root>/daily`` up to date; state and progress live in ``<root>/checkpoint``."""
-    return _start(daily_work_share_updates(rows, late_hours), changelog.batch_writer(root, "daily"),
+    return _start(daily_work_share_updates(rows, late_hours), daily_log(root, compact_every),
                   f"{root}/checkpoint", available_now, processing_time)
 
 
 def start_slot_activity(rows: DataFrame, root: str, late_hours: int = 72,
-                        available_now: bool = True,
-                        processing_time: str | None = None) -> StreamingQuery:
+                        available_now: bool = True, processing_time: str | None = None,
+                        compact_every: int = 50) -> StreamingQuery:
     """Keep ``<root>/slots`` up to date; state and progress live in ``<root>/checkpoint``."""
-    return _start(slot_activity_updates(rows, late_hours), changelog.batch_writer(root, "slots"),
+    return _start(slot_activity_updates(rows, late_hours), slot_log(root, compact_every),
                   f"{root}/checkpoint", available_now, processing_time)
 
 
-def _zone_sink(root: str, lower: float, upper: float):
+def _zone_sink(root: str, lower: float, upper: float, compact_every: int):
+    daily, classes_log = daily_log(root, compact_every), class_log(root, compact_every)
+
     def sink(updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
         updates = updates.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            changelog.write_batch(updates, root, "daily", batch_id)
+            daily.write(updates, batch_id)
             touched = updates.select("cell_id").distinct()
-            daily = changelog.latest(changelog.read_changelog(
-                spark, root, "daily", spark.createDataFrame([], DAILY_SCHEMA).schema),
-                ["cell_id", "local_date"])
-            daily = daily.join(touched, "cell_id", "left_semi")
-            classes = classify(mean_work_share(daily), lower, upper)
-            changelog.write_batch(classes, root, "classes", batch_id)
+            shares = daily.current(spark, upto=batch_id).join(touched, "cell_id", "left_semi")
+            classes_log.write(classify(mean_work_share(shares), lower, upper), batch_id)
         finally:
             updates.unpersist()
     return sink
@@ -120,27 +130,23 @@ def _zone_sink(root: str, lower: float, upper: float):
 
 def start_zone_classes(rows: DataFrame, root: str, late_hours: int = 72,
                        lower: float = settings.RELAX_THRESHOLD, upper: float = settings.WORK_THRESHOLD,
-                       available_now: bool = True,
-                       processing_time: str | None = None) -> StreamingQuery:
+                       available_now: bool = True, processing_time: str | None = None,
+                       compact_every: int = 50) -> StreamingQuery:
     """Keep daily shares and the zone classes of touched cells up to date after every batch."""
-    return _start(daily_work_share_updates(rows, late_hours), _zone_sink(root, lower, upper),
+    return _start(daily_work_share_updates(rows, late_hours),
+                  _zone_sink(root, lower, upper, compact_every),
                   f"{root}/checkpoint", available_now, processing_time)
 
 
 def current_daily_shares(spark: SparkSession, root: str) -> DataFrame:
-    schema = spark.createDataFrame([], DAILY_SCHEMA).schema
-    return changelog.latest(changelog.read_changelog(spark, root, "daily", schema),
-                            ["cell_id", "local_date"])
+    return daily_log(root).current(spark)
 
 
 def current_slots(spark: SparkSession, root: str) -> DataFrame:
-    schema = spark.createDataFrame([], SLOT_SCHEMA).schema
-    return changelog.latest(changelog.read_changelog(spark, root, "slots", schema),
-                            ["cell_id", "local_date", "hhmm"])
+    return slot_log(root).current(spark)
 
 
 def current_classes(spark: SparkSession, root: str) -> DataFrame:
-    schema = spark.createDataFrame([], CLASS_SCHEMA).schema
-    return changelog.latest(changelog.read_changelog(spark, root, "classes", schema), ["cell_id"])
+    return class_log(root).current(spark)
 
 

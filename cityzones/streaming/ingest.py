@@ -7,15 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cityzones.operators import ingest
-from cityzones.streaming import changelog
+
+
+def changelog_path(root: str, name: str, batch_id: int) -> str:
+    """One folder per micro-batch; a replayed batch overwrites its own folder."""
+    return f"{root.rstrip('/')}/{name}/batch_id={batch_id}"
 
 
 def _sink(root: str):
     def sink(lines: DataFrame, batch_id: int) -> None:
         parsed = ingest.parse_activity_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            changelog.write_batch(ingest.good_activity_rows(parsed), root, "activity", batch_id)
-            changelog.write_batch(ingest.quarantined_lines(parsed), root, "quarantine", batch_id)
+            ingest.good_activity_rows(parsed).write.mode("overwrite") \
+                .parquet(changelog_path(root, "activity", batch_id))
+            ingest.quarantined_lines(parsed).write.mode("overwrite") \
+                .parquet(changelog_path(root, "quarantine", batch_id))
         finally:
             parsed.unpersist()
     return sink

@@ -18,9 +18,14 @@ def sensor_means_updates(readings: DataFrame) -> DataFrame:
     return agg.select("sens_id", "n_rows", (F.col("_sum") / F.col("n_rows")).alias("value"))
 
 
-def start_sensor_means(readings: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
+def means_log(root: str, compact_every: int = 50) -> changelog.Changelog:
+    return changelog.Changelog(root, "means", ["sens_id"], MEANS_SCHEMA, compact_every)
+
+
+def start_sensor_means(readings: DataFrame, root: str, available_now: bool = True,
+                       compact_every: int = 50) -> StreamingQuery:
     writer = sensor_means_updates(readings).writeStream.outputMode("update") \
-        .foreachBatch(changelog.batch_writer(root, "means")) \
+        .foreachBatch(means_log(root, compact_every)) \
         .option("checkpointLocation", f"{root}/checkpoint")
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -28,5 +33,4 @@ def start_sensor_means(readings: DataFrame, root: str, available_now: bool = Tru
 
 
 def current_sensor_means(spark: SparkSession, root: str) -> DataFrame:
-    schema = spark.createDataFrame([], MEANS_SCHEMA).schema
-    return changelog.latest(changelog.read_changelog(spark, root, "means", schema), ["sens_id"])
+    return means_log(root).current(spark)

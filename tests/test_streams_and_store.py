@@ -51,9 +51,10 @@ def test_activity_streams_survive_restarts(spark, scratch):
     for upto in (5, 12, 12):
         staged(parts, source, upto)
         rows = read_stream(spark, source, ACTIVITY_SCHEMA, "*.parquet", max_files_per_trigger=2)
-        act_stream.start_daily_work_share(rows, daily_root).awaitTermination()
+        act_stream.start_daily_work_share(rows, daily_root, compact_every=2).awaitTermination()
         act_stream.start_slot_activity(rows, slot_root).awaitTermination()
-        act_stream.start_zone_classes(rows, zone_root).awaitTermination()
+        act_stream.start_zone_classes(rows, zone_root, compact_every=3).awaitTermination()
+    assert os.path.isdir(os.path.join(daily_root, "daily-snapshots"))
     assert same_rows(rows_of(act_stream.current_daily_shares(spark, daily_root)), rows_of(zoning.daily_work_share(table)))
     assert same_rows(rows_of(act_stream.current_slots(spark, slot_root)), rows_of(slot_activity(table)))
     assert same_rows(rows_of(act_stream.current_classes(spark, zone_root)), rows_of(zoning.classify_zones(table)))
