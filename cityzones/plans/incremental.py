@@ -2,17 +2,23 @@
 
 Layout below the store folder:
 
-* ``contributions/delivery=<file>``  per (cell, local date) sums that one delivery gave;
-  loading a delivery again overwrites only its own partition, so a reload replaces;
-* ``daily/local_date=<date>``  the stored shares, rebuilt for the dates a delivery touched by
-  summing every delivery's contribution to them;
+* ``contributions/delivery_id=<sha256 of the file name>``  per (cell, local date) sums that one
+  delivery gave; loading a delivery again overwrites exactly its own partition, so a reload
+  replaces (even with nothing);
+* ``daily/local_date=<date>``  the stored shares, rebuilt for the dates a delivery touches or
+  touched, by summing every delivery's contribution to them;
 * ``classes``  the zone classes, refreshed from the stored shares after each merge;
 * ``merged/``  one marker row per merged delivery, written last, so a stop before it makes the
   next run merge that delivery again (each step is an idempotent overwrite).
+
+``merge_all`` reads the rows once: every pending delivery's sums are staged in one aggregation,
+partitioned by delivery, and each merge then reads only its own staged partition.
 """
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,34 +32,53 @@ from cityzones.plans.common import activity
 from cityzones.session import scratch_path
 
 DAILY_COLUMNS = ("cell_id", "local_date", "work_activity", "total_activity", "work_share")
+SUM_COLUMNS = ("cell_id", "local_date", "work_activity", "total_activity")
+CONTRIBUTION_SCHEMA = ("cell_id bigint, local_date date, work_activity double, "
+                       "total_activity double, delivery string, delivery_id string")
+DAILY_SCHEMA = ("cell_id bigint, work_activity double, total_activity double, work_share double, "
+                "local_date date")
+MERGED_SCHEMA = "delivery string"
 
 
-def _dynamic(df: DataFrame, partition: str):
-    return df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition)
+def delivery_id(delivery: str) -> str:
+    """Path-safe partition value of a delivery name (hex SHA-256, as Spark's ``sha2``)."""
+    return hashlib.sha256(delivery.encode("utf-8")).hexdigest()
 
 
-def delivery_contribution(rows: DataFrame, tz: str = settings.LOCAL_TZ,
-                          holidays: Iterable[str] = settings.HOLIDAYS,
-                          work_hours: Iterable[int] = settings.WORK_HOURS) -> DataFrame:
-    """Per (cell, working local date): the working-hour and total activity of the given rows."""
-    r = with_local_time(rows, tz).where(clock.is_working_date(F.col("local_date"), holidays))
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
+def _remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created (the staging folder of ``merge_all``)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
+def _sums(rows: DataFrame, keys: list, tz: str, holidays: Iterable[str],
+          work_hours: Iterable[int]) -> DataFrame:
+    r = with_local_time(rows, tz)
     act = activity_sum()
-    return r.groupBy("cell_id", "local_date").agg(
+    out = r.groupBy(*keys, "cell_id", "local_date").agg(
         F.sum(F.when(clock.is_working_time(F.col("local_ts"), work_hours), act).otherwise(0.0))
         .alias("work_activity"),
         F.sum(act).alias("total_activity"))
+    return out.where(clock.is_working_date(F.col("local_date"), holidays))
 
 
-CONTRIBUTION_SCHEMA = ("cell_id bigint, local_date date, work_activity double, "
-                       "total_activity double, delivery string")
-DAILY_SCHEMA = ("cell_id bigint, work_activity double, total_activity double, work_share double, "
-                "local_date date")
-MERGED_SCHEMA = "delivery string"
+def delivery_contribution(rows: DataFrame, tz: str = settings.LOCAL_TZ,
+                          holidays: Iterable[str] = settings.HOLIDAYS,
+                          work_hours: Iterable[int] = settings.WORK_HOURS) -> DataFrame:
+    """Per (cell, working local date): the working-hour and total activity of the given rows."""
+    return _sums(rows, [], tz, holidays, work_hours).select(*SUM_COLUMNS)
 
 
 def init_store(spark: SparkSession, store: str) -> None:
     """Create the store's datasets, empty and typed, where they do not exist yet."""
-    for name, schema, part in (("contributions", CONTRIBUTION_SCHEMA, "delivery"),
+    for name, schema, part in (("contributions", CONTRIBUTION_SCHEMA, "delivery_id"),
                                ("daily", DAILY_SCHEMA, "local_date"), ("merged", MERGED_SCHEMA, None)):
         path = f"{store}/{name}"
         if not _exists(spark, path):
@@ -69,46 +94,45 @@ def _contributions(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.schema(CONTRIBUTION_SCHEMA).parquet(f"{store}/contributions")
 
 
-def _dates_of(contrib: DataFrame, delivery: str) -> list:
-    """Local dates a delivery contributes to (a few per day file)."""
-    return [r["local_date"] for r in contrib.where(F.col("delivery") == delivery)
-            .select("local_date").distinct().collect()]
+def _dates_of(spark: SparkSession, store: str, delivery: str) -> set:
+    """Local dates a delivery contributes to (a few per day file); reads only its partition."""
+    part = _contributions(spark, store).where(F.col("delivery_id") == delivery_id(delivery))
+    return {r["local_date"] for r in part.select("local_date").distinct().collect()}
 
 
 def merge_delivery(spark: SparkSession, rows: DataFrame, delivery: str, store: str) -> None:
     """Merge one delivery's rows into the store, replacing its earlier contribution."""
+    merge_contribution(spark, delivery_contribution(rows), delivery, store)
+
+
+def merge_contribution(spark: SparkSession, contribution: DataFrame, delivery: str, store: str) -> None:
+    """Merge one delivery's (cell, date) sums into the store, replacing its earlier ones."""
     init_store(spark, store)
-    before = _dates_of(_contributions(spark, store), delivery)
-    contribution = delivery_contribution(rows).withColumn("delivery", F.lit(delivery))
-    _dynamic(contribution, "delivery").parquet(f"{store}/contributions")
-    after = set(_dates_of(_contributions(spark, store), delivery))
-    dates = sorted(set(before) | after)
+    before = _dates_of(spark, store, delivery)
+    contribution.select(*SUM_COLUMNS, F.lit(delivery).alias("delivery")).write.mode("overwrite") \
+        .parquet(f"{store}/contributions/delivery_id={delivery_id(delivery)}")
+    after = _dates_of(spark, store, delivery)
+    dates = sorted(before | after)
     if dates:
         rebuilt = _contributions(spark, store).where(F.col("local_date").isin(dates)) \
             .groupBy("cell_id", "local_date").agg(
                 F.sum("work_activity").alias("work_activity"),
                 F.sum("total_activity").alias("total_activity"))
         rebuilt = rebuilt.withColumn("work_share", share(F.col("work_activity"), F.col("total_activity")))
-        _dynamic(rebuilt.select(*DAILY_COLUMNS), "local_date").parquet(f"{store}/daily")
+        rebuilt.select(*DAILY_COLUMNS).write.mode("overwrite") \
+            .option("partitionOverwriteMode", "dynamic").partitionBy("local_date") \
+            .parquet(f"{store}/daily")
         # A date this delivery no longer touches may have lost all its rows: it keeps no stale
         # partition. Dates the delivery still touches always have rows.
-        dropped = set(before) - after
-        emptied = set()
+        dropped = before - after
         if dropped:
-            emptied = dropped - {r["local_date"] for r in rebuilt.where(F.col("local_date").isin(sorted(dropped)))
-                                 .select("local_date").distinct().collect()}
-        for day in emptied:
-            spark.createDataFrame([], DAILY_SCHEMA).drop("local_date").write.mode("overwrite") \
-                .parquet(f"{store}/daily/local_date={day.isoformat()}")
+            kept = {r["local_date"] for r in rebuilt.where(F.col("local_date").isin(sorted(dropped)))
+                    .select("local_date").distinct().collect()}
+            for day in dropped - kept:
+                spark.createDataFrame([], DAILY_SCHEMA).drop("local_date").write.mode("overwrite") \
+                    .parquet(f"{store}/daily/local_date={day.isoformat()}")
     refresh_classes(spark, store)
-    spark.createDataFrame([(delivery,)], MERGED_SCHEMA).write.mode("append") \
-        .parquet(f"{store}/merged")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+    spark.createDataFrame([(delivery,)], MERGED_SCHEMA).write.mode("append").parquet(f"{store}/merged")
 
 
 def stored_daily_shares(spark: SparkSession, store: str) -> DataFrame:
@@ -121,19 +145,31 @@ def refresh_classes(spark: SparkSession, store: str) -> None:
         .write.mode("overwrite").parquet(f"{store}/classes")
 
 
-def merge_all(spark: SparkSession, rows: DataFrame, store: str, reload: bool = False) -> None:
+def merge_all(spark: SparkSession, rows: DataFrame, store: str, reload: bool = False,
+              tz: str = settings.LOCAL_TZ, holidays: Iterable[str] = settings.HOLIDAYS,
+              work_hours: Iterable[int] = settings.WORK_HOURS) -> None:
     """Merge every delivery of ``rows`` not merged yet, one delivery at a time.
 
-    The delivery names are gathered first (one per day file); ``reload`` merges all again."""
-    names = [r["source_file"] for r in rows.select("source_file").distinct()
-             .orderBy("source_file").collect()]
+    The pending deliveries' sums are staged in one pass in a new folder of this run, which is
+    removed at the end; ``reload`` merges every delivery again."""
     init_store(spark, store)
-    done = set()
-    if not reload:
-        done = {r["delivery"] for r in merged_deliveries(spark, store).distinct().collect()}
-    for name in names:
-        if name not in done:
-            merge_delivery(spark, rows.where(F.col("source_file") == name), name, store)
+    done = set() if reload else \
+        {r["delivery"] for r in merged_deliveries(spark, store).distinct().collect()}
+    pending = rows.where(~F.col("source_file").isin(sorted(done))) if done else rows
+    staging = f"{store}/staging-{uuid.uuid4().hex}"
+    sums = _sums(pending, ["source_file"], tz, holidays, work_hours) \
+        .withColumn("delivery_id", F.sha2(F.col("source_file"), 256))
+    sums.select(*SUM_COLUMNS, "delivery_id").write.partitionBy("delivery_id").parquet(staging)
+    names = sorted(r["source_file"] for r in pending.select("source_file").distinct().collect())
+    staged = spark.read.schema(", ".join(
+        ["cell_id bigint", "local_date date", "work_activity double", "total_activity double",
+         "delivery_id string"])).parquet(staging)
+    try:
+        for name in names:
+            part = staged.where(F.col("delivery_id") == delivery_id(name)).select(*SUM_COLUMNS)
+            merge_contribution(spark, part, name, store)
+    finally:
+        _remove_own_folder(spark, staging)
 
 
 def upsert_daily_shares(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

@@ -93,6 +93,9 @@ def test_store_reload_replaces_and_resume(spark, scratch):
     # A reload with other contents replaces the first contribution instead of adding to it.
     doubled = table.where(F.col("source_file") == names[3]).withColumn("internet", F.lit(1000.0))
     incremental.merge_delivery(spark, doubled, names[3], store)
+    # A reload with no rows removes the delivery's contribution.
+    incremental.merge_delivery(spark, table.limit(0), names[3], store)
+    assert incremental._dates_of(spark, store, names[3]) == set()
     incremental.merge_delivery(spark, table.where(F.col("source_file") == names[3]), names[3], store)
     # Resume: the rest of the deliveries are merged, none twice.
     incremental.merge_all(spark, table, store)
