@@ -28,7 +28,7 @@ def clean_line(line: Column) -> Column:
     return F.when(no_cr.startswith("\ufeff"), no_cr.substr(F.lit(2), F.length(no_cr))).otherwise(no_cr)
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def check_lines(lines: DataFrame) -> DataFrame:
     """Every line with ``blank``, the typed activity columns and a ``reason`` (null when the
     line is good or blank).
 
@@ -54,8 +54,8 @@ def judge_lines(lines: DataFrame) -> DataFrame:
 
 
 def parse_activity_lines(lines: DataFrame) -> DataFrame:
-    """Non-blank lines, judged: typed columns and ``reason`` (null for a good line)."""
-    return judge_lines(lines).where(~F.col("blank")).drop("blank")
+    """Non-blank lines, checked: typed columns and ``reason`` (null for a good line)."""
+    return check_lines(lines).where(~F.col("blank")).drop("blank")
 
 
 def good_activity_rows(parsed: DataFrame) -> DataFrame:
@@ -68,8 +68,8 @@ def quarantined_lines(parsed: DataFrame) -> DataFrame:
 
 def line_counts(lines: DataFrame) -> DataFrame:
     """Per file: lines, blank lines and bad lines, in one pass."""
-    judged = judge_lines(lines)
-    return judged.groupBy("file_name").agg(
+    checked = check_lines(lines)
+    return checked.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_lines"), F.count_if("blank").alias("n_blank"),
         F.count_if(F.col("reason").isNotNull()).alias("n_bad"))
 

@@ -25,18 +25,18 @@ CASES = [
 ]
 
 
-def test_line_judgement(spark):
+def test_line_checks(spark):
     lines = spark.createDataFrame([("f.txt", i, line) for i, (line, _) in enumerate(CASES)],
                                   ACTIVITY_LINES_SCHEMA)
-    judged = {r["line_no"]: r for r in ingest.judge_lines(lines).collect()}
+    checked = {r["line_no"]: r for r in ingest.check_lines(lines).collect()}
     for i, (_, expected) in enumerate(CASES):
-        row = judged[i]
+        row = checked[i]
         if expected == "blank":
             assert row["blank"] and row["reason"] is None
         else:
             assert not row["blank"]
             assert row["reason"] == expected, (i, row["reason"])
-    good = judged[0]
+    good = checked[0]
     assert (good["cell_id"], good["epoch_ms"], good["country_id"]) == (1, 1385967600000, 39)
     assert (good["sms_in"], good["sms_out"], good["calls_in"], good["calls_out"], good["internet"]) == \
         (1.5, None, 2.0, -0.3, 0.5)
