@@ -95,3 +95,17 @@ def test_classes_are_disjoint_and_complete(spark):
     classes = zoning_plans.classify_zones(spark, data_dir("sf0.1"))
     assert classes.count() == classes.select("cell_id").distinct().count()
     assert {r["zone"] for r in classes.collect()} <= {"work", "relax", "other"}
+
+
+@pytest.mark.parametrize("fn", [zoning_plans.classify_zones, zoning_plans.classify_zones_reference_edges,
+                                activity.slot_activity, activity.top_countries_per_cell,
+                                quality.conflicting_activity_keys, pollution.sensor_means],
+                         ids=lambda f: f.__name__)
+def test_rows_are_combined_before_the_first_shuffle(spark, fn):
+    """A hot key costs one partial row per input partition: below every deepest exchange sits a
+    partial (hash or, for struct minima, sort-based) aggregate."""
+    plan = fn(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    lines = plan.split("\n")
+    first_exchange = max(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
+    below = "\n".join(lines[first_exchange + 1:first_exchange + 3])
+    assert "Aggregate" in below and ("partial_" in below or "functions=[]" in below)
