@@ -54,3 +54,28 @@ def zone_pollution_report_from_files(spark: SparkSession, zones_root: str, legen
                              .select(F.col("sensor_id").alias("sens_id")).distinct(), "sens_id", "left_semi")
     means = pollution.sensor_means_skip_nulls(readings) if skip_nulls else pollution.sensor_means(readings)
     return pollution.pollution_report(cells, legend, means, reference_bounds=reference_bounds)
+
+
+def require_delivered(audit: DataFrame) -> None:
+    """Fail, naming the dates, when the audit of a range shows day files without any line.
+
+    Only the missing dates are gathered (at most the days of the range)."""
+    missing = [str(r["local_date"]) for r in audit.where(~F.col("present"))
+               .select("local_date").orderBy("local_date").collect()]
+    if missing:
+        raise FileNotFoundError(f"day files missing for dates: {', '.join(missing)}")
+
+
+def classify_zones_from_lines(spark: SparkSession, data_dir: str, first: str = "2013-12-01",
+                              last: str = "2013-12-31", **classify_options) -> DataFrame:
+    """Zone classes from the raw day-file lines of [first, last]: the delivery is audited first,
+    so a missing day stops the build; bad lines are left out (they go to quarantine on ingest)."""
+    from cityzones.operators import ingest
+    from cityzones.sources.tables import read_table
+
+    lines = read_table(spark, data_dir, "activity_lines")
+    require_delivered(ingest.activity_file_audit(lines, first, last))
+    expected = ingest.expected_day_files(spark, first, last).select("file_name")
+    rows = ingest.good_activity_rows(ingest.parse_activity_lines(
+        lines.join(F.broadcast(expected), "file_name", "left_semi")))
+    return zoning.classify_zones(rows.withColumnRenamed("file_name", "source_file"), **classify_options)

@@ -73,3 +73,12 @@ def test_sql_views_report(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
     assert {t.name for t in spark.catalog.listTables()} >= {"work_zones", "legend", "sensor_means", "located"}
+
+
+def test_line_based_build_stops_on_missing_day(spark):
+    import pytest
+    with pytest.raises(FileNotFoundError, match="2013-12-15"):
+        deliveries.classify_zones_from_lines(spark, data_dir("sf0.01"))
+    # A range without the missing day builds.
+    classes = deliveries.classify_zones_from_lines(spark, data_dir("sf0.01"), "2013-12-01", "2013-12-14")
+    assert classes.count() > 0
