@@ -239,3 +239,12 @@ def monthly_zone_change(daily: DataFrame, months: tuple[int, int] = (11, 12),
         "cell_id", F.col("a_mean").alias("november_mean"), a_zone.alias("november_zone"),
         F.col("b_mean").alias("december_mean"), b_zone.alias("december_zone"),
         F.when(a_zone.isNotNull() & b_zone.isNotNull(), a_zone != b_zone).alias("changed"))
+
+
+def weekly_zone_classes(daily: DataFrame, lower: float = settings.RELAX_THRESHOLD,
+                        upper: float = settings.WORK_THRESHOLD) -> DataFrame:
+    """Each cell's class per calendar week (Monday start) from that week's daily shares."""
+    week = F.date_sub(F.col("local_date"), F.weekday(F.col("local_date")))
+    means = mean_work_share(daily.withColumn("week_start", week), ["cell_id", "week_start"])
+    return means.select("cell_id", "week_start", "n_days", "mean_share",
+                        zone_of(F.col("mean_share"), lower, upper).alias("zone"))

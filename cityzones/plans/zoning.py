@@ -62,6 +62,11 @@ def monthly_zone_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.monthly_zone_change(ops.daily_work_share(activity(spark, data_dir)))
 
 
+def weekly_zone_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cell's zone class per calendar week, to see how stable a zone is."""
+    return ops.weekly_zone_classes(ops.daily_work_share(activity(spark, data_dir)))
+
+
 def zone_class_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells, null means, average mean share and total activity per class; always three rows.
 
@@ -176,3 +181,11 @@ s AS (SELECT c.zone, count(*) AS n_cells, count(*) FILTER (WHERE c.mean_share IS
 SELECT z.zone, coalesce(s.n_cells, 0) AS n_cells, coalesce(s.n_null_mean, 0) AS n_null_mean,
   s.avg_mean_share, coalesce(s.total_activity, 0.0) AS total_activity
 FROM zones z LEFT JOIN s USING (zone)"""
+
+WEEKLY_ZONE_CLASSES_SQL = f"""WITH {LOCAL_ROWS_SQL},{DAILY_SHARES_SQL},
+w AS (SELECT cell_id, CAST(local_date - CAST(isodow(local_date) - 1 AS INTEGER) AS DATE) AS week_start, count(*) AS n_days,
+        CASE WHEN count(*) FILTER (WHERE work_share IS NULL) = 0 THEN avg(work_share) END AS mean_share
+      FROM daily GROUP BY ALL)
+SELECT *, CASE WHEN mean_share > 0.47::DOUBLE THEN 'work' WHEN mean_share < 0.43::DOUBLE THEN 'relax'
+               ELSE 'other' END AS zone
+FROM w"""
