@@ -124,20 +124,22 @@ def file_work_share_reference_edges(activity: DataFrame, tz: str = settings.LOCA
         .withColumn("is_work", clock.is_working_time(F.col("local_ts"), work_hours))
     per_file = rows.groupBy("source_file").agg(
         F.max("cell_id").alias("max_cell"),
-        F.min(F.struct("cell_id", "epoch_ms", "country_id", "activity", "local_date", "is_work"))
-        .alias("first"))
+        F.min(F.struct("cell_id", "epoch_ms", "country_id", "activity")).alias("first"))
+    first_ts = clock.local_ts(F.col("first.epoch_ms"), tz, shift_ms)
+    per_file = per_file.withColumn("first_date", F.to_date(first_ts)) \
+        .withColumn("first_is_work", clock.is_working_time(first_ts, work_hours))
     slots = rows.groupBy("source_file", "cell_id", "epoch_ms").agg(
         F.sum("activity").alias("slot_total"),
         F.sum(F.when(F.col("is_work"), F.col("activity")).otherwise(0.0)).alias("slot_work"))
     cells = slots.groupBy("source_file", "cell_id").agg(
         F.sum("slot_total").alias("total"), F.sum("slot_work").alias("work"),
         F.max(F.struct("epoch_ms", "slot_total", "slot_work")).alias("last"))
-    counted = per_file.where(clock.is_working_date(F.col("first.local_date"), holidays))
+    counted = per_file.where(clock.is_working_date(F.col("first_date"), holidays))
     j = cells.join(counted, "source_file").where(F.col("cell_id") != F.col("max_cell"))
     doubled = (F.col("cell_id") == F.col("first.cell_id")) & \
         (F.col("first.epoch_ms") != F.col("last.epoch_ms"))
     extra = F.when(doubled, F.col("first.activity")).otherwise(0.0)
-    extra_work = F.when(doubled & F.col("first.is_work"), F.col("first.activity")).otherwise(0.0)
+    extra_work = F.when(doubled & F.col("first_is_work"), F.col("first.activity")).otherwise(0.0)
     total = F.col("total") - F.col("last.slot_total") + extra
     work = F.col("work") - F.col("last.slot_work") + extra_work
     return j.select("source_file", "cell_id", work.alias("work_activity"),
