@@ -15,7 +15,6 @@ from cityzones import settings
 from cityzones.session import ensure_checkpoint_dir
 
 CORNER_COLUMNS = ("lon1", "lat1", "lon2", "lat2", "lon3", "lat3", "lon4", "lat4")
-CORNER_NAMES = ("NW", "NE", "SE", "SW")
 
 
 def grid_corners(features: DataFrame) -> DataFrame:

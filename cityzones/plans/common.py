@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityzones import settings
-from cityzones.functions import clock
 from cityzones.operators import grid, zoning
 from cityzones.sources.tables import read_table
 
@@ -64,10 +63,6 @@ def zone_cells(spark: SparkSession, data_dir: str, check_files: bool = False) ->
     return grid.zone_cells(zoning.classify_zones(rows), corners(spark, data_dir))
 
 
-def local_date_of(col: str = "epoch_ms"):
-    return F.to_date(clock.local_ts(col))
-
-
 # Reference SQL pieces for DuckDB, over views named after the tables. Local time is the UTC
 # instant of epoch_ms shown in Europe/Rome; activity sums the five measures, null as 0.
 LOCAL_ROWS_SQL = """
