@@ -110,3 +110,10 @@ def test_bad_features_fail(spark):
     keyless = [(0, "Feature", ("Polygon", [[[1.0, 1.0], [2.0, 2.0], [3.0, 3.0], [4.0, 4.0]]]), (None,))]
     with pytest.raises(Exception, match="cellId"):
         grid.grid_corners(spark.createDataFrame(keyless, GRID_FEATURES_SCHEMA)).collect()
+
+
+def test_components_without_edges(spark):
+    vdf = spark.createDataFrame([(3,), (1,), (2,)], "id bigint")
+    edf = spark.createDataFrame([], "src bigint, dst bigint")
+    got = {r["id"]: r["component"] for r in grid.connected_components(vdf, edf).collect()}
+    assert got == {1: 1, 2: 2, 3: 3}

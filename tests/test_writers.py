@@ -103,3 +103,16 @@ def test_build_fails_on_missing_day(spark):
         .where(~F.col("source_file").contains("12-15"))
     with pytest.raises(FileNotFoundError, match="2013-12-15"):
         require_day_files(act)
+
+
+def test_all_classes_empty(spark, scratch):
+    cells = spark.createDataFrame([], "zone string, id bigint, " +
+                                  ", ".join(f"{c} double" for c in grid.CORNER_COLUMNS))
+    zone_io.write_zones(cells, scratch)
+    assert zone_io.read_zones(spark, scratch).count() == 0
+    zone_io.write_zones_geojson(zone_io.geojson_rings(cells), scratch)
+    for zone in ("work", "relax", "other"):
+        folder = os.path.join(scratch, "zones-geojson", zone)
+        docs = [json.load(open(os.path.join(folder, f))) for f in os.listdir(folder)
+                if f.startswith("part-") and os.path.getsize(os.path.join(folder, f)) > 0]
+        assert docs == [{"type": "FeatureCollection", "features": []}]
