@@ -100,18 +100,32 @@ def _dates_of(spark: SparkSession, store: str, delivery: str) -> set:
     return {r["local_date"] for r in part.select("local_date").distinct().collect()}
 
 
+def _dates_by_delivery(contributions: DataFrame) -> dict:
+    """Dates per delivery id, gathered in one job (a few dates per day file)."""
+    out: dict = {}
+    for r in contributions.select("delivery_id", "local_date").distinct().collect():
+        out.setdefault(r["delivery_id"], set()).add(r["local_date"])
+    return out
+
+
 def merge_delivery(spark: SparkSession, rows: DataFrame, delivery: str, store: str) -> None:
     """Merge one delivery's rows into the store, replacing its earlier contribution."""
     merge_contribution(spark, delivery_contribution(rows), delivery, store)
 
 
-def merge_contribution(spark: SparkSession, contribution: DataFrame, delivery: str, store: str) -> None:
-    """Merge one delivery's (cell, date) sums into the store, replacing its earlier ones."""
+def merge_contribution(spark: SparkSession, contribution: DataFrame, delivery: str, store: str,
+                       before: set | None = None, after: set | None = None) -> None:
+    """Merge one delivery's (cell, date) sums into the store, replacing its earlier ones.
+
+    ``before`` and ``after`` are the dates of the old and new contribution when the caller
+    already knows them."""
     init_store(spark, store)
-    before = _dates_of(spark, store, delivery)
+    if before is None:
+        before = _dates_of(spark, store, delivery)
     contribution.select(*SUM_COLUMNS, F.lit(delivery).alias("delivery")).write.mode("overwrite") \
         .parquet(f"{store}/contributions/delivery_id={delivery_id(delivery)}")
-    after = _dates_of(spark, store, delivery)
+    if after is None:
+        after = _dates_of(spark, store, delivery)
     dates = sorted(before | after)
     if dates:
         rebuilt = _contributions(spark, store).where(F.col("local_date").isin(dates)) \
@@ -164,10 +178,12 @@ def merge_all(spark: SparkSession, rows: DataFrame, store: str, reload: bool = F
     staged = spark.read.schema(", ".join(
         ["cell_id bigint", "local_date date", "work_activity double", "total_activity double",
          "delivery_id string"])).parquet(staging)
+    before, after = _dates_by_delivery(_contributions(spark, store)), _dates_by_delivery(staged)
     try:
         for name in names:
-            part = staged.where(F.col("delivery_id") == delivery_id(name)).select(*SUM_COLUMNS)
-            merge_contribution(spark, part, name, store)
+            key = delivery_id(name)
+            part = staged.where(F.col("delivery_id") == key).select(*SUM_COLUMNS)
+            merge_contribution(spark, part, name, store, before.get(key, set()), after.get(key, set()))
     finally:
         _remove_own_folder(spark, staging)
 
