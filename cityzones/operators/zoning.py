@@ -116,33 +116,50 @@ def file_work_share_reference_edges(activity: DataFrame, tz: str = settings.LOCA
     weigh 0; the file's first row by (cell, time, country, activity) weighs 2 unless it weighs 0.
     Only files whose first row falls on a working date count.
 
-    The weights come from aggregates (per file, per file and cell, per file/cell/slot), so no
-    window ever holds a whole file."""
+    Everything is a hash aggregate over slot, (file, cell) and file keys: the last slot comes
+    from ``max_by`` over slots, the first row's cell, time and country from ``min``/``min_by``.
+    Only the first row's activity, a tie-break among rows of that exact key, needs the raw rows
+    again; they are matched against a table of one row per day file, which is broadcast. No
+    window or sort ever holds a whole file."""
     rows = with_local_time(activity.select("source_file", "cell_id", "epoch_ms", "country_id",
                                            *settings.MEASURES), tz, shift_ms) \
-        .withColumn("activity", activity_sum()) \
-        .withColumn("is_work", clock.is_working_time(F.col("local_ts"), work_hours))
-    per_file = rows.groupBy("source_file").agg(
-        F.max("cell_id").alias("max_cell"),
-        F.min(F.struct("cell_id", "epoch_ms", "country_id", "activity")).alias("first"))
-    first_ts = clock.local_ts(F.col("first.epoch_ms"), tz, shift_ms)
-    per_file = per_file.withColumn("first_date", F.to_date(first_ts)) \
-        .withColumn("first_is_work", clock.is_working_time(first_ts, work_hours))
+        .withColumn("activity", activity_sum())
+    work = clock.is_working_time(F.col("local_ts"), work_hours)
     slots = rows.groupBy("source_file", "cell_id", "epoch_ms").agg(
         F.sum("activity").alias("slot_total"),
-        F.sum(F.when(F.col("is_work"), F.col("activity")).otherwise(0.0)).alias("slot_work"))
+        F.sum(F.when(work, F.col("activity")).otherwise(0.0)).alias("slot_work"),
+        F.min("country_id").alias("min_country"))
     cells = slots.groupBy("source_file", "cell_id").agg(
         F.sum("slot_total").alias("total"), F.sum("slot_work").alias("work"),
-        F.max(F.struct("epoch_ms", "slot_total", "slot_work")).alias("last"))
-    counted = per_file.where(clock.is_working_date(F.col("first_date"), holidays))
-    j = cells.join(counted, "source_file").where(F.col("cell_id") != F.col("max_cell"))
-    doubled = (F.col("cell_id") == F.col("first.cell_id")) & \
-        (F.col("first.epoch_ms") != F.col("last.epoch_ms"))
-    extra = F.when(doubled, F.col("first.activity")).otherwise(0.0)
-    extra_work = F.when(doubled & F.col("first_is_work"), F.col("first.activity")).otherwise(0.0)
-    total = F.col("total") - F.col("last.slot_total") + extra
-    work = F.col("work") - F.col("last.slot_work") + extra_work
-    return j.select("source_file", "cell_id", work.alias("work_activity"),
+        F.max("epoch_ms").alias("last_epoch"),
+        F.max_by("slot_total", "epoch_ms").alias("last_total"),
+        F.max_by("slot_work", "epoch_ms").alias("last_work"),
+        F.min("epoch_ms").alias("first_epoch"),
+        F.min_by("min_country", "epoch_ms").alias("first_country"))
+    files = cells.groupBy("source_file").agg(
+        F.max("cell_id").alias("max_cell"), F.min("cell_id").alias("first_cell"),
+        F.min_by("first_epoch", "cell_id").alias("first_epoch"),
+        F.min_by("first_country", "cell_id").alias("first_country"))
+    # One row per day file: a bounded table, so the raw rows are filtered by a broadcast join.
+    first_key = files.select("source_file", F.col("first_cell").alias("cell_id"),
+                             F.col("first_epoch").alias("epoch_ms"),
+                             F.col("first_country").alias("country_id"))
+    first_activity = rows.join(F.broadcast(first_key), ["source_file", "cell_id", "epoch_ms", "country_id"]) \
+        .groupBy("source_file").agg(F.min("activity").alias("first_activity"))
+    first_ts = clock.local_ts(F.col("first_epoch"), tz, shift_ms)
+    per_file = files.join(first_activity, "source_file") \
+        .withColumn("first_is_work", clock.is_working_time(first_ts, work_hours)) \
+        .where(clock.is_working_date(F.to_date(first_ts), holidays)) \
+        .select("source_file", "max_cell", "first_cell", F.col("first_epoch").alias("file_first_epoch"),
+                "first_activity", "first_is_work")
+    j = cells.join(per_file, "source_file").where(F.col("cell_id") != F.col("max_cell"))
+    doubled = (F.col("cell_id") == F.col("first_cell")) & \
+        (F.col("file_first_epoch") != F.col("last_epoch"))
+    extra = F.when(doubled, F.col("first_activity")).otherwise(0.0)
+    extra_work = F.when(doubled & F.col("first_is_work"), F.col("first_activity")).otherwise(0.0)
+    total = F.col("total") - F.col("last_total") + extra
+    work_sum = F.col("work") - F.col("last_work") + extra_work
+    return j.select("source_file", "cell_id", work_sum.alias("work_activity"),
                     total.alias("total_activity")) \
         .withColumn("work_share", share(F.col("work_activity"), F.col("total_activity")))
 

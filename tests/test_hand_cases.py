@@ -177,3 +177,18 @@ def test_correlation_and_regression_rules(spark):
     assert abs(fit["line"]["r2"] - 1.0) < 1e-12
     assert fit["flat_y"]["slope"] == 0.0 and fit["flat_y"]["r2"] is None
     assert fit["flat_x"]["slope"] is None and fit["single"]["intercept"] is None
+
+
+def test_first_row_tie_goes_to_smaller_activity(spark):
+    # Made-up repeat of the first key with a larger activity (5 against 2).
+    extra = spark.createDataFrame([(1, 1385967600000, 0, None, None, None, None, 5.0, DAY_FILE)],
+                                  ACTIVITY_SCHEMA)
+    classes = zoning.classify_zones_reference_edges(day_rows(spark).unionByName(extra))
+    means = as_dict(classes, "cell_id", "mean_share")
+    assert abs(means[1] - 6.0 / 17.0) < 1e-12
+
+
+def test_edge_rule_plan_has_no_sort_aggregate(spark):
+    plan = zoning.classify_zones_reference_edges(day_rows(spark))._jdf.queryExecution() \
+        .executedPlan().toString()
+    assert "SortAggregate" not in plan and "Window" not in plan
