@@ -132,14 +132,37 @@ def zone_mean_pollution(class_report: DataFrame) -> DataFrame:
         F.min("value").alias("min_value"), F.max("value").alias("max_value"))
 
 
+def dense_rank_desc(df: DataFrame, group: str, value: str, buckets: int = 64,
+                    accuracy: int = 10_000) -> DataFrame:
+    """``df`` with ``rank``: the dense rank of ``value`` within ``group``, highest first.
+
+    A window over a whole group would put the group in one task. Instead the group's distinct
+    values are cut into ``buckets`` ranges at approximate quantiles; each (group, range) is
+    ranked on its own and shifted by the number of distinct values in the higher ranges (a
+    prefix sum over at most ``buckets`` rows per group). Equal values always share a range, so
+    the rank is exact whatever the quantiles' error."""
+    distinct = df.select(group, value).where(F.col(value).isNotNull()).distinct()
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = distinct.groupBy(group).agg(F.percentile_approx(value, probs, accuracy).alias("_bounds"))
+    bucketed = distinct.join(bounds, group).withColumn(
+        "_bucket", F.size(F.filter(F.col("_bounds"), lambda b: b < F.col(value)))).drop("_bounds")
+    local = bucketed.withColumn("_local", F.row_number().over(
+        Window.partitionBy(group, "_bucket").orderBy(F.desc(value))))
+    sizes = bucketed.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    higher = Window.partitionBy(group).orderBy(F.desc("_bucket")) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(higher), F.lit(0)))
+    ranks = local.join(offsets, [group, "_bucket"]) \
+        .select(group, value, (F.col("_offset") + F.col("_local")).cast("int").alias("rank"))
+    return df.join(ranks, [group, value], "left")
+
+
 def zone_pollution_rank(report: DataFrame) -> DataFrame:
     """Dense rank of distinct (sensor, trimmed type, value) by value within each type."""
     triples = report.select(strip_ws(F.col("type")).alias("type"), "sensor_id", "value").distinct()
-    ranked = triples.withColumn(
-        "rank", F.dense_rank().over(Window.partitionBy("type").orderBy(F.desc("value"))))
+    ranked = dense_rank_desc(triples, "type", "value")
     sizes = triples.groupBy("type").agg(F.countDistinct("sensor_id").alias("n_in_type"))
-    return ranked.join(sizes, "type").select("type", "sensor_id", "value",
-                                             F.col("rank").cast("int"), "n_in_type")
+    return ranked.join(sizes, "type").select("type", "sensor_id", "value", "rank", "n_in_type")
 
 
 def sensor_pairs(assignment: DataFrame, legend: DataFrame, means: DataFrame,

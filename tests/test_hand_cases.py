@@ -192,3 +192,17 @@ def test_edge_rule_plan_has_no_sort_aggregate(spark):
     plan = zoning.classify_zones_reference_edges(day_rows(spark))._jdf.queryExecution() \
         .executedPlan().toString()
     assert "SortAggregate" not in plan and "Window" not in plan
+
+
+def test_distributed_dense_rank_matches_window(spark):
+    import random
+    from pyspark.sql import Window
+    rnd = random.Random(11)
+    # Made-up values with many ties, in three groups of very different sizes.
+    rows = [(g, i, float(rnd.randint(0, size // 3))) for g, size in (("a", 3000), ("b", 40), ("c", 1))
+            for i in range(size)]
+    df = spark.createDataFrame(rows, "g string, k bigint, v double")
+    got = {(r["g"], r["k"]): r["rank"] for r in pollution.dense_rank_desc(df, "g", "v", buckets=16).collect()}
+    want = {(r["g"], r["k"]): r["r"] for r in
+            df.withColumn("r", F.dense_rank().over(Window.partitionBy("g").orderBy(F.desc("v")))).collect()}
+    assert got == want
