@@ -109,3 +109,29 @@ def test_rows_are_combined_before_the_first_shuffle(spark, fn):
     first_exchange = max(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
     below = "\n".join(lines[first_exchange + 1:first_exchange + 3])
     assert "Aggregate" in below and ("partial_" in below or "functions=[]" in below)
+
+
+def test_local_time_across_daylight_saving_switches(spark):
+    import datetime
+    from zoneinfo import ZoneInfo
+
+    from cityzones.functions import clock
+    rome = ZoneInfo("Europe/Rome")
+    # Made-up instants every 10 minutes around the 2013 spring and autumn switches.
+    starts = [datetime.datetime(2013, 3, 30, 22, tzinfo=datetime.timezone.utc),
+              datetime.datetime(2013, 10, 26, 22, tzinfo=datetime.timezone.utc)]
+    epochs = [int((s + datetime.timedelta(minutes=10 * i)).timestamp() * 1000)
+              for s in starts for i in range(36)]
+    df = spark.createDataFrame([(e,) for e in epochs], "epoch_ms bigint")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for session_zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", session_zone)
+            got = {r["epoch_ms"]: (r["d"], r["h"]) for r in df.select(
+                "epoch_ms", F.to_date(clock.local_ts("epoch_ms")).alias("d"),
+                clock.hhmm(clock.local_ts("epoch_ms")).alias("h")).collect()}
+            for e in epochs:
+                local = datetime.datetime.fromtimestamp(e / 1000, rome)
+                assert got[e] == (local.date(), local.strftime("%H:%M")), (session_zone, e)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
