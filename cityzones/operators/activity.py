@@ -176,17 +176,28 @@ def hourly_activity_profile(activity: DataFrame, tz: str = settings.LOCAL_TZ,
     per_hour = rows.groupBy("cell_id", F.hour("local_ts").alias("hour")).agg(
         F.sum(F.when(span & working, act).otherwise(0.0)).alias("working_sum"),
         F.sum(F.when(span & ~working, act).otherwise(0.0)).alias("other_sum"))
-    # Every cell gets 24 hours: the hours a cell has no row in are added from a generator.
-    cells = per_hour.select("cell_id").distinct()
-    dense = cells.select("cell_id", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
+    # Every cell gets 24 hours: its (at most 24) hourly sums are gathered into a map and the
+    # hours are generated from it, so the raw rows are scanned once and nothing is joined.
+    sums = densify(per_hour, "cell_id", "hour", F.sequence(F.lit(0), F.lit(23)),
+                   ["working_sum", "other_sum"])
     n_working, n_other = day_counts(start, end, holidays)
-    joined = dense.join(per_hour, ["cell_id", "hour"], "left")
-    return joined.select(
+    return sums.select(
         "cell_id", F.col("hour").cast("int").alias("hour"),
         F.try_divide(F.coalesce(F.col("working_sum"), F.lit(0.0)), F.lit(float(n_working))).alias("working_avg"),
         F.try_divide(F.coalesce(F.col("other_sum"), F.lit(0.0)), F.lit(float(n_other))).alias("other_avg"))
 
 
+def densify(df: DataFrame, key: str, position: str, positions: Column, values: list[str]) -> DataFrame:
+    """One row per ``key`` and every value of the array ``positions``, with ``values`` taken from
+    ``df`` (null where ``df`` has no row). Each key's rows are gathered into a map; a key has
+    at most as many rows as there are positions, so the map is bounded."""
+    entries = F.map_from_entries(F.collect_list(F.struct(F.col(position), F.struct(*values))))
+    gathered = df.groupBy(key).agg(entries.alias("_m"))
+    expanded = gathered.select(key, "_m", F.explode(positions).alias(position))
+    found = F.col("_m")[F.col(position)]
+    return expanded.select(key, position, *[found[v].alias(v) for v in values])
+
+
 def working_vs_rest_day_activity(activity: DataFrame, tz: str = settings.LOCAL_TZ,
                                  holidays: Iterable[str] = settings.HOLIDAYS,
                                  start: str = settings.SPAN_START,
@@ -254,9 +265,7 @@ def rolling_7day_activity(activity: DataFrame, tz: str = settings.LOCAL_TZ,
     The mean covers the date and the ``days - 1`` dates before it, from the span's start on."""
     rows = with_local_time(activity, tz).where(in_span(F.col("local_date"), start, end))
     daily = rows.groupBy("cell_id", "local_date").agg(F.sum(activity_sum()).alias("daily_total"))
-    cells = daily.select("cell_id").distinct()
-    dense = cells.select("cell_id", F.explode(_span_dates(start, end)).alias("local_date"))
-    filled = dense.join(daily, ["cell_id", "local_date"], "left") \
+    filled = densify(daily, "cell_id", "local_date", _span_dates(start, end), ["daily_total"]) \
         .withColumn("daily_total", F.coalesce(F.col("daily_total"), F.lit(0.0)))
     w = Window.partitionBy("cell_id").orderBy("local_date").rowsBetween(-(days - 1), 0)
     return filled.select("cell_id", "local_date", "daily_total",

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cityzones import settings
-from cityzones.operators.activity import activity_sum, with_local_time
+from cityzones.operators.activity import activity_sum, densify, with_local_time
 from cityzones.operators.zoning import epoch_bounds
 
 HOURS = list(range(24))
@@ -94,9 +94,8 @@ def seasonal_forecast(activity: DataFrame, target: datetime.date, history_days:
     totals = hourly_totals_on(activity, history, tz)
     n = max(len(history), 1)
     sums = totals.groupBy("cell_id", "hour").agg(F.sum("activity").alias("s"))
-    cells = totals.select("cell_id").distinct()
-    dense = cells.select("cell_id", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
-    return dense.join(sums, ["cell_id", "hour"], "left").select(
+    dense = densify(sums, "cell_id", "hour", F.sequence(F.lit(0), F.lit(23)), ["s"])
+    return dense.select(
         "cell_id", F.lit(target).alias("forecast_date"), F.col("hour").cast("int"),
         (F.coalesce(F.col("s"), F.lit(0.0)) / F.lit(float(n))).alias("forecast"),
         F.lit(len(history)).cast("int").alias("n_history_days"))

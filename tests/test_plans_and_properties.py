@@ -135,3 +135,11 @@ def test_local_time_across_daylight_saving_switches(spark):
                 assert got[e] == (local.date(), local.strftime("%H:%M")), (session_zone, e)
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+@pytest.mark.parametrize("fn", [activity.hourly_activity_profile, activity.rolling_7day_activity,
+                                zoning_plans.zone_class_summary, zoning_plans.monthly_zone_change],
+                         ids=lambda f: f.__name__)
+def test_dense_outputs_scan_activity_once(spark, fn):
+    plan = plan_of(fn(spark, data_dir("sf0.01")))
+    assert plan.count("FileScan parquet") == 1
