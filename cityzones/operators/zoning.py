@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cityzones import settings
 from cityzones.functions import clock
 from cityzones.operators.activity import activity_sum, with_local_time
+from cityzones.session import ensure_checkpoint_dir
 
 CLASS_COLUMNS = ("cell_id", "n_days", "mean_share", "zone")
 
@@ -136,6 +137,10 @@ def file_work_share_reference_edges(activity: DataFrame, tz: str = settings.LOCA
         F.max_by("slot_work", "epoch_ms").alias("last_work"),
         F.min("epoch_ms").alias("first_epoch"),
         F.min_by("min_country", "epoch_ms").alias("first_country"))
+    # The (file, cell) sums feed both the per-file keys and the shares; a checkpoint to the
+    # session's shared folder computes them once instead of re-reading the raw rows per use.
+    ensure_checkpoint_dir(activity.sparkSession)
+    cells = cells.checkpoint()
     files = cells.groupBy("source_file").agg(
         F.max("cell_id").alias("max_cell"), F.min("cell_id").alias("first_cell"),
         F.min_by("first_epoch", "cell_id").alias("first_epoch"),
