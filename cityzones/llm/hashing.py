@@ -90,10 +90,14 @@ def word_spans(data: np.ndarray, bounds: np.ndarray, kind: np.ndarray) -> tuple[
     return np.flatnonzero(first), np.flatnonzero(last) + 1
 
 
-def hash_words(data: np.ndarray, bounds: np.ndarray, kind: np.ndarray = SPACED, values: np.ndarray = FOLDED
-               ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all words, the rows' bounds among them, and the words' first and end bytes."""
+def hash_words(data: np.ndarray, bounds: np.ndarray, kind: np.ndarray = SPACED, values: np.ndarray = FOLDED,
+               most_bytes: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words, the rows' bounds among them, and the words' first and end bytes.
+
+    With ``most_bytes``, only so much of each word counts."""
     first, end = word_spans(data, bounds, kind)
+    if most_bytes:
+        end = np.minimum(end, first + most_bytes)
     sums = prefix_sums(data, values)
     hashes = mix((sums[end] - sums[first]) * powers(len(data))[1][first]) if len(first) else np.zeros(0, np.uint64)
     return hashes, np.searchsorted(first, bounds), first, end
