@@ -46,8 +46,8 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``n`` or more powers of the base and of its inverse."""
-    return _powers(max(SLICE_BYTES, 1 << int(n).bit_length()))
+    """The first ``n`` or more powers of the base and of its inverse; those of one slice are kept."""
+    return _powers(SLICE_BYTES) if n <= SLICE_BYTES else _powers.__wrapped__(int(n))
 
 
 def prefix_sums(data: np.ndarray, values: np.ndarray) -> np.ndarray:

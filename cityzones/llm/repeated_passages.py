@@ -32,6 +32,7 @@ from cityzones.llm.decontamination import merged_spans
 from cityzones.llm.groups import bounds_of_keys, runs_of_keys
 
 GRAM = 32
+SLICE_BYTES = 1_000_000
 BUCKET_ROWS = 4096
 BLOCK_STRETCHES = 2048
 SPANS = "doc_id long, start long, size long"
@@ -91,28 +92,40 @@ def _spans(doc: np.ndarray, start: np.ndarray, size: np.ndarray, **more: np.ndar
 _COLUMNS = {"anchors": np.uint64, "texts": np.uint64, "docs": np.int64, "starts": np.int64, "sizes": np.uint16}
 
 
+def _parts(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[tuple[np.ndarray, tuple[np.ndarray, ...]]]:
+    """Document ids and stretches of one slice of texts after another. A longer text comes in
+    parts that overlap by less than a window."""
+    for batch in batches:
+        for row, data, bounds in hashing.slices(batch["text"], SLICE_BYTES):
+            ids = batch["doc_id"].slice(row, len(bounds) - 1).to_numpy()
+            if len(data) <= SLICE_BYTES:
+                yield ids, stretches(data, bounds, least)
+                continue
+            for at in range(0, len(data), SLICE_BYTES):
+                part = data[at:at + SLICE_BYTES + least - 1]
+                anchor, text, own, start, size = stretches(part, np.array([0, len(part)]), least)
+                yield ids, (anchor, text, own, start + at, size)
+
+
 def _gather(buckets: int, least: int):
-    """Stretches by range of anchor hash. Copies within a slice are told apart at once."""
+    """Stretches by range of anchor hash. Copies within a slice are told apart at once, and
+    stand in rows of negative buckets."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, data, bounds in hashing.slices(batch["text"]):
-                ids = batch["doc_id"].slice(row, len(bounds) - 1).to_numpy()
-                anchor, text, own, start, size = stretches(data, bounds, least)
-                doc = ids[own]
-                order, new = earliest(anchor, text, doc, start)
-                gone = order[~new]
-                order = order[new]
-                anchor = anchor[order]
-                bucket = ((anchor >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-                edges = bounds_of_keys(bucket) if len(order) else np.zeros(1, int)
-                columns = {"anchors": anchor, "texts": text[order], "docs": doc[order], "starts": start[order],
-                           "sizes": size[order].astype(np.uint16)}
-                packed = {name: [x[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])] for name, x in columns.items()}
-                rest = {"docs": doc[gone], "starts": start[gone], "sizes": size[gone].astype(np.uint16)}
-                yield pa.record_batch({
-                    "bucket": pa.array([*bucket[edges[:-1]].astype(np.int64), -1 - row], pa.int64()),
-                    **{name: pa.array([*x, rest[name].tobytes() if name in rest else b""], pa.binary())
-                       for name, x in packed.items()}})
+        for ids, (anchor, text, own, start, size) in _parts(batches, least):
+            doc = ids[own]
+            order, new = earliest(anchor, text, doc, start)
+            gone, order = order[~new], order[new]
+            anchor = anchor[order]
+            bucket = ((anchor >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+            edges = bounds_of_keys(bucket) if len(order) else np.zeros(1, int)
+            kept = dict(zip(_COLUMNS, (anchor, text[order], doc[order], start[order], size[order])))
+            copies = {"docs": doc[gone], "starts": start[gone], "sizes": size[gone]}
+            rows = {"bucket": pa.array([*bucket[edges[:-1]].tolist(), -1], pa.int64())}
+            for name, kind in _COLUMNS.items():
+                column = kept[name].astype(kind)
+                rest = copies[name].astype(kind).tobytes() if name in copies else b""
+                rows[name] = pa.array([*(column[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])), rest], pa.binary())
+            yield pa.record_batch(rows)
     return run
 
 
