@@ -207,7 +207,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85, miss: float = 1e-5) -> D
     buckets = buckets.groupBy("size", "least", "members").agg(F.min(F.struct("band", "bucket")).alias("b")) \
         .select("b.*", F.ceil(F.col("size") / BLOCK_MEMBERS).cast("int").alias("blocks"))
     places = tables.stored(in_bands.join(buckets, ["band", "bucket"]), "buckets")
-    members = docs.join(places.select(F.col("rep_id").alias("doc_id")).distinct(), "doc_id", "left_semi") \
+    # These ids grow with the corpus, so they are never broadcast.
+    sought = places.select(F.col("rep_id").alias("doc_id")).distinct().hint("merge")
+    members = docs.join(sought, "doc_id", "left_semi") \
         .mapInArrow(_members, "rep_id long, minhashes binary, shingles binary")
     block = F.pmod(F.xxhash64("rep_id", F.lit(1)), F.col("blocks")).cast("long")
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.least("block", other.cast("long"))
