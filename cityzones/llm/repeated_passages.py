@@ -73,7 +73,8 @@ def stretches(data: np.ndarray, bounds: np.ndarray, least: int) -> tuple[np.ndar
     sizes = np.minimum(ends, stops) - first + least - 1
     row = np.searchsorted(bounds, first, "right") - 1
     text = hashing.mix((sums[first + sizes] - sums[first]) * inverse[first])
-    return grams[anchors[first]], text, row, first - bounds[row], sizes
+    # Anchors are minima, so their hashes are small; mixed again, they spread evenly over buckets.
+    return hashing.mix(grams[anchors[first]]), text, row, first - bounds[row], sizes
 
 
 def earliest(anchor: np.ndarray, text: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
