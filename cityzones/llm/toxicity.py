@@ -71,17 +71,24 @@ def _design(vocabulary: np.ndarray):
     return run
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = RIDGE) -> np.ndarray:
-    """Ridge-penalised weights by Newton's method; the first, for the constant, is free."""
-    x = np.column_stack([np.ones(len(x)), x])
-    weights, penalty = np.zeros(x.shape[1]), np.full(x.shape[1], ridge)
+def fit_logistic(x: np.ndarray, y: np.ndarray, used: np.ndarray, ridge: float = RIDGE) -> np.ndarray:
+    """Ridge-penalised weights by Newton's method from the ``used`` rows; the first, for the
+    constant, is free. Rows are taken in blocks, so the sample is never copied whole."""
+    weights, penalty = np.zeros(x.shape[1] + 1), np.full(x.shape[1] + 1, ridge)
     penalty[0] = 1e-6
-    if len(y) == 0 or y.min() == y.max():
-        weights[0] = 30 if len(y) and y[0] else -30
+    own = y[used]
+    if len(own) == 0 or own.min() == own.max():
+        weights[0] = 30 if len(own) and own[0] else -30
         return weights
     for _ in range(25):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty), x.T @ (y - p) - penalty * weights)
+        slope, bend = -penalty * weights, np.diag(penalty)
+        for at in range(0, len(x), 1000):
+            rows = np.flatnonzero(used[at:at + 1000]) + at
+            block = np.column_stack([np.ones(len(rows)), x[rows]])
+            p = 1 / (1 + np.exp(-np.clip(block @ weights, -30, 30)))
+            slope += block.T @ (y[rows] - p)
+            bend += (block * (p * (1 - p))[:, None]).T @ block
+        step = np.linalg.solve(bend, slope)
         weights += step * min(1, 5 / max(np.abs(step).max(), 1e-9))
         if np.abs(step).max() < 1e-4:
             break
@@ -96,17 +103,20 @@ class Chain:
     """Logistic models in order, each fed with the probabilities of those before it."""
 
     def __init__(self, x: np.ndarray, marks: np.ndarray, folds: int = FOLDS):
-        self.centre, self.scale = (x.mean(0), np.maximum(x.std(0), 1e-3)) if len(x) else (0.0, 1.0)
-        self.scale = np.where(np.arange(x.shape[1]) < len(STATISTICS), self.scale, 1.0)
-        x = (x - self.centre) / self.scale
+        self.centre, self.scale = np.zeros(x.shape[1]), np.ones(x.shape[1])
+        if len(x):
+            general = slice(0, len(STATISTICS))
+            self.centre = x.mean(0, dtype=float)
+            self.scale[general] = np.maximum(x[:, general].std(0, dtype=float), 1e-3)
+        n, own = x.shape[1], np.empty((len(x), x.shape[1] + marks.shape[1]), np.float32)
+        np.divide(np.subtract(x, self.centre.astype(np.float32), out=own[:, :n]), self.scale.astype(np.float32), out=own[:, :n])
+        fold = np.arange(len(x)) % folds
         self.models = []
-        for column in marks.T:
-            self.models.append(fit_logistic(x, column))
-            unseen = np.zeros(len(x))
-            for k in range(folds):
-                own = np.arange(len(x)) % folds == k
-                unseen[own] = predict(fit_logistic(x[~own], column[~own]), x[own])
-            x = np.column_stack([x, unseen])
+        for k, column in enumerate(marks.T):
+            known = own[:, :n + k]
+            self.models.append(fit_logistic(known, column, fold >= 0))
+            for f in range(folds):
+                own[fold == f, n + k] = predict(fit_logistic(known, column, fold != f), known[fold == f])
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         """One column of probabilities per category."""
@@ -156,7 +166,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, categories: Sequence[str]
     known = rows.mapInArrow(_design(vocabulary), "doc_id long, marks array<int>, features binary") \
         .orderBy("doc_id", "marks").toArrow()
     width = len(STATISTICS) + len(vocabulary)
-    x = np.frombuffer(b"".join(known["features"].to_pylist()), np.float32).reshape(-1, width).astype(float)
+    x = np.frombuffer(b"".join(known["features"].to_pylist()), np.float32).reshape(-1, width)
     chain = Chain(x, np.array(known["marks"].to_pylist(), float).reshape(len(x), len(categories)))
     row = F.struct(*(docs[c] for c in docs.columns))
     scored = docs.select(row.alias("row"), F.coalesce("text", F.lit("")).alias("text"))
