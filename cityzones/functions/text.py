@@ -11,12 +11,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optionally negative run of ASCII digits.
-INTEGER_RE = r"^-?[0-9]+$"
+INTEGER_RE = r"^-?[0-9]+\z"
 # An optionally signed run of ASCII digits, used where a leading '+' is accepted.
-SIGNED_INTEGER_RE = r"^[+-]?[0-9]+$"
+SIGNED_INTEGER_RE = r"^[+-]?[0-9]+\z"
 # A decimal number with a point: optional sign, digits, optional point and fraction, optional
 # exponent. Decimal commas, 'NaN', 'Infinity' and non-ASCII signs do not match.
-DECIMAL_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def strip_ws(text: Column) -> Column:

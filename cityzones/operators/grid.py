@@ -173,7 +173,7 @@ def _same_edges(a: DataFrame, b: DataFrame) -> bool:
         .where(F.col("_a").isNull() | F.col("_b").isNull()).isEmpty()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Smallest member id of every vertex's connected component.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
@@ -184,13 +184,11 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     spark = vertices.sparkSession
     ensure_checkpoint_dir(spark)
     current = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while True:
         nxt = _small_star(_large_star(current)).checkpoint()
         if _same_edges(nxt, current):
             break
         current = nxt
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     parent = current.groupBy("src").agg(F.min("dst").alias("component"))
     return vertices.join(parent, vertices["id"] == parent["src"], "left") \
         .select("id", F.coalesce(F.col("component"), F.col("id")).alias("component")).checkpoint()

@@ -19,7 +19,7 @@ ACTIVITY_COLUMNS = ("cell_id", "epoch_ms", "country_id", *settings.MEASURES)
 PARSED_COLUMNS = ("file_name", "line_no", *ACTIVITY_COLUMNS)
 QUARANTINE_COLUMNS = ("file_name", "line_no", "line", "reason")
 # Measure text: a decimal number with optional spaces around it.
-MEASURE_RE = r"^ *" + DECIMAL_RE[1:-1] + r" *$"
+MEASURE_RE = r"^ *" + DECIMAL_RE.removeprefix("^").removesuffix(r"\z") + r" *\z"
 
 
 def clean_line(line: Column) -> Column:

@@ -28,10 +28,13 @@ CLASS_SCHEMA = "cell_id bigint, n_days bigint, mean_share double, zone string"
 
 def read_stream(spark: SparkSession, folder: str, schema, file_glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream of Parquet files in ``folder`` (optionally only names matching the glob)."""
+    """A file stream of Parquet files in ``folder`` (optionally only names matching the glob).
+
+    A matching name may be a file or a folder of part files."""
     reader = spark.readStream.schema(schema)
     if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+        # The source takes a single file only by a pattern, so a plain name is made one.
+        folder = f"{folder.rstrip('/')}/{file_glob if '*' in file_glob else f'{file_glob[:-1]}[{file_glob[-1]}]'}"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)

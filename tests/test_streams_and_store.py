@@ -116,3 +116,11 @@ def test_window_state_is_dropped(spark, scratch):
     n_slots = slot_activity(table).count()
     assert state_rows < n_slots / 3
     assert same_rows(rows_of(act_stream.current_slots(spark, root)), rows_of(slot_activity(table)))
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, scratch):
+    from cityzones.plans import pollution, streams
+    readings = spark.read.parquet(f"{data_dir('sf0.001')}/sensor_readings.parquet")
+    readings.repartition(3).write.parquet(f"{scratch}/sensor_readings.parquet")
+    streamed = {tuple(r) for r in streams.streaming_sensor_means(spark, scratch).select("sens_id").collect()}
+    assert streamed and streamed == {tuple(r) for r in pollution.sensor_means(spark, scratch).select("sens_id").collect()}
