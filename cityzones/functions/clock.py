@@ -38,6 +38,22 @@ def hhmm(ts: Column) -> Column:
     return F.format_string("%02d:%02d", F.hour(ts), F.minute(ts))
 
 
+def minute_of_day(ts: Column) -> Column:
+    """Minutes since midnight of a timestamp column."""
+    return F.hour(ts) * 60 + F.minute(ts)
+
+
+def minute_label(minute: Column) -> Column:
+    """'HH:mm' of a minute of the day."""
+    return F.format_string("%02d:%02d", F.floor(minute / 60), minute % 60)
+
+
+def reading_time(text: Column) -> Column:
+    """Zone-less time of 'yyyy/MM/dd HH:mm' text; null for any other text or no such date."""
+    exact = text.rlike(r"^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}\z")
+    return F.when(exact, F.translate(text, "/", "-").try_cast("timestamp_ntz"))
+
+
 def weekday_name(date: Column) -> Column:
     """Full English weekday name of a DATE column."""
     return F.date_format(date, "EEEE")

@@ -21,7 +21,7 @@ DECIMAL_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 def strip_ws(text: Column) -> Column:
     """Remove surrounding white space (space, tab, line breaks, form feed)."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.btrim(text, F.lit(" \t\n\x0b\f\r"))
 
 
 def parse_integer(text: Column, allow_plus: bool = True) -> Column:

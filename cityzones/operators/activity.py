@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime
 from collections.abc import Iterable
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,11 +26,6 @@ def activity_sum(measures: Iterable[str] = settings.MEASURES) -> Column:
     return total
 
 
-def fill_missing_activity(activity: DataFrame) -> DataFrame:
-    """Replace a null measure by 0.0."""
-    return activity.fillna(0.0, list(settings.MEASURES))
-
-
 def with_local_time(activity: DataFrame, tz: str = settings.LOCAL_TZ, shift_ms: int = 0,
                     labels: bool = False) -> DataFrame:
     """Add ``local_ts`` (TIMESTAMP_NTZ) and ``local_date``; with ``labels`` also
@@ -43,10 +39,6 @@ def with_local_time(activity: DataFrame, tz: str = settings.LOCAL_TZ, shift_ms:
     return out
 
 
-def with_total_activity(activity: DataFrame) -> DataFrame:
-    return activity.withColumn("activity", activity_sum())
-
-
 def activity_local_time(activity: DataFrame, tz: str = settings.LOCAL_TZ) -> DataFrame:
     """Every activity row with its local time labels and summed activity."""
     return with_local_time(activity, tz, labels=True).select(
@@ -54,20 +46,31 @@ def activity_local_time(activity: DataFrame, tz: str = settings.LOCAL_TZ) -> Dat
         "weekday", "mmdd", "hhmm", activity_sum().alias("activity"))
 
 
-def filter_working_days(df: DataFrame, holidays: Iterable[str] = settings.HOLIDAYS) -> DataFrame:
-    return df.where(clock.is_working_date(F.col("local_date"), holidays))
-
-
-def filter_working_hours(df: DataFrame, work_hours: Iterable[int] = settings.WORK_HOURS) -> DataFrame:
-    return df.where(clock.is_working_time(F.col("local_ts"), work_hours))
-
-
-def filter_rest_hours(df: DataFrame, work_hours: Iterable[int] = settings.WORK_HOURS) -> DataFrame:
-    return df.where(clock.is_rest_time(F.col("local_ts"), work_hours))
-
-
-def filter_carry_hours(df: DataFrame, carry_hours: Iterable[int] = settings.CARRY_HOURS) -> DataFrame:
-    return df.where(clock.is_carry_time(F.col("local_ts"), carry_hours))
+def epoch_bounds(start: str, end: str, tz: str = settings.LOCAL_TZ) -> tuple[int, int]:
+    """UTC epoch milliseconds of local midnight on ``start`` and on the day after ``end``.
+
+    A filter on these bounds reaches the Parquet scan; the exact local-date test stays after it."""
+    zone = ZoneInfo(tz)
+    lo = datetime.datetime.combine(datetime.date.fromisoformat(start), datetime.time(), zone)
+    hi = datetime.datetime.combine(datetime.date.fromisoformat(end) + datetime.timedelta(days=1),
+                                   datetime.time(), zone)
+    return int(lo.timestamp() * 1000), int(hi.timestamp() * 1000)
+
+
+def restrict_local_dates(activity: DataFrame, start: str | None, end: str | None,
+                         tz: str = settings.LOCAL_TZ, shift_ms: int = 0) -> DataFrame:
+    """Keep rows whose local date lies in [start, end]; a no-op without bounds."""
+    if start is None and end is None:
+        return activity
+    lo, hi = epoch_bounds(start or "1970-01-01", end or "9999-12-30", tz)
+    out = activity.where((F.col("epoch_ms") >= lo - shift_ms - 86_400_000)
+                         & (F.col("epoch_ms") < hi - shift_ms + 86_400_000))
+    d = F.to_date(clock.local_ts("epoch_ms", tz, shift_ms))
+    if start is not None:
+        out = out.where(d >= F.lit(start).cast("date"))
+    if end is not None:
+        out = out.where(d <= F.lit(end).cast("date"))
+    return out
 
 
 def working_day_calendar(activity: DataFrame, tz: str = settings.LOCAL_TZ,
@@ -83,8 +86,14 @@ def working_day_calendar(activity: DataFrame, tz: str = settings.LOCAL_TZ,
 
 def slot_activity(activity: DataFrame, tz: str = settings.LOCAL_TZ) -> DataFrame:
     """Activity per cell, local date and ten-minute 'HH:mm' slot, summed over countries."""
-    rows = with_local_time(activity, tz)
-    return rows.groupBy("cell_id", "local_date", clock.hhmm(F.col("local_ts")).alias("hhmm")) \
+    return slot_minutes(activity, tz).select(
+        "cell_id", "local_date", clock.minute_label(F.col("minute")).alias("hhmm"), "n_rows", "activity")
+
+
+def slot_minutes(activity: DataFrame, tz: str = settings.LOCAL_TZ) -> DataFrame:
+    """Activity per cell, local date and slot, the slot as its minute of the day."""
+    return with_local_time(activity, tz) \
+        .groupBy("cell_id", "local_date", clock.minute_of_day(F.col("local_ts")).alias("minute")) \
         .agg(F.count(F.lit(1)).alias("n_rows"), F.sum(activity_sum()).alias("activity"))
 
 
@@ -203,7 +212,7 @@ def working_vs_rest_day_activity(activity: DataFrame, tz: str = settings.LOCAL_T
                                  start: str = settings.SPAN_START,
                                  end: str = settings.SPAN_END) -> DataFrame:
     """Average daily activity per cell on working dates and on other dates of the span."""
-    rows = with_local_time(activity, tz).where(in_span(F.col("local_date"), start, end))
+    rows = with_local_time(restrict_local_dates(activity, start, end, tz), tz)
     working = clock.is_working_date(F.col("local_date"), holidays)
     act = activity_sum()
     sums = rows.groupBy("cell_id").agg(
@@ -236,12 +245,11 @@ def peak_slot_per_cell(activity: DataFrame, tz: str = settings.LOCAL_TZ) -> Data
     """The busiest ten-minute slot of each cell and date, ties to the earliest slot.
 
     A max over (activity, -minute of day) picks the peak inside the aggregation, with no sort."""
-    slots = slot_activity(activity, tz)
-    minute = (F.substring("hhmm", 1, 2).cast("int") * 60 + F.substring("hhmm", 4, 2).cast("int"))
-    best = slots.groupBy("cell_id", "local_date").agg(
-        F.max(F.struct(F.col("activity"), (-minute).alias("neg_minute"), F.col("hhmm"))).alias("peak"),
+    best = slot_minutes(activity, tz).groupBy("cell_id", "local_date").agg(
+        F.max(F.struct(F.col("activity"), (-F.col("minute")).alias("neg_minute"))).alias("peak"),
         F.sum("activity").alias("day_activity"))
-    return best.select("cell_id", "local_date", F.col("peak.hhmm").alias("peak_hhmm"),
+    return best.select("cell_id", "local_date",
+                       clock.minute_label(-F.col("peak.neg_minute")).alias("peak_hhmm"),
                        F.col("peak.activity").alias("peak_activity"), "day_activity")
 
 
@@ -263,7 +271,7 @@ def rolling_7day_activity(activity: DataFrame, tz: str = settings.LOCAL_TZ,
     """Daily activity of each cell over every date of the span, with a trailing mean.
 
     The mean covers the date and the ``days - 1`` dates before it, from the span's start on."""
-    rows = with_local_time(activity, tz).where(in_span(F.col("local_date"), start, end))
+    rows = with_local_time(restrict_local_dates(activity, start, end, tz), tz)
     daily = rows.groupBy("cell_id", "local_date").agg(F.sum(activity_sum()).alias("daily_total"))
     filled = densify(daily, "cell_id", "local_date", _span_dates(start, end), ["daily_total"]) \
         .withColumn("daily_total", F.coalesce(F.col("daily_total"), F.lit(0.0)))

@@ -50,7 +50,10 @@ def check_lines(lines: DataFrame) -> DataFrame:
         value = F.when(text.rlike(MEASURE_RE), F.trim(text).try_cast("double"))
         reason = reason.when((text != "") & value.isNull(), F.lit(f"bad {name}"))
         typed.append(F.when(text != "", value).alias(name))
-    return out.select("file_name", "line_no", "line", "blank", *typed, reason.alias("reason"))
+    # As a generator's output the parsed fields are computed once; as plain columns, later filters
+    # and projections would each repeat the parsing.
+    parsed = F.inline(F.array(F.struct(*typed, reason.alias("reason"))))
+    return out.select("file_name", "line_no", "line", "blank", parsed)
 
 
 def parse_activity_lines(lines: DataFrame) -> DataFrame:

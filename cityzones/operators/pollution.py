@@ -1,9 +1,8 @@
 """Air-quality sensors: typed legend and readings, sensor means, placement in zone cells, and
 the reports built on them.
 
-Readings are the large side. They are semi-joined to the legend's ids before the per-sensor
-aggregation, and both steps cluster on the sensor id, so the aggregation reuses the join's
-partitioning.
+Readings are the large side. The reports sum them per sensor first, combined map-side, and only
+then join the sums to the sensors that the legend places.
 """
 
 from __future__ import annotations
@@ -12,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cityzones import settings
+from cityzones.functions.clock import reading_time
+from cityzones.functions.joins import join_null_safe
 from cityzones.functions.text import parse_decimal, parse_integer, strip_ws
 from cityzones.operators.grid import locate_points
 
@@ -77,9 +78,7 @@ def sensor_daily_means(readings: DataFrame) -> DataFrame:
     """Per sensor and local date of the reading: rows and sum of numbers over rows.
 
     Rows whose time is not a valid 'yyyy/MM/dd HH:mm' are dropped."""
-    obs = F.try_to_timestamp(F.col("obs_time"), F.lit("yyyy/MM/dd HH:mm"))
-    valid = F.col("obs_time").rlike(r"^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}$")
-    dated = readings.withColumn("obs_date", F.when(valid, F.to_date(obs))) \
+    dated = readings.withColumn("obs_date", F.to_date(reading_time(F.col("obs_time")))) \
         .where(F.col("obs_date").isNotNull())
     return dated.groupBy("sens_id", "obs_date").agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -144,7 +143,7 @@ def dense_rank_desc(df: DataFrame, group: str, value: str, buckets: int = 64,
     distinct = df.select(group, value).where(F.col(value).isNotNull()).distinct()
     probs = [i / buckets for i in range(1, buckets)]
     bounds = distinct.groupBy(group).agg(F.percentile_approx(value, probs, accuracy).alias("_bounds"))
-    bucketed = distinct.join(bounds, group).withColumn(
+    bucketed = join_null_safe(distinct, bounds, [group]).withColumn(
         "_bucket", F.size(F.filter(F.col("_bounds"), lambda b: b < F.col(value)))).drop("_bounds")
     local = bucketed.withColumn("_local", F.row_number().over(
         Window.partitionBy(group, "_bucket").orderBy(F.desc(value))))
@@ -152,9 +151,9 @@ def dense_rank_desc(df: DataFrame, group: str, value: str, buckets: int = 64,
     higher = Window.partitionBy(group).orderBy(F.desc("_bucket")) \
         .rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(higher), F.lit(0)))
-    ranks = local.join(offsets, [group, "_bucket"]) \
+    ranks = join_null_safe(local, offsets, [group, "_bucket"]) \
         .select(group, value, (F.col("_offset") + F.col("_local")).cast("int").alias("rank"))
-    return df.join(ranks, [group, value], "left")
+    return join_null_safe(df, ranks, [group, value], "left")
 
 
 def zone_pollution_rank(report: DataFrame) -> DataFrame:
@@ -162,7 +161,7 @@ def zone_pollution_rank(report: DataFrame) -> DataFrame:
     triples = report.select(strip_ws(F.col("type")).alias("type"), "sensor_id", "value").distinct()
     ranked = dense_rank_desc(triples, "type", "value")
     sizes = triples.groupBy("type").agg(F.countDistinct("sensor_id").alias("n_in_type"))
-    return ranked.join(sizes, "type").select("type", "sensor_id", "value", "rank", "n_in_type")
+    return join_null_safe(ranked, sizes, ["type"]).select("type", "sensor_id", "value", "rank", "n_in_type")
 
 
 def sensor_pairs(assignment: DataFrame, legend: DataFrame, means: DataFrame,
@@ -210,12 +209,12 @@ def zone_hourly_pollution(class_report: DataFrame, readings: DataFrame) -> DataF
 
     Each (zone, type, sensor) counts once however many legend rows or cells give it; readings
     without a number or with an unreadable time are left out."""
-    sensors = class_report.select("zone", strip_ws(F.col("type")).alias("type"), "sensor_id").distinct()
-    valid = F.col("obs_time").rlike(r"^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}$")
-    hours = readings.where(F.col("val").isNotNull() & valid) \
+    hourly = readings.where(F.col("val").isNotNull()) \
         .select(F.col("sens_id").alias("sensor_id"), "val",
-                F.hour(F.try_to_timestamp(F.col("obs_time"), F.lit("yyyy/MM/dd HH:mm"))).alias("hour")) \
-        .where(F.col("hour").isNotNull())
-    return sensors.join(hours, "sensor_id").groupBy("zone", "type", "hour").agg(
-        F.countDistinct("sensor_id").alias("n_sensors"), F.count(F.lit(1)).alias("n_readings"),
-        F.avg("val").alias("mean_value"))
+                F.hour(reading_time(F.col("obs_time"))).alias("hour")) \
+        .where(F.col("hour").isNotNull()).groupBy("sensor_id", "hour") \
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("val").alias("total"))
+    sensors = class_report.select("zone", strip_ws(F.col("type")).alias("type"), "sensor_id").distinct()
+    return sensors.join(hourly, "sensor_id").groupBy("zone", "type", "hour").agg(
+        F.count(F.lit(1)).alias("n_sensors"), F.sum("n").alias("n_readings"),
+        (F.sum("total") / F.sum("n")).alias("mean_value"))

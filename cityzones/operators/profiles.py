@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cityzones import settings
-from cityzones.operators.activity import activity_sum, densify, with_local_time
-from cityzones.operators.zoning import epoch_bounds
+from cityzones.functions import clock
+from cityzones.operators.activity import (
+    activity_sum, day_counts, densify, restrict_local_dates, with_local_time)
 
 HOURS = list(range(24))
 
@@ -55,66 +56,49 @@ def cluster_profiles(profiles: DataFrame, k: int = 4, seed: int = 7, max_iter: i
                             work.alias("work_hour_share"), "total")
 
 
-def same_kind_history(target: datetime.date, n_days: int, holidays: Iterable[str],
-                      first: datetime.date) -> list[datetime.date]:
-    """The ``n_days`` dates before ``target`` (from ``first`` on) of the same kind, working
-    or not, as ``target``."""
-    hol = set(holidays)
-
-    def working(d: datetime.date) -> bool:
-        return d.weekday() < 5 and d.strftime("%m-%d") not in hol
-
-    kind, out, day = working(target), [], target - datetime.timedelta(days=1)
-    while len(out) < n_days and day >= first:
-        if working(day) == kind:
-            out.append(day)
-        day -= datetime.timedelta(days=1)
-    return out
-
-
-def hourly_totals_on(activity: DataFrame, dates: list[datetime.date],
-                     tz: str = settings.LOCAL_TZ) -> DataFrame:
-    """Per (cell, local date, hour) activity on the given dates; the date range reaches the scan."""
-    if not dates:
-        return activity.sparkSession.createDataFrame(
-            [], "cell_id bigint, local_date date, hour int, activity double")
-    lo, hi = epoch_bounds(min(dates).isoformat(), max(dates).isoformat(), tz)
-    rows = with_local_time(activity.where((F.col("epoch_ms") >= lo) & (F.col("epoch_ms") < hi)), tz) \
-        .where(F.col("local_date").isin(dates))
-    return rows.groupBy("cell_id", "local_date", F.hour("local_ts").alias("hour")) \
+def hourly_totals_on(activity: DataFrame, day: datetime.date, tz: str = settings.LOCAL_TZ) -> DataFrame:
+    """Per cell and local hour, the activity on one date; the date reaches the scan."""
+    rows = with_local_time(restrict_local_dates(activity, day.isoformat(), day.isoformat(), tz), tz)
+    return rows.groupBy("cell_id", F.hour("local_ts").alias("hour")) \
         .agg(F.sum(activity_sum()).alias("activity"))
 
 
-def seasonal_forecast(activity: DataFrame, target: datetime.date, history_days: int = 4,
-                      tz: str = settings.LOCAL_TZ, holidays: Iterable[str] = settings.HOLIDAYS,
-                      first: datetime.date = datetime.date.fromisoformat(settings.SPAN_START)) -> DataFrame:
+def seasonal_forecast(activity: DataFrame, target: datetime.date,
+                      first: datetime.date = datetime.date.fromisoformat(settings.SPAN_START),
+                      tz: str = settings.LOCAL_TZ, holidays: Iterable[str] = settings.HOLIDAYS) -> DataFrame:
     """Forecast of each cell's activity per local hour on ``target``: the mean of that hour over
-    the last ``history_days`` dates of the same kind (working or not), missing rows as zero."""
-    history = same_kind_history(target, history_days, holidays, first)
-    totals = hourly_totals_on(activity, history, tz)
-    n = max(len(history), 1)
-    sums = totals.groupBy("cell_id", "hour").agg(F.sum("activity").alias("s"))
+    all dates from ``first`` to the day before of the same kind (working or not) as ``target``.
+
+    A date without rows counts as zero. Every cell with any row in that time gets its 24 hours."""
+    last = target - datetime.timedelta(days=1)
+    rows = with_local_time(restrict_local_dates(activity, first.isoformat(), last.isoformat(), tz), tz)
+    target_works = day_counts(target.isoformat(), target.isoformat(), holidays)[0] == 1
+    n_working, n_other = day_counts(first.isoformat(), last.isoformat(), holidays)
+    n_days = n_working if target_works else n_other
+    same_kind = clock.is_working_date(F.col("local_date"), holidays) == F.lit(target_works)
+    sums = rows.groupBy("cell_id", F.hour("local_ts").alias("hour")).agg(
+        F.sum(F.when(same_kind, activity_sum()).otherwise(0.0)).alias("s"))
     dense = densify(sums, "cell_id", "hour", F.sequence(F.lit(0), F.lit(23)), ["s"])
     return dense.select(
         "cell_id", F.lit(target).alias("forecast_date"), F.col("hour").cast("int"),
-        (F.coalesce(F.col("s"), F.lit(0.0)) / F.lit(float(n))).alias("forecast"),
-        F.lit(len(history)).cast("int").alias("n_history_days"))
+        (F.coalesce(F.col("s"), F.lit(0.0)) / F.lit(float(max(n_days, 1)))).alias("forecast"),
+        F.lit(n_days).cast("int").alias("n_history_days"))
 
 
 def naive_forecast(activity: DataFrame, target: datetime.date, tz: str = settings.LOCAL_TZ) -> DataFrame:
     """Persistence baseline: the previous date's activity in the same hour."""
-    prev = target - datetime.timedelta(days=1)
-    return hourly_totals_on(activity, [prev], tz).select(
-        "cell_id", "hour", F.col("activity").alias("forecast"))
+    return hourly_totals_on(activity, target - datetime.timedelta(days=1), tz) \
+        .withColumnRenamed("activity", "forecast")
 
 
-def forecast_backtest(activity: DataFrame, target: datetime.date, history_days: int = 4,
+def forecast_backtest(activity: DataFrame, target: datetime.date,
+                      first: datetime.date = datetime.date.fromisoformat(settings.SPAN_START),
                       tz: str = settings.LOCAL_TZ,
                       holidays: Iterable[str] = settings.HOLIDAYS) -> DataFrame:
     """Mean absolute error on a held-out date of the seasonal forecast and of the persistence
     baseline, over the cells and hours of the seasonal forecast (missing actuals as zero)."""
-    actual = hourly_totals_on(activity, [target], tz).select("cell_id", "hour", F.col("activity").alias("y"))
-    seasonal = seasonal_forecast(activity, target, history_days, tz, holidays) \
+    actual = hourly_totals_on(activity, target, tz).select("cell_id", "hour", F.col("activity").alias("y"))
+    seasonal = seasonal_forecast(activity, target, first, tz, holidays) \
         .select("cell_id", "hour", F.col("forecast").alias("f_seasonal"))
     naive = naive_forecast(activity, target, tz).select("cell_id", "hour", F.col("forecast").alias("f_naive"))
     j = seasonal.join(actual, ["cell_id", "hour"], "left").join(naive, ["cell_id", "hour"], "left")

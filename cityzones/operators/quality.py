@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cityzones import settings
 from cityzones.functions import clock
+from cityzones.functions.joins import join_null_safe
 from cityzones.functions.text import DECIMAL_RE, parse_decimal, parse_integer, strip_ws
 from cityzones.operators.activity import with_local_time
 from cityzones.operators.pollution import type_legend
@@ -49,9 +50,10 @@ def activity_file_quality(activity: DataFrame, tz: str = settings.LOCAL_TZ) -> D
 def conflicting_activity_keys(activity: DataFrame) -> DataFrame:
     """Activity keys delivered with two or more distinct measure tuples (nulls equal).
 
-    One shuffle on the key: the sets of measure tuples and files are combined map-side and
-    hold one or two entries for nearly every key."""
-    per_key = activity.groupBy(*KEY).agg(
+    Keys delivered more than once are found by a plain count first; only their rows, a small part
+    of the table, are gathered into sets."""
+    repeated = activity.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    per_key = join_null_safe(activity, repeated.select(*KEY), list(KEY), "left_semi").groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.collect_set(F.struct(*settings.MEASURES)).alias("_versions"),
         F.collect_set("source_file").alias("_files"))
@@ -85,11 +87,8 @@ def readings_quality_report(readings: DataFrame, legend: DataFrame,
     file_sensor = parse_integer(F.regexp_extract("file_name", r"mi_pollution_([0-9]+)\.csv$", 1),
                                 allow_plus=False)
     val = strip_ws(F.coalesce(F.col("val"), F.lit("")))
-    obs = F.try_to_timestamp(F.col("obs_time"), F.lit("yyyy/MM/dd HH:mm"))
-    well_formed = F.coalesce(
-        F.col("obs_time").rlike(r"^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}$"), F.lit(False))
-    inside = well_formed & F.coalesce(
-        F.to_date(obs).between(F.lit(start).cast("date"), F.lit(end).cast("date")), F.lit(False))
+    inside = F.coalesce(F.to_date(clock.reading_time(F.col("obs_time")))
+                        .between(F.lit(start).cast("date"), F.lit(end).cast("date")), F.lit(False))
     copies = readings.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
     flagged = copies.select(
         "file_name", "n", file_sensor.alias("file_sensor"),

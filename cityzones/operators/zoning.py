@@ -6,48 +6,19 @@ combining, then the small (cell, date) result to one row per cell.
 
 from __future__ import annotations
 
-import datetime
 from collections.abc import Iterable
-from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cityzones import settings
 from cityzones.functions import clock
-from cityzones.operators.activity import activity_sum, with_local_time
+from cityzones.operators.activity import activity_sum, restrict_local_dates, with_local_time
 from cityzones.session import ensure_checkpoint_dir
 
 CLASS_COLUMNS = ("cell_id", "n_days", "mean_share", "zone")
 
 
-def epoch_bounds(start: str, end: str, tz: str = settings.LOCAL_TZ) -> tuple[int, int]:
-    """UTC epoch milliseconds of local midnight on ``start`` and on the day after ``end``.
-
-    A filter on these bounds reaches the Parquet scan; the exact local-date test stays after it."""
-    zone = ZoneInfo(tz)
-    lo = datetime.datetime.combine(datetime.date.fromisoformat(start), datetime.time(), zone)
-    hi = datetime.datetime.combine(datetime.date.fromisoformat(end) + datetime.timedelta(days=1),
-                                   datetime.time(), zone)
-    return int(lo.timestamp() * 1000), int(hi.timestamp() * 1000)
-
-
-def restrict_local_dates(activity: DataFrame, start: str | None, end: str | None,
-                         tz: str = settings.LOCAL_TZ, shift_ms: int = 0) -> DataFrame:
-    """Keep rows whose local date lies in [start, end]; a no-op without bounds."""
-    if start is None and end is None:
-        return activity
-    lo, hi = epoch_bounds(start or "1970-01-01", end or "9999-12-30", tz)
-    out = activity.where((F.col("epoch_ms") >= lo - shift_ms - 86_400_000)
-                         & (F.col("epoch_ms") < hi - shift_ms + 86_400_000))
-    d = F.to_date(clock.local_ts("epoch_ms", tz, shift_ms))
-    if start is not None:
-        out = out.where(d >= F.lit(start).cast("date"))
-    if end is not None:
-        out = out.where(d <= F.lit(end).cast("date"))
-    return out
-
-
 def daily_work_share(activity: DataFrame, tz: str = settings.LOCAL_TZ,
                      holidays: Iterable[str] = settings.HOLIDAYS,
                      work_hours: Iterable[int] = settings.WORK_HOURS, shift_ms: int = 0,
@@ -120,8 +91,8 @@ def file_work_share_reference_edges(activity: DataFrame, tz: str = settings.LOCA
     Everything is a hash aggregate over slot, (file, cell) and file keys: the last slot comes
     from ``max_by`` over slots, the first row's cell, time and country from ``min``/``min_by``.
     Only the first row's activity, a tie-break among rows of that exact key, needs the raw rows
-    again; they are matched against a table of one row per day file, which is broadcast. No
-    window or sort ever holds a whole file."""
+    again; they are matched against a table of one row per day file, which Spark broadcasts while
+    it is small. No window or sort ever holds a whole file."""
     rows = with_local_time(activity.select("source_file", "cell_id", "epoch_ms", "country_id",
                                            *settings.MEASURES), tz, shift_ms) \
         .withColumn("activity", activity_sum())
@@ -145,11 +116,10 @@ def file_work_share_reference_edges(activity: DataFrame, tz: str = settings.LOCA
         F.max("cell_id").alias("max_cell"), F.min("cell_id").alias("first_cell"),
         F.min_by("first_epoch", "cell_id").alias("first_epoch"),
         F.min_by("first_country", "cell_id").alias("first_country"))
-    # One row per day file: a bounded table, so the raw rows are filtered by a broadcast join.
     first_key = files.select("source_file", F.col("first_cell").alias("cell_id"),
                              F.col("first_epoch").alias("epoch_ms"),
                              F.col("first_country").alias("country_id"))
-    first_activity = rows.join(F.broadcast(first_key), ["source_file", "cell_id", "epoch_ms", "country_id"]) \
+    first_activity = rows.join(first_key, ["source_file", "cell_id", "epoch_ms", "country_id"]) \
         .groupBy("source_file").agg(F.min("activity").alias("first_activity"))
     first_ts = clock.local_ts(F.col("first_epoch"), tz, shift_ms)
     per_file = files.join(first_activity, "source_file") \
@@ -204,10 +174,14 @@ def class_threshold_sweep(means: DataFrame, lowers: Iterable[float] = DEFAULT_LO
                       for lo, up in threshold_grid(lowers, uppers)])
     m = F.col("mean_share")
     grid = means.select(m, F.explode(pairs).alias("p")).select(m, "p.lower", "p.upper")
-    return grid.groupBy("lower", "upper").agg(
+    counts = grid.groupBy("lower", "upper").agg(
         F.count_if(m > F.col("upper")).alias("n_work"),
         F.count_if(m < F.col("lower")).alias("n_relax"),
         F.count_if(~((m > F.col("upper")) | (m < F.col("lower"))) | m.isNull()).alias("n_other"))
+    # Without any cell every pair still gets its row of zeros.
+    every_pair = means.sparkSession.range(1).select(F.inline(pairs))
+    return every_pair.join(counts, ["lower", "upper"], "left").select(
+        "lower", "upper", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_work", "n_relax", "n_other")])
 
 
 def label_days_with_class(daily: DataFrame, lower: float = settings.RELAX_THRESHOLD,
@@ -241,14 +215,14 @@ def approx_share_quantiles(daily: DataFrame, lower: float = settings.RELAX_THRES
         .select("zone", "n_shares", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
 
 
-def monthly_zone_change(daily: DataFrame, months: tuple[int, int] = (11, 12),
+def monthly_zone_change(daily: DataFrame, months: tuple[str, str] = ("2013-11", "2013-12"),
                         lower: float = settings.RELAX_THRESHOLD,
                         upper: float = settings.WORK_THRESHOLD) -> DataFrame:
-    """Compare each cell's class from one month's dates with that from another's.
+    """Compare each cell's class from one month's dates ('yyyy-MM') with that from another's.
 
     One pass: shares are averaged per (cell, month), then the two months are pivoted per cell."""
     first, second = months
-    per_month = mean_work_share(daily.withColumn("month", F.month("local_date"))
+    per_month = mean_work_share(daily.withColumn("month", F.date_format("local_date", "yyyy-MM"))
                                 .where(F.col("month").isin(first, second)), ["cell_id", "month"])
     per_month = per_month.withColumn("zone", zone_of(F.col("mean_share"), lower, upper))
     pick = {}

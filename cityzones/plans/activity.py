@@ -80,11 +80,13 @@ def rolling_7day_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and an approximate distinct count of caller countries per cell (HyperLogLog++)."""
-    return activity(spark, data_dir).groupBy("cell_id").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.greatest(F.lit(1), F.approx_count_distinct("country_id", 0.01)).cast("bigint")
-        .alias("approx_countries"))
+    """Rows and the number of caller countries per cell.
+
+    A cell sees a few hundred countries at most, so counting its (cell, country) pairs is exact
+    and moves less than a sketch per cell would."""
+    pairs = activity(spark, data_dir).groupBy("cell_id", "country_id").agg(F.count(F.lit(1)).alias("n"))
+    return pairs.groupBy("cell_id").agg(F.sum("n").alias("n_rows"),
+                                        F.count("country_id").alias("approx_countries"))
 
 
 def approx_top_countries(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cityzones import settings
 from cityzones.operators import grid, zoning
+from cityzones.sources.files import day_file_relpaths, reject_null_keys
 from cityzones.sources.tables import read_table
 
 
@@ -31,14 +32,11 @@ def require_day_files(activity_rows: DataFrame, first: str = settings.SPAN_START
 
 def checked_activity(spark: SparkSession, data_dir: str, first: str = settings.SPAN_START,
                      last: str = settings.SPAN_END) -> DataFrame:
-    """Activity rows after the day-file check, with null keys rejected."""
+    """Activity rows of the day files of [first, last]; a missing file or a null key fails."""
     rows = activity(spark, data_dir)
     require_day_files(rows, first, last)
-    for key in ("cell_id", "epoch_ms", "country_id"):
-        rows = rows.withColumn(key, F.when(F.col(key).isNull(), F.raise_error(
-            F.concat(F.lit(f"activity row with a null {key} in "), F.col("source_file"))))
-            .otherwise(F.col(key)))
-    return rows
+    expected = [name for _, name in day_file_relpaths(first, last)]
+    return reject_null_keys(rows.where(F.col("source_file").isin(expected)))
 
 
 def corners(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,10 +55,10 @@ def classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return zoning.classify_zones(activity(spark, data_dir))
 
 
-def zone_cells(spark: SparkSession, data_dir: str, check_files: bool = False) -> DataFrame:
+def zone_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corners of every classified cell with a grid feature: zone, id, lon1 .. lat4."""
-    rows = checked_activity(spark, data_dir) if check_files else activity(spark, data_dir)
-    return grid.zone_cells(zoning.classify_zones(rows), corners(spark, data_dir))
+    return grid.zone_cells(zoning.classify_zones(checked_activity(spark, data_dir)),
+                           corners(spark, data_dir))
 
 
 # Reference SQL pieces for DuckDB, over views named after the tables. Local time is the UTC

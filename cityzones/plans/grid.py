@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from cityzones.operators import grid as ops
 from cityzones.functions.text import strip_ws
 from cityzones.plans.common import (
-    CORNERS_SQL, LEGEND_SQL, READINGS_SQL, ZONE_CELLS_SQL, checked_activity, corners, zone_cells)
+    CORNERS_SQL, LEGEND_SQL, READINGS_SQL, ZONE_CELLS_SQL, corners, zone_cells)
 from cityzones.plans.pollution import zone_pollution_report
 from cityzones.session import ensure_checkpoint_dir, scratch_path
 from cityzones.sources import zones as zone_io
 from cityzones.sources.tables import read_table
-from cityzones.operators import zoning
 
 
 def parse_grid_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,9 +26,7 @@ def build_zones(spark: SparkSession, data_dir: str, out_root: str | None = None)
 
     Fails when a day file of the span delivered no row or a key is null."""
     root = out_root or scratch_path(spark, "zones")
-    cells = ops.zone_cells(zoning.classify_zones(checked_activity(spark, data_dir)),
-                           corners(spark, data_dir))
-    zone_io.write_zones(cells, root)
+    zone_io.write_zones(zone_cells(spark, data_dir), root)
     return zone_io.read_zones(spark, root)
 
 

@@ -2,17 +2,18 @@
 
 Layout below the store folder:
 
-* ``contributions/delivery_id=<sha256 of the file name>``  per (cell, local date) sums that one
-  delivery gave; loading a delivery again overwrites exactly its own partition, so a reload
-  replaces (even with nothing);
+* ``contributions/local_date=<date>/delivery_id=<sha256 of the file name>``  per-cell sums that one
+  delivery gave to one date; loading a delivery again overwrites exactly its own partitions;
 * ``daily/local_date=<date>``  the stored shares, rebuilt for the dates a delivery touches or
   touched, by summing every delivery's contribution to them;
-* ``classes``  the zone classes, refreshed from the stored shares after each merge;
-* ``merged/``  one marker row per merged delivery, written last, so a stop before it makes the
-  next run merge that delivery again (each step is an idempotent overwrite).
+* ``classes``  the zone classes, refreshed from the stored shares at the end of a merge;
+* ``deliveries/delivery_id=<id>``  the dates of each delivery and whether its merge is complete.
+  The old and new dates are recorded as incomplete before anything is overwritten, so after a stop
+  the next merge takes the delivery again and rebuilds all of them.
 
 ``merge_all`` reads the rows once: every pending delivery's sums are staged in one aggregation,
-partitioned by delivery, and each merge then reads only its own staged partition.
+partitioned by delivery, and each merge then reads only its own staged partition and the
+contributions to the dates it touches.
 """
 
 from __future__ import annotations
@@ -33,11 +34,11 @@ from cityzones.session import scratch_path
 
 DAILY_COLUMNS = ("cell_id", "local_date", "work_activity", "total_activity", "work_share")
 SUM_COLUMNS = ("cell_id", "local_date", "work_activity", "total_activity")
-CONTRIBUTION_SCHEMA = ("cell_id bigint, local_date date, work_activity double, "
-                       "total_activity double, delivery string, delivery_id string")
+CONTRIBUTION_SCHEMA = ("cell_id bigint, work_activity double, total_activity double, "
+                       "local_date date, delivery_id string")
 DAILY_SCHEMA = ("cell_id bigint, work_activity double, total_activity double, work_share double, "
                 "local_date date")
-MERGED_SCHEMA = "delivery string"
+DELIVERY_SCHEMA = "delivery string, local_date date, complete boolean, delivery_id string"
 
 
 def delivery_id(delivery: str) -> str:
@@ -78,75 +79,80 @@ def delivery_contribution(rows: DataFrame, tz: str = settings.LOCAL_TZ,
 
 def init_store(spark: SparkSession, store: str) -> None:
     """Create the store's datasets, empty and typed, where they do not exist yet."""
-    for name, schema, part in (("contributions", CONTRIBUTION_SCHEMA, "delivery_id"),
-                               ("daily", DAILY_SCHEMA, "local_date"), ("merged", MERGED_SCHEMA, None)):
+    for name, schema, parts in (("contributions", CONTRIBUTION_SCHEMA, ["local_date", "delivery_id"]),
+                                ("daily", DAILY_SCHEMA, ["local_date"]),
+                                ("deliveries", DELIVERY_SCHEMA, ["delivery_id"])):
         path = f"{store}/{name}"
         if not _exists(spark, path):
-            writer = spark.createDataFrame([], schema).write.mode("overwrite")
-            (writer.partitionBy(part) if part else writer).parquet(path)
+            spark.createDataFrame([], schema).write.mode("overwrite").partitionBy(*parts).parquet(path)
+
+
+def _deliveries(spark: SparkSession, store: str) -> DataFrame:
+    return spark.read.schema(DELIVERY_SCHEMA).parquet(f"{store}/deliveries")
 
 
 def merged_deliveries(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.schema(MERGED_SCHEMA).parquet(f"{store}/merged")
+    """Names of the deliveries whose last merge is complete."""
+    return _deliveries(spark, store).where("complete").select("delivery").distinct()
 
 
-def _contributions(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.schema(CONTRIBUTION_SCHEMA).parquet(f"{store}/contributions")
+def _record(spark: SparkSession, store: str, delivery: str, dates: set, complete: bool) -> None:
+    """Replace a delivery's record; one without working dates keeps a row with a null date."""
+    rows = [(delivery, day, complete) for day in sorted(dates)] or [(delivery, None, complete)]
+    spark.createDataFrame(rows, "delivery string, local_date date, complete boolean").coalesce(1) \
+        .write.mode("overwrite").parquet(f"{store}/deliveries/delivery_id={delivery_id(delivery)}")
 
 
 def _dates_of(spark: SparkSession, store: str, delivery: str) -> set:
-    """Local dates a delivery contributes to (a few per day file); reads only its partition."""
-    part = _contributions(spark, store).where(F.col("delivery_id") == delivery_id(delivery))
-    return {r["local_date"] for r in part.select("local_date").distinct().collect()}
+    """Local dates recorded for a delivery (a few per day file); reads only its record."""
+    record = _deliveries(spark, store).where(F.col("delivery_id") == delivery_id(delivery))
+    return {r["local_date"] for r in record.collect()} - {None}
 
 
-def _dates_by_delivery(contributions: DataFrame) -> dict:
-    """Dates per delivery id, gathered in one job (a few dates per day file)."""
-    out: dict = {}
-    for r in contributions.select("delivery_id", "local_date").distinct().collect():
-        out.setdefault(r["delivery_id"], set()).add(r["local_date"])
-    return out
+def _overwrite_dates(rows: DataFrame, path: str, parts: list[str]) -> None:
+    """Replace exactly the partitions that ``rows`` fills."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
 
 
 def merge_delivery(spark: SparkSession, rows: DataFrame, delivery: str, store: str) -> None:
     """Merge one delivery's rows into the store, replacing its earlier contribution."""
+    init_store(spark, store)
     merge_contribution(spark, delivery_contribution(rows), delivery, store)
+    refresh_classes(spark, store)
 
 
-def merge_contribution(spark: SparkSession, contribution: DataFrame, delivery: str, store: str,
-                       before: set | None = None, after: set | None = None) -> None:
+def merge_contribution(spark: SparkSession, contribution: DataFrame, delivery: str, store: str) -> None:
     """Merge one delivery's (cell, date) sums into the store, replacing its earlier ones.
 
-    ``before`` and ``after`` are the dates of the old and new contribution when the caller
-    already knows them."""
-    init_store(spark, store)
-    if before is None:
-        before = _dates_of(spark, store, delivery)
-    contribution.select(*SUM_COLUMNS, F.lit(delivery).alias("delivery")).write.mode("overwrite") \
-        .parquet(f"{store}/contributions/delivery_id={delivery_id(delivery)}")
-    if after is None:
-        after = _dates_of(spark, store, delivery)
-    dates = sorted(before | after)
-    if dates:
-        rebuilt = _contributions(spark, store).where(F.col("local_date").isin(dates)) \
-            .groupBy("cell_id", "local_date").agg(
-                F.sum("work_activity").alias("work_activity"),
-                F.sum("total_activity").alias("total_activity"))
-        rebuilt = rebuilt.withColumn("work_share", share(F.col("work_activity"), F.col("total_activity")))
-        rebuilt.select(*DAILY_COLUMNS).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("local_date") \
-            .parquet(f"{store}/daily")
-        # A date this delivery no longer touches may have lost all its rows: it keeps no stale
-        # partition. Dates the delivery still touches always have rows.
-        dropped = before - after
-        if dropped:
-            kept = {r["local_date"] for r in rebuilt.where(F.col("local_date").isin(sorted(dropped)))
-                    .select("local_date").distinct().collect()}
-            for day in dropped - kept:
-                spark.createDataFrame([], DAILY_SCHEMA).drop("local_date").write.mode("overwrite") \
-                    .parquet(f"{store}/daily/local_date={day.isoformat()}")
-    refresh_classes(spark, store)
-    spark.createDataFrame([(delivery,)], MERGED_SCHEMA).write.mode("append").parquet(f"{store}/merged")
+    Every step overwrites its own partitions, so a merge that was stopped can simply run again."""
+    key = delivery_id(delivery)
+    new = {r["local_date"] for r in contribution.select("local_date").distinct().collect()}
+    touched = _dates_of(spark, store, delivery) | new
+    _record(spark, store, delivery, touched, complete=False)
+    _overwrite_dates(contribution.select(*SUM_COLUMNS, F.lit(key).alias("delivery_id")),
+                     f"{store}/contributions", ["local_date", "delivery_id"])
+    for day in touched - new:
+        spark.createDataFrame([], "cell_id bigint, work_activity double, total_activity double") \
+            .write.mode("overwrite").parquet(f"{store}/contributions/local_date={day}/delivery_id={key}")
+    if touched:
+        _rebuild_dates(spark, store, touched, may_be_empty=touched - new)
+    _record(spark, store, delivery, new, complete=True)
+
+
+def _rebuild_dates(spark: SparkSession, store: str, dates: set, may_be_empty: set) -> None:
+    """Sum all contributions to ``dates`` into the stored shares; a date that lost all its rows
+    gets an empty partition."""
+    rebuilt = spark.read.schema(CONTRIBUTION_SCHEMA).parquet(f"{store}/contributions") \
+        .where(F.col("local_date").isin(sorted(dates))).groupBy("cell_id", "local_date").agg(
+            F.sum("work_activity").alias("work_activity"), F.sum("total_activity").alias("total_activity"))
+    rebuilt = rebuilt.withColumn("work_share", share(F.col("work_activity"), F.col("total_activity")))
+    _overwrite_dates(rebuilt.select(*DAILY_COLUMNS), f"{store}/daily", ["local_date"])
+    if may_be_empty:
+        kept = {r["local_date"] for r in rebuilt.where(F.col("local_date").isin(sorted(may_be_empty)))
+                .select("local_date").distinct().collect()}
+        for day in may_be_empty - kept:
+            spark.createDataFrame([], DAILY_SCHEMA).drop("local_date").write.mode("overwrite") \
+                .parquet(f"{store}/daily/local_date={day}")
 
 
 def stored_daily_shares(spark: SparkSession, store: str) -> DataFrame:
@@ -167,23 +173,19 @@ def merge_all(spark: SparkSession, rows: DataFrame, store: str, reload: bool = F
     The pending deliveries' sums are staged in one pass in a new folder of this run, which is
     removed at the end; ``reload`` merges every delivery again."""
     init_store(spark, store)
-    done = set() if reload else \
-        {r["delivery"] for r in merged_deliveries(spark, store).distinct().collect()}
-    pending = rows.where(~F.col("source_file").isin(sorted(done))) if done else rows
+    pending = rows if reload else rows.join(
+        merged_deliveries(spark, store).withColumnRenamed("delivery", "source_file"), "source_file", "left_anti")
     staging = f"{store}/staging-{uuid.uuid4().hex}"
-    sums = _sums(pending, ["source_file"], tz, holidays, work_hours) \
-        .withColumn("delivery_id", F.sha2(F.col("source_file"), 256))
-    sums.select(*SUM_COLUMNS, "delivery_id").write.partitionBy("delivery_id").parquet(staging)
-    names = sorted(r["source_file"] for r in pending.select("source_file").distinct().collect())
-    staged = spark.read.schema(", ".join(
-        ["cell_id bigint", "local_date date", "work_activity double", "total_activity double",
-         "delivery_id string"])).parquet(staging)
-    before, after = _dates_by_delivery(_contributions(spark, store)), _dates_by_delivery(staged)
+    _sums(pending, ["source_file"], tz, holidays, work_hours).select(*SUM_COLUMNS, "source_file") \
+        .withColumn("delivery_id", F.sha2(F.col("source_file"), 256)) \
+        .write.partitionBy("delivery_id").parquet(staging)
+    staged = spark.read.schema("cell_id bigint, local_date date, work_activity double, total_activity double, "
+                               "source_file string, delivery_id string").parquet(staging)
     try:
-        for name in names:
-            key = delivery_id(name)
-            part = staged.where(F.col("delivery_id") == key).select(*SUM_COLUMNS)
-            merge_contribution(spark, part, name, store, before.get(key, set()), after.get(key, set()))
+        # One name per day file; each is merged in its own few jobs.
+        for (name,) in pending.select("source_file").distinct().orderBy("source_file").collect():
+            merge_contribution(spark, staged.where(F.col("delivery_id") == delivery_id(name)), name, store)
+        refresh_classes(spark, store)
     finally:
         _remove_own_folder(spark, staging)
 

@@ -17,19 +17,20 @@ def cell_profile_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> Dat
     return profiles.cluster_profiles(profiles.hourly_profiles(activity(spark, data_dir)), k=k)
 
 
-def last_local_date(rows: DataFrame) -> datetime.date:
-    """The latest local date of the rows (one aggregate value)."""
-    return with_local_time(rows.select("epoch_ms")).agg(F.max("local_date")).first()[0]
+def local_date_range(rows: DataFrame) -> tuple[datetime.date, datetime.date]:
+    """The first and last local date of the rows (one aggregate row)."""
+    return tuple(with_local_time(rows.select("epoch_ms")).agg(F.min("local_date"), F.max("local_date")).first())
 
 
-def activity_forecast_next_day(spark: SparkSession, data_dir: str, history_days: int = 4) -> DataFrame:
+def activity_forecast_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell's activity per local hour forecast for the day after the data's last date."""
     rows = activity(spark, data_dir)
-    target = last_local_date(rows) + datetime.timedelta(days=1)
-    return profiles.seasonal_forecast(rows, target, history_days)
+    first, last = local_date_range(rows)
+    return profiles.seasonal_forecast(rows, last + datetime.timedelta(days=1), first)
 
 
-def activity_forecast_backtest(spark: SparkSession, data_dir: str, history_days: int = 4) -> DataFrame:
+def activity_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out check of the forecast on the data's last date, against persistence."""
     rows = activity(spark, data_dir)
-    return profiles.forecast_backtest(rows, last_local_date(rows), history_days)
+    first, last = local_date_range(rows)
+    return profiles.forecast_backtest(rows, last, first)

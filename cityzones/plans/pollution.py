@@ -50,13 +50,6 @@ def _work_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone_cells(spark, data_dir).where(F.col("zone") == "work").drop("zone")
 
 
-def _legend_means(spark: SparkSession, data_dir: str, skip_nulls: bool = False) -> DataFrame:
-    typed = ops.type_readings(readings(spark, data_dir), legend(spark, data_dir))
-    if skip_nulls:
-        return ops.sensor_means_skip_nulls(typed)
-    return ops.sensor_means(typed)
-
-
 def locate_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work-zone cells that contain each legend sensor."""
     return ops.locate_sensors(_work_cells(spark, data_dir), legend(spark, data_dir))
@@ -65,19 +58,19 @@ def locate_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_pollution_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor in a work-zone cell with its mean reading."""
     return ops.pollution_report(_work_cells(spark, data_dir), legend(spark, data_dir),
-                                _legend_means(spark, data_dir))
+                                sensor_means(spark, data_dir))
 
 
 def zone_pollution_report_reference_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work-zone report with the historical containment test (no north bound)."""
     return ops.pollution_report(_work_cells(spark, data_dir), legend(spark, data_dir),
-                                _legend_means(spark, data_dir), reference_bounds=True)
+                                sensor_means(spark, data_dir), reference_bounds=True)
 
 
 def zone_pollution_report_skip_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work-zone report with means over readings that hold a number."""
     return ops.pollution_report(_work_cells(spark, data_dir), legend(spark, data_dir),
-                                _legend_means(spark, data_dir, skip_nulls=True))
+                                sensor_means_skip_nulls(spark, data_dir))
 
 
 def report_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +81,7 @@ def report_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def class_pollution_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor in a cell of any class, with the class and its mean reading."""
     return ops.pollution_report(zone_cells(spark, data_dir), legend(spark, data_dir),
-                                _legend_means(spark, data_dir))
+                                sensor_means(spark, data_dir))
 
 
 def zone_mean_pollution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,35 +49,33 @@ def geojson_rings(zones: DataFrame) -> DataFrame:
     return zones.select("zone", F.col("id").alias("cell_id"), F.array(*pos).alias("ring"))
 
 
-def write_zones_geojson(rings: DataFrame, root: str, max_features_per_file: int = 50_000) -> None:
-    """Write each class as GeoJSON FeatureCollection files under ``zones-geojson/<class>``.
+def write_zones_geojson(rings: DataFrame, root: str) -> None:
+    """Write each class as one GeoJSON FeatureCollection under ``zones-geojson/<class>``.
 
-    A class small enough for one file gets one FeatureCollection; larger classes are split into
-    ``ceil(n / max_features_per_file)`` files, each a complete FeatureCollection, so no task holds
-    more than a bounded number of features. Earlier files of the class are replaced."""
+    The document is written as text lines: an opening line, one feature per line ordered by cell,
+    and a closing line. Joining the class's part files in name order gives the document, however
+    many parts it takes, and no task holds more than its own lines. Earlier files of the class
+    are replaced."""
     feature = F.to_json(F.struct(
         F.lit("Feature").alias("type"),
         F.struct(F.lit("Polygon").alias("type"), F.array(F.col("ring")).alias("coordinates"))
         .alias("geometry"),
         F.struct(F.col("cell_id").cast("double").alias("cellId")).alias("properties")))
-    features = rings.select("zone", "cell_id", feature.alias("feature")) \
+    copy = F.row_number().over(Window.partitionBy("zone", "cell_id").orderBy("feature"))
+    features = rings.select("zone", "cell_id", feature.alias("feature")).withColumn("copy", copy) \
         .persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        counts = {r["zone"]: r["n"] for r in features.groupBy("zone").count()
-                  .withColumnRenamed("count", "n").collect()}
+        first_cell = {r["zone"]: r["cell_id"] for r in
+                      features.groupBy("zone").agg(F.min("cell_id").alias("cell_id")).collect()}
         for zone in settings.ZONES:
-            n_files = max(1, math.ceil(counts.get(zone, 0) / max_features_per_file))
-            part = features.where(F.col("zone") == zone) \
-                .withColumn("_file", F.pmod(F.xxhash64("cell_id"), F.lit(n_files)))
-            docs = part.groupBy("_file").agg(F.array_join(
-                F.array_sort(F.collect_list(F.struct("cell_id", "feature"))).getField("feature"),
-                ",").alias("body"))
-            text = docs.select(F.concat(F.lit('{"type":"FeatureCollection","features":['),
-                                        F.col("body"), F.lit("]}")).alias("value"))
-            if counts.get(zone, 0) == 0:
-                text = features.sparkSession.createDataFrame(
-                    [('{"type":"FeatureCollection","features":[]}',)], "value string")
-            text.repartition(n_files).write.mode("overwrite").text(
-                f"{root.rstrip('/')}/zones-geojson/{zone}")
+            is_first = (F.col("cell_id") == F.lit(first_cell.get(zone))) & (F.col("copy") == 1)
+            lines = features.where(F.col("zone") == zone).select(
+                F.lit(1).alias("part"), "cell_id", "copy",
+                F.concat(F.when(is_first, "").otherwise(","), "feature").alias("value"))
+            frame = features.sparkSession.createDataFrame(
+                [(0, None, None, '{"type":"FeatureCollection","features":['), (2, None, None, "]}")],
+                "part int, cell_id bigint, copy int, value string")
+            lines.unionByName(frame).orderBy("part", "cell_id", "copy").select("value") \
+                .write.mode("overwrite").text(f"{root.rstrip('/')}/zones-geojson/{zone}")
     finally:
         features.unpersist()

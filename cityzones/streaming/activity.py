@@ -71,9 +71,10 @@ def slot_activity_updates(rows: DataFrame, late_hours: int = 72,
     """Streaming activity per cell and ten-minute local slot (ten-minute event-time windows)."""
     r = with_event_time(rows, late_hours, tz)
     agg = r.groupBy("cell_id", F.window("event_wall", "10 minutes"), "local_date",
-                    clock.hhmm(F.col("local_ts")).alias("hhmm")) \
+                    clock.minute_of_day(F.col("local_ts")).alias("minute")) \
         .agg(F.count(F.lit(1)).alias("n_rows"), F.sum(activity_sum()).alias("activity"))
-    return agg.select("cell_id", "local_date", "hhmm", "n_rows", "activity")
+    return agg.select("cell_id", "local_date", clock.minute_label(F.col("minute")).alias("hhmm"),
+                      "n_rows", "activity")
 
 
 def _start(updates: DataFrame, sink, checkpoint: str, available_now: bool,

@@ -3,6 +3,7 @@
 import os
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from cityzones.operators import ingest, pollution, zoning
@@ -103,6 +104,31 @@ def test_store_reload_replaces_and_resume(spark, scratch):
     assert same_rows(rows_of(incremental.upserted_zone_classes(spark, store)), rows_of(zoning.classify_zones(table)))
 
 
+@pytest.mark.parametrize("step", ["_overwrite_dates", "_rebuild_dates", "refresh_classes"])
+def test_store_recovers_from_a_stopped_reload(spark, scratch, monkeypatch, step):
+    table = read_table(spark, data_dir("sf0.001"), "activity")
+    names = sorted((r[0] for r in table.select("source_file").distinct().collect()), key=_file_order)[3:6]
+    table = table.where(F.col("source_file").isin(names))
+    store = os.path.join(scratch, "store")
+    incremental.merge_all(spark, table, store)
+    # The new delivery has the same name but covers other dates (made up for the test).
+    moved = table.withColumn("epoch_ms", F.when(F.col("source_file") == names[1], F.col("epoch_ms") + 7 * 86_400_000)
+                             .otherwise(F.col("epoch_ms")))
+    real = getattr(incremental, step)
+
+    def stop_after(*args, **kwargs):
+        real(*args, **kwargs)
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(incremental, step, stop_after)
+    with pytest.raises(KeyboardInterrupt):
+        incremental.merge_delivery(spark, moved.where(F.col("source_file") == names[1]), names[1], store)
+    monkeypatch.undo()
+    incremental.merge_all(spark, moved, store)
+    assert same_rows(rows_of(incremental.stored_daily_shares(spark, store)), rows_of(zoning.daily_work_share(moved)))
+    assert same_rows(rows_of(incremental.upserted_zone_classes(spark, store)), rows_of(zoning.classify_zones(moved)))
+
+
 def test_window_state_is_dropped(spark, scratch):
     table = read_table(spark, data_dir("sf0.001"), "activity")
     parts = split_by_file(table, os.path.join(scratch, "parts"), "source_file", 20)

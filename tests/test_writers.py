@@ -34,29 +34,38 @@ def test_empty_class_is_readable(spark, scratch):
     assert zone_io.read_zones(spark, scratch).count() == 1
 
 
+def geojson_document(root, zone):
+    """The class's part files joined in name order, parsed as one document."""
+    folder = os.path.join(root, "zones-geojson", zone)
+    parts = sorted(f for f in os.listdir(folder) if f.startswith("part-"))
+    return json.loads("".join(open(os.path.join(folder, f)).read() for f in parts)), len(parts)
+
+
 def test_geojson_files(spark, scratch):
     rings = grid_plans.export_zones_geojson(spark, data_dir("sf0.1"), scratch)
     n = {r["zone"]: r["count"] for r in rings.groupBy("zone").count().collect()}
     for zone in ("work", "relax", "other"):
-        folder = os.path.join(scratch, "zones-geojson", zone)
-        docs = [json.load(open(os.path.join(folder, f))) for f in os.listdir(folder)
-                if f.startswith("part-") and os.path.getsize(os.path.join(folder, f)) > 0]
-        features = [f for d in docs for f in d["features"]]
-        assert all(d["type"] == "FeatureCollection" for d in docs)
-        assert len(features) == n.get(zone, 0)
-        for f in features:
+        doc, _ = geojson_document(scratch, zone)
+        assert doc["type"] == "FeatureCollection" and len(doc["features"]) == n.get(zone, 0)
+        for f in doc["features"]:
             ring = f["geometry"]["coordinates"][0]
             assert ring[0] == ring[-1] and len(ring) == 5 and f["properties"]["cellId"] > 0
 
 
-def test_geojson_splits_large_classes(spark, scratch):
-    rings = grid_plans.export_zones_geojson(spark, data_dir("sf0.1"), None)
-    zone_io.write_zones_geojson(rings, scratch, max_features_per_file=5)
-    folder = os.path.join(scratch, "zones-geojson", "relax")
-    docs = [json.load(open(os.path.join(folder, f))) for f in os.listdir(folder) if f.startswith("part-")]
-    expected = rings.where(F.col("zone") == "relax").count()
-    assert sum(len(d["features"]) for d in docs) == expected
-    assert all(len(d["features"]) <= 5 * 2 for d in docs)
+def test_geojson_is_one_document_over_many_parts(spark, scratch):
+    ring = [[9.0, 46.0], [10.0, 46.0], [10.0, 45.0], [9.0, 45.0], [9.0, 46.0]]
+    cells = [*range(1, 301), 1, 1]
+    rings = spark.createDataFrame([("relax", c, ring) for c in cells],
+                                  "zone string, cell_id bigint, ring array<array<double>>")
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        zone_io.write_zones_geojson(rings, scratch)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    doc, n_parts = geojson_document(scratch, "relax")
+    assert n_parts > 1
+    assert [f["properties"]["cellId"] for f in doc["features"]] == sorted(cells)
 
 
 def test_raw_day_files(spark, scratch):
@@ -112,7 +121,4 @@ def test_all_classes_empty(spark, scratch):
     assert zone_io.read_zones(spark, scratch).count() == 0
     zone_io.write_zones_geojson(zone_io.geojson_rings(cells), scratch)
     for zone in ("work", "relax", "other"):
-        folder = os.path.join(scratch, "zones-geojson", zone)
-        docs = [json.load(open(os.path.join(folder, f))) for f in os.listdir(folder)
-                if f.startswith("part-") and os.path.getsize(os.path.join(folder, f)) > 0]
-        assert docs == [{"type": "FeatureCollection", "features": []}]
+        assert geojson_document(scratch, zone)[0] == {"type": "FeatureCollection", "features": []}
