@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityzones.llm import hashing, tables
+from cityzones.llm.workers import Step, frugal
 
 SAMPLED = 8
 SHARD_BYTES = 8_000_000
@@ -189,10 +190,11 @@ def _mark(phrases):
     return run
 
 
-def _marked(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
+def _marked(docs: DataFrame, benchmark: DataFrame, window: int, *then: Step) -> DataFrame:
     """All columns but the text as ``row``, the text, and what the benchmark hits in it.
 
-    The benchmark is searched in blocks of bounded size, each adding to the marks of the last."""
+    The benchmark is searched in blocks of bounded size, each adding to the marks of the last.
+    The steps ``then`` follow the last block in the same Python workers."""
     context = docs.sparkSession.sparkContext
     items = benchmark.where("item_id is not null").select(
         F.col("item_id").cast("string").alias("item_id"), F.coalesce("text", F.lit("")).alias("text"))
@@ -203,7 +205,8 @@ def _marked(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
                          none.alias("hits"), F.array().cast("array<string>").alias("items"), none.alias("spans"))
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        marked = marked.mapInArrow(_mark(context.broadcast(([tuple(r) for r in own], window))), marked.schema)
+        mark = _mark(context.broadcast(([tuple(r) for r in own], window)))
+        marked = marked.mapInArrow(frugal(mark, *(then if block == blocks - 1 else ())), marked.schema)
     return marked
 
 
@@ -234,8 +237,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def remove_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """``docs`` with the hit words cut out of the texts; rows without a hit stay as they are,
     but for null texts, which become empty."""
-    marked = _marked(docs, benchmark, window)
-    return marked.mapInArrow(_cut, marked.schema).select(
+    return _marked(docs, benchmark, window, _cut).select(
         *(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
 
 

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from cityzones.llm import hashing, tables
 from cityzones.llm.groups import bounds_of_keys, runs_of_keys
+from cityzones.llm.workers import frugal
 from cityzones.operators.grid import connected_components
 
 SHINGLE_WORDS = 5
@@ -196,7 +197,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, miss: float = 1e-5) -> D
     of dropping a pair that reaches it."""
     docs = tables.texts(docs)
     sketches = tables.stored(docs.mapInArrow(
-        _sketches, "doc_id long, n_shingles long, digest binary, bands array<long>"), "sketches")
+        frugal(_sketches), "doc_id long, n_shingles long, digest binary, bands array<long>"), "sketches")
     sets = tables.stored(sketches.where("n_shingles > 0").groupBy("digest")
                          .agg(F.min("doc_id").alias("rep_id"), F.any_value("bands").alias("bands")), "sets")
     in_bands = sets.select("rep_id", F.posexplode("bands").alias("band", "bucket"))
@@ -210,7 +211,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, miss: float = 1e-5) -> D
     # These ids grow with the corpus, so they are never broadcast.
     sought = places.select(F.col("rep_id").alias("doc_id")).distinct().hint("merge")
     members = docs.join(sought, "doc_id", "left_semi") \
-        .mapInArrow(_members, "rep_id long, minhashes binary, shingles binary")
+        .mapInArrow(frugal(_members), "rep_id long, minhashes binary, shingles binary")
     block = F.pmod(F.xxhash64("rep_id", F.lit(1)), F.col("blocks")).cast("long")
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.least("block", other.cast("long"))
                         * (1 << 20) + F.greatest("block", other.cast("long")))
@@ -218,7 +219,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, miss: float = 1e-5) -> D
         .withColumn("task", F.xxhash64("band", "bucket", "pair"))
     links = tasks.join(members, "rep_id").repartition("task").sortWithinPartitions("task", "rep_id") \
         .select("task", "band", "block", "pair", "rep_id", "minhashes", "shingles") \
-        .mapInArrow(_links(percent, miss), "src long, dst long")
+        .mapInArrow(frugal(_links(percent, miss)), "src long, dst long")
     links = tables.stored(links, "links")
     joined = connected_components(links.select(F.col("src").alias("id")).union(links.select("dst")).distinct(), links)
     of_set = tables.stored(sets.join(joined, sets["rep_id"] == joined["id"], "left").select(

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from cityzones.llm import hashing, tables
 from cityzones.llm.groups import runs_of_keys
 from cityzones.llm.tokens import ColumnTokenizer, default_vocabulary
+from cityzones.llm.workers import frugal
 
 SLICE_BYTES = 8_000_000
 MERGED_PARTITIONS = 32
@@ -130,11 +131,11 @@ def pack(docs: DataFrame, length: int = 2048, windows: int = 64, least_cut: int
     unsigned 32-bit numbers, ``start`` and ``offset`` count tokens in the document and in the
     sequence. ``windows`` are open at a time, and gaps below ``least_cut`` tokens are padded."""
     packed = tables.stored(tables.texts(docs).mapInArrow(
-        _pack(vocabulary or default_vocabulary(), end_id, length, windows, least_cut), PIECES), "packed")
+        frugal(_pack(vocabulary or default_vocabulary(), end_id, length, windows, least_cut)), PIECES), "packed")
     left = packed.where("open").withColumn("merged", F.shiftright("sequence_id", 32) / MERGED_PARTITIONS) \
         .withColumn("merged", F.floor("merged")).repartition("merged") \
         .sortWithinPartitions("merged", "sequence_id", "offset")
-    return packed.where("not open").union(left.mapInArrow(_merge(length), PIECES)).drop("open")
+    return packed.where("not open").union(left.mapInArrow(frugal(_merge(length)), PIECES)).drop("open")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,9 +20,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cityzones.llm import hashing, tables
 from cityzones.llm.quality import STATISTICS, statistics
+from cityzones.llm.workers import frugal
 
 SAMPLE = 20_000
 WORDS = 200
@@ -131,8 +133,9 @@ def _score(vocabulary: np.ndarray, chain: Chain):
         for batch in batches:
             for start in range(0, len(batch), 2000):
                 part = batch.slice(start, 2000)
-                found = chain.predict(features(part["text"], vocabulary))
-                yield pa.record_batch({"row": part["row"], "probabilities": pa.array(list(found), pa.list_(pa.float64()))})
+                found = chain.predict(features(part["text"].fill_null(""), vocabulary))
+                yield pa.record_batch({"row": part["row"], "text": part["text"],
+                                       "probabilities": pa.array(list(found), pa.list_(pa.float64()))})
     return run
 
 
@@ -140,7 +143,7 @@ def _vocabulary(sample: DataFrame, n_categories: int, size: int) -> np.ndarray:
     """For each category, the words with the largest log-likelihood ratio, as sorted hashes."""
     marked = [F.sum(F.col("marks")[k]).alias(f"m{k}") for k in range(n_categories)]
     total = sample.agg(F.count("*").alias("n"), *marked).first()
-    words = sample.mapInArrow(_words, "marks array<int>, words array<long>").select("marks", F.explode("words").alias("word")) \
+    words = sample.mapInArrow(frugal(_words), "marks array<int>, words array<long>").select("marks", F.explode("words").alias("word")) \
         .groupBy("word").agg(F.count("*").alias("n"), *marked).where("n >= 5")
     chosen: set[int] = set()
     for k in range(n_categories if total["n"] else 0):
@@ -163,16 +166,18 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, categories: Sequence[str]
     chosen = marks.orderBy(F.xxhash64("doc_id"), "doc_id", "marks").limit(sample)
     rows = tables.stored(tables.texts(docs).join(F.broadcast(chosen), "doc_id"), "labelled")
     vocabulary = _vocabulary(rows, len(categories), words)
-    known = rows.mapInArrow(_design(vocabulary), "doc_id long, marks array<int>, features binary") \
+    known = rows.mapInArrow(frugal(_design(vocabulary)), "doc_id long, marks array<int>, features binary") \
         .orderBy("doc_id", "marks").toArrow()
     width = len(STATISTICS) + len(vocabulary)
     x = np.frombuffer(b"".join(known["features"].to_pylist()), np.float32).reshape(-1, width)
     chain = Chain(x, np.array(known["marks"].to_pylist(), float).reshape(len(x), len(categories)))
-    row = F.struct(*(docs[c] for c in docs.columns))
-    scored = docs.select(row.alias("row"), F.coalesce("text", F.lit("")).alias("text"))
-    scored = scored.mapInArrow(_score(vocabulary, chain), f"row {scored.schema['row'].dataType.simpleString()}, "
-                                                          "probabilities array<double>")
-    return scored.select("row.*", "probabilities")
+    # The text travels once, beside the other columns.
+    row = F.struct(*(docs[c] for c in docs.columns if c != "text"))
+    scored = docs.select(row.alias("row"), "text")
+    scored = scored.mapInArrow(frugal(_score(vocabulary, chain)),
+                               T.StructType([*scored.schema, T.StructField("probabilities", T.ArrayType(T.DoubleType()))]))
+    return scored.select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns),
+                         "probabilities")
 
 
 def label_marks(labels: DataFrame) -> DataFrame:

@@ -146,3 +146,10 @@ def test_classifiers_on_held_out_rows(spark):
     assert np.mean([(good[i]["score"] >= 0.5) == (i % 4 != 0) for i in held]) > 0.95
     assert np.mean([(toxic[i]["probabilities"][1] >= 0.5) == (i % 5 == 0) for i in held]) > 0.95
     assert 0 <= good[400]["score"] == good[401]["score"] <= 1
+
+
+def test_toxicity_keeps_the_rows_as_they_are(spark, docs):
+    labels = spark.createDataFrame([(i, i % 2) for i in range(len(TEXTS))], "doc_id long, toxic int")
+    scored = toxicity.score_toxicity(docs, labels, ["toxic"])
+    assert scored.columns == [*docs.columns, "probabilities"]
+    assert sorted(map(tuple, scored.drop("probabilities").collect())) == sorted(map(tuple, docs.collect()))
