@@ -12,7 +12,8 @@ by their full text.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +21,28 @@ from pyspark.sql import functions as F
 from cityzones.llm import tables
 from cityzones.session import scratch_path
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+# State on disk. Each partition has a small store of its own, so no room is set aside in advance.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started and states opened inside use ``STATE_SETTINGS``."""
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def normalised(text: str = "text") -> Column:
@@ -39,21 +60,16 @@ def update_state(spark: SparkSession, path: str, state: str, digest: Callable[[C
     arriving = spark.readStream.schema(schema).parquet(f"{path[:-1]}[{path[-1]}]")
     seen = arriving.select("doc_id", digest(normalised()).alias("digest"), F.col("_metadata.file_path").alias("file")) \
         .groupBy("digest").agg(F.min(F.struct("doc_id", "file")).alias("first"), F.count("*").alias("copies"))
-    before = spark.conf.get(PROVIDER, None)
-    spark.conf.set(PROVIDER, ROCKSDB)
-    try:
+    with state_on_disk(spark):
         seen.writeStream.format("noop").outputMode("update").option("checkpointLocation", state) \
             .trigger(availableNow=True).start().awaitTermination()
-    finally:
-        if before:
-            spark.conf.set(PROVIDER, before)
-        else:
-            spark.conf.unset(PROVIDER)
 
 
 def read_state(spark: SparkSession, state: str) -> DataFrame:
     """What the state holds: digest, keep_id, file, group_size."""
-    kept = spark.read.format("statestore").load(state).select("key.*", "value.*").toDF("digest", "first", "group_size")
+    with state_on_disk(spark):
+        held = spark.read.format("statestore").load(state)
+    kept = held.select("key.*", "value.*").toDF("digest", "first", "group_size")
     return kept.select("digest", F.col("first.doc_id").alias("keep_id"), F.col("first.file").alias("file"), "group_size")
 
 
