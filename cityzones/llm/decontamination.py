@@ -23,7 +23,7 @@ from cityzones.llm import hashing, tables
 from cityzones.llm.workers import Step, frugal
 
 SAMPLED = 8
-SHARD_BYTES = 8_000_000
+SHARD_BYTES = hashing.SLICE_BYTES
 ITEM_BLOCK_BYTES = 16_000_000
 
 
