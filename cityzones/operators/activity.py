@@ -278,3 +278,25 @@ def rolling_7day_activity(activity: DataFrame, tz: str = settings.LOCAL_TZ,
     w = Window.partitionBy("cell_id").orderBy("local_date").rowsBetween(-(days - 1), 0)
     return filled.select("cell_id", "local_date", "daily_total",
                          F.avg("daily_total").over(w).alias("rolling_avg"))
+
+
+def activity_anomalies(activity: DataFrame, tz: str = settings.LOCAL_TZ, holidays: Iterable[str] = settings.HOLIDAYS,
+                       start: str = settings.SPAN_START, end: str = settings.SPAN_END, times: float = 3.0) -> DataFrame:
+    """Hours in which a cell's activity lies over ``times`` standard deviations above its mean for
+    that hour on dates of the same kind (working or not). An hour without rows counts as 0.
+
+    The windows run over hourly sums, at most one per date of the span."""
+    rows = with_local_time(restrict_local_dates(activity, start, end, tz), tz)
+    hourly = rows.groupBy("cell_id", "local_date", F.hour("local_ts").alias("hour")) \
+        .agg(F.sum(activity_sum()).alias("activity")) \
+        .withColumn("working", clock.is_working_date(F.col("local_date"), holidays))
+    n_working, n_other = day_counts(start, end, holidays)
+    n = F.when(F.col("working"), F.lit(n_working)).otherwise(F.lit(n_other))
+    alike = Window.partitionBy("cell_id", "hour", "working")
+    usual = F.col("usual")
+    squares = F.sum((F.col("activity") - usual) ** 2).over(alike) + (n - F.count("*").over(alike)) * usual ** 2
+    out = hourly.withColumn("usual", F.sum("activity").over(alike) / n) \
+        .withColumn("spread", F.sqrt(F.try_divide(squares, n - 1)))
+    return out.where(F.col("activity") > usual + times * F.col("spread")).select(
+        "cell_id", "local_date", "hour", "activity", "usual", "spread",
+        F.try_divide(F.col("activity") - usual, F.col("spread")).alias("score"))

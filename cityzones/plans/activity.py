@@ -211,3 +211,22 @@ dense AS (SELECT c.cell_id, t.local_date, coalesce(d.daily_total, 0.0) AS daily_
 SELECT *, avg(daily_total) OVER (PARTITION BY cell_id ORDER BY local_date
                                  ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS rolling_avg
 FROM dense"""
+
+
+def activity_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours in which a cell is far busier than usual, such as during events."""
+    return ops.activity_anomalies(activity(spark, data_dir))
+
+
+ACTIVITY_ANOMALIES_SQL = f"""WITH {LOCAL_ROWS_SQL},
+dates AS (SELECT local_date, {WORKING_DATE_SQL} AS working FROM (SELECT CAST(range AS DATE) AS local_date
+          FROM range(DATE '2013-11-01', DATE '2014-01-01', INTERVAL 1 DAY))),
+hours AS (SELECT range AS hour FROM range(24)),
+sums AS (SELECT cell_id, local_date, hour(local_ts) AS hour, sum(act) AS activity FROM rows GROUP BY ALL),
+filled AS (SELECT c.cell_id, d.local_date, d.working, h.hour, coalesce(s.activity, 0) AS activity
+           FROM (SELECT DISTINCT cell_id FROM rows) c CROSS JOIN dates d CROSS JOIN hours h
+           LEFT JOIN sums s ON s.cell_id = c.cell_id AND s.local_date = d.local_date AND s.hour = h.hour),
+usual AS (SELECT *, avg(activity) OVER w AS usual, stddev_samp(activity) OVER w AS spread
+          FROM filled WINDOW w AS (PARTITION BY cell_id, working, hour))
+SELECT cell_id, local_date, CAST(hour AS INTEGER) AS hour, activity, usual, spread, (activity - usual) / spread AS score
+FROM usual WHERE activity > usual + 3 * spread"""
