@@ -56,6 +56,7 @@ SENSOR_READINGS_SCHEMA = T.StructType([
 SCHEMAS = {
     "activity": ACTIVITY_SCHEMA,
     "activity_lines": ACTIVITY_LINES_SCHEMA,
+    "activity_lines_late": ACTIVITY_LINES_SCHEMA,
     "grid_features": GRID_FEATURES_SCHEMA,
     "sensor_legend": SENSOR_LEGEND_SCHEMA,
     "sensor_readings": SENSOR_READINGS_SCHEMA,

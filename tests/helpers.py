@@ -4,7 +4,7 @@ import math
 
 import duckdb
 
-TABLES = ("activity", "activity_lines", "grid_features", "sensor_legend", "sensor_readings")
+TABLES = ("activity", "activity_lines", "activity_lines_late", "grid_features", "sensor_legend", "sensor_readings")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
