@@ -190,7 +190,7 @@ def _links(percent: int, miss: float):
     return run
 
 
-def near_duplicates(docs: DataFrame, percent: int = 85, miss: float = 1e-5) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = 80, miss: float = 1e-5) -> DataFrame:
     """Component of every document: doc_id, n_shingles, component_id, kept.
 
     ``percent`` is the least similarity of linked documents, ``miss`` the accepted probability
@@ -230,5 +230,5 @@ def near_duplicates(docs: DataFrame, percent: int = 85, miss: float = 1e-5) -> D
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Near-duplicate component of every row of ``documents``."""
-    return near_duplicates(tables.read_table(spark, data_dir, "documents"))
+    """Near-duplicate component of every row of ``documents``, at a similarity of 85 percent."""
+    return near_duplicates(tables.read_table(spark, data_dir, "documents"), percent=85)

@@ -111,6 +111,14 @@ def test_near_duplicates(docs):
         assert all(found[j]["component_id"] == found[i]["component_id"] for j in linked)
 
 
+def test_near_duplicates_are_found_from_80_percent(spark):
+    words = [f"w{i}" for i in range(100)]
+    changed = ["new" if i in (30, 60) else w for i, w in enumerate(words)]  # 86 of 106 shingles are shared
+    pair = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id long, text string")
+    assert [collected(near_duplicates.near_duplicates(pair))[i]["kept"] for i in (1, 2)] == [True, False]
+    assert collected(near_duplicates.near_duplicates(pair, percent=85))[2]["kept"]
+
+
 def test_language_model_counts_and_beats_the_base(docs):
     found = collected(language_model.score_documents(docs, docs["doc_id"] % 3 != 0))
     fold = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
