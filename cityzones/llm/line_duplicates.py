@@ -7,7 +7,7 @@ both are compared. A line goes when an earlier one, by document id and then posi
 
 One edit leaves one half of a line as it was. Only lines that share a half with a different line
 can have a partner, and only their variants are made. Lines of fewer than ``least_words`` words
-are left alone; so are null and empty texts. Groups of lines are reduced to their earliest member
+go only as exact repeats. Blank lines are left alone; so are null and empty texts. Groups of lines are reduced to their earliest member
 before any join, so no group is ever held together or turned into pairs.
 """
 
@@ -23,10 +23,10 @@ def _words(line: str) -> Column:
     return F.split(F.btrim(F.col(line), F.lit(" \t\r")), " ")
 
 
-def _lines(docs: DataFrame, least_words: int) -> DataFrame:
-    """The lines long enough to count, with two hashes that tell them apart."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """The lines that are not blank, with two hashes that tell them apart."""
     return docs.where("text is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")) \
-        .withColumn("words", _words("line")).where(F.size("words") >= least_words) \
+        .withColumn("words", _words("line")).where(F.col("words") != F.array(F.lit(""))) \
         .withColumn("key", F.xxhash64("words")).withColumn("check", F.xxhash64(F.lit(1), "words"))
 
 
@@ -87,10 +87,10 @@ def _alike(lines: DataFrame) -> DataFrame:
 
 def repeated_lines(docs: DataFrame, least_words: int = 5) -> DataFrame:
     """The lines to remove from each document that has any: doc_id, removed (line numbers from 0)."""
-    lines = _lines(docs, least_words)
+    lines = _lines(docs)
     distinct = tables.stored(lines.groupBy("key", "check").agg(
         F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("copies"),
-        F.any_value(_halves("words")).alias("halves")), "lines")
+        F.any_value(F.when(F.size("words") >= least_words, _halves("words"))).alias("halves")), "lines")
     halves = distinct.select("key", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a != b").select("half")
     candidates = halves.join(tables.stored(shared, "halves"), "half").select("key").distinct()

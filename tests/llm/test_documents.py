@@ -89,7 +89,13 @@ def test_line_duplicates(spark):
     lines = ["a b c d e f", "a b X d e f", "a b c d e f g", "b c d e f g", "q r s t u v", "a b", "a b", "a b c d e f"]
     rows = [(1, "\n".join(lines)), (2, "q r s t v"), (3, None), (4, "")]
     found = {r[0]: r[1] for r in line_duplicates.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert found == {1: [1, 2, 3, 7], 2: [0]}
+    assert found == {1: [1, 2, 3, 6, 7], 2: [0]}
+
+
+def test_short_lines_go_as_exact_repeats_only(spark):
+    rows = [(1, "All rights reserved.\n\n没有空格的一行文字\n \na b c"), (2, "没有空格的一行文字\n\n \nAll rights reserved.\na b d")]
+    found = line_duplicates.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [tuple(r) for r in found] == [(2, [0, 3])]
 
 
 def test_benchmark_spans_are_cut(spark, docs):
