@@ -96,7 +96,8 @@ def repeated_lines(docs: DataFrame, least_words: int = 5) -> DataFrame:
     candidates = halves.join(tables.stored(shared, "halves"), "half").select("key").distinct()
     firsts = distinct.join(candidates, "key").select("first.doc_id", "first.line_no", "first", "key", "check")
     near = tables.stored(_alike(tables.stored(
-        lines.select("doc_id", "line_no", "line").join(firsts, ["doc_id", "line_no"])
+        lines.select("doc_id", "line_no", "key", "check", "line").join(firsts, ["doc_id", "line_no", "key", "check"])
+        .dropDuplicates(["doc_id", "line_no", "key", "check"])  # documents may be repeated with their id
         .select("first", "key", "check", _words("line").alias("words")), "candidates")), "near")
     marked = distinct.join(near.withColumn("near", F.lit(True)), ["key", "check"], "left").where("near or copies > 1")
     gone = lines.select("doc_id", "line_no", "key", "check") \

@@ -98,6 +98,12 @@ def test_short_lines_go_as_exact_repeats_only(spark):
     assert [tuple(r) for r in found] == [(2, [0, 3])]
 
 
+def test_line_duplicates_with_a_repeated_row(spark):
+    rows = [(1, "a b c d e f")] * 2 + [(2, "a b X d e f")]
+    found = line_duplicates.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [tuple(r) for r in found] == [(2, [0])]
+
+
 def test_benchmark_spans_are_cut(spark, docs):
     items = spark.createDataFrame([(1, " ".join(PASSAGE.split()[5:20])), (2, None), (3, "one TWO")], "item_id long, text string")
     found = collected(decontamination.find_benchmark(docs, items))
