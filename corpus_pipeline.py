@@ -34,7 +34,10 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """One document of each group of near duplicates. Documents without an id all stay."""
+    named = docs.where("doc_id is not null")
+    kept = near_duplicates(named).where("kept").select("doc_id")
+    return named.join(kept, "doc_id", "left_semi").select(docs.columns).union(docs.where("doc_id is null"))
 
 
 def cut_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

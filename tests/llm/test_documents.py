@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from cityzones.llm import (decontamination, exact_duplicates, language_model, line_duplicates, near_duplicates, packing,
                            quality, repeated_passages, tokens, toxicity, warc)
 
@@ -131,6 +132,12 @@ def test_near_duplicates_are_found_from_80_percent(spark):
     assert collected(near_duplicates.near_duplicates(pair, percent=85))[2]["kept"]
 
 
+def test_documents_without_an_id_stay_among_near_duplicates(spark):
+    rows = [(None, "one two"), (1, PASSAGE), (2, PASSAGE), (None, PASSAGE)]
+    left = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert Counter(map(tuple, left.collect())) == Counter([rows[0], rows[1], rows[3]])
+
+
 def test_language_model_counts_and_beats_the_base(docs):
     found = collected(language_model.score_documents(docs, docs["doc_id"] % 3 != 0))
     fold = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
