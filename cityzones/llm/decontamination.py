@@ -7,7 +7,8 @@ wavelet matrix, and each eighth text position of the suffix array. All phrases a
 backwards at once, and occurrences are located by walking to the next sampled position.
 
 Only runs of words that occur in the benchmark can hold a phrase, so only those are indexed.
-Null and empty texts have no words and are clean; an item without words matches nothing.
+Null and empty texts have no words and are clean; an item without words matches nothing. An item
+without an id is searched for like any other, but is not among the items reported.
 """
 
 from __future__ import annotations
@@ -181,7 +182,7 @@ def _mark(phrases):
                     hits[i] = np.column_stack(merged_spans(
                         np.r_[earlier[:, 0], places[here] - at[i]],
                         np.r_[earlier[:, 1], places[here] + lengths[here] - at[i]])).ravel()
-                    found[i] = found[i] + names[np.unique(items[here])].tolist()
+                    found[i] = found[i] + [name for name in names[np.unique(items[here])] if name is not None]
                 spans = [np.column_stack([first[at[i] + h[::2]], end[at[i] + h[1::2] - 1]]).ravel() - bounds[i]
                          if len(h) else h for i, h in enumerate(map(np.asarray, hits))]
                 new = {"n_words": pa.array(np.diff(at), pa.int64()), "hits": pa.array(hits, pa.list_(pa.int64())),
@@ -196,7 +197,7 @@ def _marked(docs: DataFrame, benchmark: DataFrame, window: int, *then: Step) ->
     The benchmark is searched in blocks of bounded size, each adding to the marks of the last.
     The steps ``then`` follow the last block in the same Python workers."""
     context = docs.sparkSession.sparkContext
-    items = benchmark.where("item_id is not null").select(
+    items = benchmark.select(
         F.col("item_id").cast("string").alias("item_id"), F.coalesce("text", F.lit("")).alias("text"))
     blocks = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // ITEM_BLOCK_BYTES + 1
     none = F.array().cast("array<long>")

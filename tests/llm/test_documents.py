@@ -114,6 +114,13 @@ def test_benchmark_spans_are_cut(spark, docs):
     assert left[7]["text"] == "" and left[0]["text"] == TEXTS[0] and "alpha12" not in left[1]["text"]
 
 
+def test_benchmark_items_without_an_id_are_cut(spark, docs):
+    items = spark.createDataFrame([(None, "one two")], "item_id long, text string")
+    found = collected(decontamination.find_benchmark(docs, items))[7]
+    assert (found["n_hit"], found["items"]) == (2, [])
+    assert collected(decontamination.remove_benchmark(docs, items))[7]["text"] == ""
+
+
 def test_near_duplicates(docs):
     found = collected(near_duplicates.near_duplicates(docs))
     sets = [{tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
