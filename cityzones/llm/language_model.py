@@ -2,13 +2,13 @@
 
 Every context is a restaurant whose customers are the words that followed it in the training
 texts, and whose tables are customers of one parent restaurant shared by all. A context is the
-class of the word before: words are dealt to ``CONTEXTS`` classes by hash, so a common word fills
-a class of its own kind while rare ones pool their evidence. Gibbs sampling seats the customers
+word before, so there are as many restaurants as known words. Gibbs sampling seats the customers
 of each dish anew, sweep by sweep, and predictive probabilities are averaged over sweeps.
 
 All counts come from all training texts, and the tables grow with them. Words are spread over
-tasks by hash, each task holding all contexts of its words. Tasks share only the number of tables
-per context, which is summed between rounds. Texts are grouped in chunks that ask for each of
+tasks by hash, each task holding all contexts of its words. The customers and tables of a context
+are summed over tasks between rounds: every task sends its part to the range of hashes that the
+context belongs to, and gets the totals of its own contexts back. Texts are grouped in chunks that ask for each of
 their distinct words once, and get its probabilities back.
 
 Words are separated by ASCII white space, with A-Z in lower case. A text ends with an end token,
@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from cityzones.llm import hashing, tables
 from cityzones.llm.groups import bounds_of_keys, runs_of_keys
 
-CONTEXTS = 256
 CHUNK_ROWS = 4096
 CONCENTRATION = 1.0
 ROUNDS = 3
@@ -44,6 +43,13 @@ def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
+def _ranges(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ranges that sorted hashes fall into, and where each begins and ends."""
+    bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+    edges = bounds_of_keys(bucket)
+    return bucket[edges[:-1]].astype(np.int64), edges
+
+
 class ChunkWords:
     """The distinct words of some texts, and the distinct contexts that each of them has."""
 
@@ -55,24 +61,21 @@ class ChunkWords:
             lengths.append(np.diff(at) + 1)
         tokens = np.concatenate(tokens) if tokens else np.zeros(0, np.uint64)
         self.bounds = np.concatenate([[0], *map(np.array, lengths)]).cumsum()
-        before = np.full(len(tokens), END)
-        before[1:] = tokens[:-1]
         self.words, self.which = np.unique(tokens, return_inverse=True)
-        context = (hashing.mix(before) % np.uint64(CONTEXTS)).astype(np.int64)
-        self.pairs, self.pair = np.unique(self.which * CONTEXTS + context, return_inverse=True)
+        # Texts end with the end token, so the last token is what stands before the first.
+        self.pairs, self.pair = np.unique(self.which * len(self.words) + np.roll(self.which, 1), return_inverse=True)
 
     def requests(self, trained: np.ndarray, buckets: int) -> Iterator[dict]:
         """One row per range of word hashes: words, training counts, and the same for their contexts."""
         weight = np.repeat(trained, np.diff(self.bounds)).astype(float)
         counts = np.bincount(self.which, weight, len(self.words)).astype(np.int64)
         pair_counts = np.bincount(self.pair, weight, len(self.pairs)).astype(np.int64)
-        of_pair, context = self.pairs // CONTEXTS, (self.pairs % CONTEXTS).astype(np.uint16)
-        bucket = ((self.words >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-        edges = bounds_of_keys(bucket)
+        of_pair, context = self.pairs // len(self.words), self.words[self.pairs % len(self.words)]
+        bucket, edges = _ranges(self.words, buckets)
         pair_edges = np.searchsorted(of_pair, edges)
-        for a, b, c, d in zip(edges[:-1], edges[1:], pair_edges[:-1], pair_edges[1:]):
-            yield {"bucket": int(bucket[a]), "words": _binary(self.words[a:b]), "counts": _binary(counts[a:b]),
-                   "contexts": _binary(np.bincount(of_pair[c:d] - a, minlength=b - a).astype(np.uint16)),
+        for own, a, b, c, d in zip(bucket.tolist(), edges[:-1], edges[1:], pair_edges[:-1], pair_edges[1:]):
+            yield {"bucket": own, "words": _binary(self.words[a:b]), "counts": _binary(counts[a:b]),
+                   "contexts": _binary(np.bincount(of_pair[c:d] - a, minlength=b - a).astype(np.uint32)),
                    "context": _binary(context[c:d]), "context_counts": _binary(pair_counts[c:d])}
 
 
@@ -99,30 +102,36 @@ class Restaurants:
         words = _joined(table["words"], np.uint64)
         self.words, self.which = np.unique(words, return_inverse=True)
         self.counts = np.bincount(self.which, _joined(table["counts"], np.int64), len(self.words))
-        owner = np.repeat(self.which, _joined(table["contexts"], np.uint16))
-        self.asked = owner * CONTEXTS + _joined(table["context"], np.uint16)
-        self.pairs, pair = np.unique(self.asked, return_inverse=True)
-        customers = np.bincount(pair, _joined(table["context_counts"], np.int64), len(self.pairs))
-        self.pairs, self.customers = self.pairs[customers > 0], customers[customers > 0]
-        self.word, self.context = self.pairs // CONTEXTS, self.pairs % CONTEXTS
-        self.tables = np.ones(len(self.pairs))
+        owner = np.repeat(self.which, _joined(table["contexts"], np.uint32))
+        self.contexts, context = np.unique(_joined(table["context"], np.uint64), return_inverse=True)
+        self.asked, self.place = np.unique(owner * len(self.contexts) + context, return_inverse=True)
+        self.asked_customers = np.bincount(self.place, _joined(table["context_counts"], np.int64), len(self.asked))
+        self.served = np.flatnonzero(self.asked_customers)
+        self.customers = self.asked_customers[self.served]
+        self.word, self.context = np.divmod(self.asked[self.served], len(self.contexts))
+        self.tables = np.ones(len(self.served))
 
     def merged(self) -> dict:
-        """The known words and their contexts, in the form of one request."""
-        known = self.counts > 0
-        contexts = np.bincount(self.word, minlength=len(self.words))[known]
-        return {"words": _binary(self.words[known]), "counts": _binary(self.counts[known].astype(np.int64)),
-                "contexts": _binary(contexts.astype(np.uint16)), "context": _binary(self.context.astype(np.uint16)),
-                "context_counts": _binary(self.customers.astype(np.int64))}
+        """All words and their contexts, in the form of one request."""
+        word, context = np.divmod(self.asked, len(self.contexts))
+        return {"words": _binary(self.words), "counts": _binary(self.counts.astype(np.int64)),
+                "contexts": _binary(np.bincount(word, minlength=len(self.words)).astype(np.uint32)),
+                "context": _binary(self.contexts[context]),
+                "context_counts": _binary(self.asked_customers.astype(np.int64))}
+
+    def hear(self, totals: pa.Table) -> None:
+        """Take in the customers and tables that each context has in all tasks."""
+        totals = totals.sort_by("range")
+        self.all_customers, self.all_tables = (_joined(totals[name], np.int64) for name in ("customers", "tables"))
 
     def parent(self, shared: dict) -> np.ndarray:
         """The shared restaurant's probability of each word, with one table for each known word."""
         dishes = np.bincount(self.word, self.tables, len(self.words))
-        return np.maximum(dishes - shared["parent_discount"], 0) / (CONCENTRATION + shared["tables"].sum())
+        return np.maximum(dishes - shared["parent_discount"], 0) / (CONCENTRATION + shared["tables"])
 
     def sweep(self, shared: dict, rng: np.random.Generator) -> None:
         """Seat the customers of every dish anew, given the tables of all others."""
-        new = (CONCENTRATION + shared["discount"] * shared["tables"][self.context]) * self.parent(shared)[self.word]
+        new = (CONCENTRATION + shared["discount"] * self.all_tables[self.context]) * self.parent(shared)[self.word]
         self.tables = seated(self.customers, new, shared["discount"], rng)
 
 
@@ -141,8 +150,10 @@ def seated(customers: np.ndarray, new: np.ndarray, discount: float, rng: np.rand
     return tables_
 
 
-# Places of the sums that tasks share: customers and tables per context, then single figures.
-TOKENS, KNOWN, PAIRS_ONCE, PAIRS_TWICE, WORDS_ONCE, WORDS_TWICE = range(2 * CONTEXTS, 2 * CONTEXTS + 6)
+# Places of the figures that are summed over all tasks.
+TOKENS, KNOWN, TABLES, PAIRS_ONCE, PAIRS_TWICE, WORDS_ONCE, WORDS_TWICE = range(7)
+PARTS = "range long, bucket long, context binary, customers binary, tables binary, figures array<double>"
+TOTALS = "bucket long, range long, customers binary, tables binary"
 
 
 def _of_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
@@ -158,61 +169,73 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from pa.Table.from_pylist([{"bucket": bucket, **Restaurants(table).merged()}]).to_batches()
 
 
-def _sums(shared: dict | None, number: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(2 * CONTEXTS + 6)
-        for bucket, table in _of_buckets(batches):
-            own = Restaurants(table)
-            if shared:
-                rng = np.random.default_rng([number, bucket])
-                own.sweep(shared, rng)
-                own.sweep(shared, rng)
-            sums[:CONTEXTS] += np.bincount(own.context, own.customers, CONTEXTS)
-            sums[CONTEXTS:2 * CONTEXTS] += np.bincount(own.context, own.tables, CONTEXTS)
-            contexts = np.bincount(own.word, minlength=len(own.words))
-            sums[2 * CONTEXTS:] += [own.counts.sum(), (own.counts > 0).sum(), (own.customers == 1).sum(),
-                                    (own.customers == 2).sum(), (contexts == 1).sum(), (contexts == 2).sum()]
-        yield pa.record_batch({"place": pa.array(np.arange(len(sums)), pa.int32()), "value": pa.array(sums)})
+def _seat(shared: dict | None, number: int, buckets: int):
+    """The customers and tables that a range of words has in each context, by range of contexts."""
+    def run(table: pa.Table, totals: pa.Table | None) -> pa.Table:
+        own, bucket = Restaurants(table), table["bucket"][0].as_py()
+        if shared:
+            own.hear(totals)
+            rng = np.random.default_rng([number, bucket])
+            own.sweep(shared, rng)
+            own.sweep(shared, rng)
+        customers, tables_ = (np.bincount(own.context, x, len(own.contexts)).astype(np.int64)
+                              for x in (own.customers, own.tables))
+        contexts = np.bincount(own.word, minlength=len(own.words))
+        figures = [own.counts.sum(), (own.counts > 0).sum(), own.tables.sum(), (own.customers == 1).sum(),
+                   (own.customers == 2).sum(), (contexts == 1).sum(), (contexts == 2).sum()]
+        ranges, edges = _ranges(own.contexts, buckets)
+        cut = lambda values: pa.array([_binary(values[a:b]) for a, b in zip(edges[:-1], edges[1:])], pa.binary())
+        return pa.table({"range": ranges, "bucket": np.full(len(ranges), bucket), "context": cut(own.contexts),
+                         "customers": cut(customers), "tables": cut(tables_),
+                         "figures": pa.array([list(map(float, figures))] + [None] * (len(ranges) - 1), pa.list_(pa.float64()))})
     return run
 
 
-def _shared(restaurants: DataFrame, last: dict | None, number: int) -> dict:
-    """What all tasks need to know of each other: a bounded list of sums."""
-    sums = np.zeros(2 * CONTEXTS + 6)
-    for place, value in restaurants.mapInArrow(_sums(last, number), "place int, value double") \
-            .groupBy("place").agg(F.sum("value")).collect():
+def _add(table: pa.Table) -> pa.Table:
+    """Totals of a range of contexts, for every task in the order of its own contexts."""
+    contexts, which = np.unique(_joined(table["context"], np.uint64), return_inverse=True)
+    edges = np.cumsum([0] + [len(x) // 8 for x in table["context"].to_pylist()])
+    sums = {}
+    for name in ("customers", "tables"):
+        total = np.bincount(which, _joined(table[name], np.int64), len(contexts)).astype(np.int64)[which]
+        sums[name] = pa.array([_binary(total[a:b]) for a, b in zip(edges[:-1], edges[1:])], pa.binary())
+    return pa.table({"bucket": table["bucket"], "range": table["range"], **sums})
+
+
+def _shared(parts: DataFrame) -> dict:
+    """The figures that all tasks need to know."""
+    sums = np.zeros(7)
+    for place, value in parts.select(F.posexplode("figures")).groupBy("pos").agg(F.sum("col")).collect():
         sums[place] = value
     once = lambda a, b: min(0.95, max(0.05, sums[a] / max(sums[a] + 2 * sums[b], 1)))
-    return {"customers": sums[:CONTEXTS], "tables": sums[CONTEXTS:2 * CONTEXTS], "tokens": int(sums[TOKENS]),
-            "known": int(sums[KNOWN]), "discount": once(PAIRS_ONCE, PAIRS_TWICE),
-            "parent_discount": once(WORDS_ONCE, WORDS_TWICE)}
+    return {"tokens": int(sums[TOKENS]), "known": int(sums[KNOWN]), "tables": sums[TABLES],
+            "discount": once(PAIRS_ONCE, PAIRS_TWICE), "parent_discount": once(WORDS_ONCE, WORDS_TWICE)}
 
 
 def _answer(shared: dict):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = CONCENTRATION + shared["customers"]
-        back_off = (CONCENTRATION + shared["discount"] * shared["tables"]) / total
-        unseen = (CONCENTRATION + shared["parent_discount"] * shared["known"]) / (CONCENTRATION + shared["tables"].sum())
-        for bucket, table in _of_buckets(batches):
-            own, rng = Restaurants(table), np.random.default_rng([ROUNDS, bucket])
-            asked, place = np.unique(own.asked, return_inverse=True)
-            word, context = asked // CONTEXTS, asked % CONTEXTS
-            served = np.searchsorted(asked, own.pairs)
-            chance = np.zeros(len(asked))
+    unseen = (CONCENTRATION + shared["parent_discount"] * shared["known"]) / (CONCENTRATION + shared["tables"])
+
+    def run(table: pa.Table, totals: pa.Table) -> pa.Table:
+        own, rng = Restaurants(table), np.random.default_rng([ROUNDS, table["bucket"][0].as_py()])
+        own.hear(totals)
+        total = CONCENTRATION + own.all_customers
+        back_off = (CONCENTRATION + shared["discount"] * own.all_tables) / total
+        word, context = np.divmod(own.asked, len(own.contexts))
+        chance = np.zeros(len(own.asked))
+        own.sweep(shared, rng)
+        for _ in range(SAMPLES):
             own.sweep(shared, rng)
-            for _ in range(SAMPLES):
-                own.sweep(shared, rng)
-                parent = np.where(own.counts > 0, own.parent(shared), unseen)
-                chance += back_off[context] * parent[word] / SAMPLES
-                chance[served] += (own.customers - shared["discount"] * own.tables) / total[own.context] / SAMPLES
-            logs = np.log10(chance)[place]
-            counts = own.counts[own.which].astype(np.int64)
-            words = np.cumsum([0] + [len(x) // 8 for x in table["words"].to_pylist()])
-            pairs = np.cumsum([0] + [len(x) // 2 for x in table["context"].to_pylist()])
-            yield pa.record_batch({
-                "chunk": table["chunk"].combine_chunks(), "bucket": table["bucket"].combine_chunks(),
-                "counts": pa.array([_binary(counts[a:b]) for a, b in zip(words[:-1], words[1:])], pa.binary()),
-                "logs": pa.array([_binary(logs[a:b].astype(np.float32)) for a, b in zip(pairs[:-1], pairs[1:])], pa.binary())})
+            parent = np.where(own.counts > 0, own.parent(shared), unseen)
+            chance += back_off[context] * parent[word] / SAMPLES
+            chance[own.served] += (own.customers - shared["discount"] * own.tables) / total[own.context] / SAMPLES
+        logs = np.log10(chance)[own.place].astype(np.float32)
+        counts = own.counts[own.which].astype(np.int64)
+        words = np.cumsum([0] + [len(x) // 8 for x in table["words"].to_pylist()])
+        pairs = np.cumsum([0] + [len(x) // 8 for x in table["context"].to_pylist()])
+        return pa.table({
+            "chunk": table["chunk"], "bucket": table["bucket"],
+            "counts": pa.array([_binary(counts[a:b]) for a, b in zip(words[:-1], words[1:])], pa.binary()),
+            "logs": pa.array([_binary(logs[a:b]) for a, b in zip(pairs[:-1], pairs[1:])], pa.binary())})
     return run
 
 
@@ -242,10 +265,16 @@ def score_documents(docs: DataFrame, trained: Column) -> DataFrame:
                              .mapInArrow(_request(chunks), f"chunk long, {COUNTS}"), "words")
     gathered = requests.repartition("bucket").sortWithinPartitions("bucket", "chunk")
     restaurants = tables.stored(gathered.mapInArrow(_merge, COUNTS), "restaurants")
-    shared = None
-    for number in range(ROUNDS):
-        shared = _shared(restaurants, shared, number)
-    answers = gathered.mapInArrow(_answer(shared), "chunk long, bucket long, counts binary, logs binary")
+    first = _seat(None, 0, chunks)
+    parts = tables.stored(restaurants.groupBy("bucket").applyInArrow(lambda own: first(own, None), PARTS), "seats")
+    for number in range(1, ROUNDS):
+        totals = parts.groupBy("range").applyInArrow(_add, TOTALS)
+        parts = tables.stored(restaurants.groupBy("bucket").cogroup(totals.groupBy("bucket"))
+                              .applyInArrow(_seat(_shared(parts), number, chunks), PARTS), "seats")
+    totals = parts.groupBy("range").applyInArrow(_add, TOTALS)
+    shared = _shared(parts)
+    answers = requests.groupBy("bucket").cogroup(totals.groupBy("bucket")).applyInArrow(
+        _answer(shared), "chunk long, bucket long, counts binary, logs binary")
     return texts.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
         _total(shared), "doc_id long, trained boolean, n_tokens long, n_known long, train_tokens long, "
                         "base_score double, score double")

@@ -156,6 +156,14 @@ def test_language_model_counts_and_beats_the_base(docs):
     assert found[6]["score"] > found[6]["base_score"]
 
 
+def test_language_model_tells_all_previous_words_apart(spark):
+    # Each of 2000 words is always followed by one of its own, so only the first word is a surprise.
+    rows = [(i, f"a{i % 2000} b{i % 2000}") for i in range(10_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = [r["score"] for r in language_model.score_documents(docs, docs["doc_id"] >= 0).collect()]
+    assert len(scores) == 10_000 and np.mean(scores) > -np.log10(2000) - 0.3
+
+
 def test_archives_round_trip(spark):
     pages = [(5, "http://x/a b\r\n", "<p>é</p>"), (2, None, "<p>é</p>"), (9, "u", None), (7, "u", ""), (8, "v", "z" * 99_999)]
     archives = warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"))
