@@ -40,7 +40,7 @@ from cityzones.operators.grid import connected_components
 # The part of all shingles that the first step looks at. Small sets are looked at in full.
 PART = 0.4
 SMALL_SET = 64
-DOCS_PER_RANGE = 4096
+DOCS_PER_RANGE = 256
 HELD = 4_000_000
 BLOCK_SHINGLES = 2_000_000
 PIVOTS = 4
