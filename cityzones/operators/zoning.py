@@ -246,3 +246,36 @@ def weekly_zone_classes(daily: DataFrame, lower: float = settings.RELAX_THRESHOL
     means = mean_work_share(daily.withColumn("week_start", week), ["cell_id", "week_start"])
     return means.select("cell_id", "week_start", "n_days", "mean_share",
                         zone_of(F.col("mean_share"), lower, upper).alias("zone"))
+
+
+def zone_change_points(daily: DataFrame, least_dates: int = 5, lower: float = settings.RELAX_THRESHOLD,
+                       upper: float = settings.WORK_THRESHOLD) -> DataFrame:
+    """The date on which each cell's daily shares are best split into an earlier and a later part.
+
+    The best split leaves the smallest squared differences from the means of the two parts, each of
+    ``least_dates`` dates or more; to nine decimals, the earliest wins ties. ``strength`` is the part
+    of the squared differences that it explains, null when there are none. A cell has ``changed`` when
+    the parts' classes differ and chance hardly explains the split. Dates without a share are skipped.
+
+    All splits are judged from one running sum over a cell's dates."""
+    cell = Window.partitionBy("cell_id")
+    dates = cell.orderBy("local_date")
+    known = daily.where("work_share is not null").select(
+        "cell_id", "local_date", "work_share", F.count("*").over(cell).alias("n"), F.avg("work_share").over(cell).alias("mean"))
+    # Sums of differences from the cell's own mean keep the small numbers exact.
+    known = known.withColumn("apart", F.col("work_share") - F.col("mean")) \
+        .withColumn("squares", F.sum(F.col("apart") ** 2).over(cell))
+    before = dates.rowsBetween(Window.unboundedPreceding, -1)
+    splits = known.select("cell_id", "local_date", "n", "mean", "squares", F.count("*").over(before).alias("n_before"),
+                          F.sum("apart").over(before).alias("sum")) \
+        .withColumn("n_after", F.col("n") - F.col("n_before")).where((F.col("n_before") >= least_dates) & (F.col("n_after") >= least_dates))
+    explained = F.col("sum") ** 2 * (1 / F.col("n_before") + 1 / F.col("n_after"))
+    rank = F.struct(F.round(F.greatest(F.col("squares") - explained, F.lit(0.0)), 9), "local_date")
+    best = splits.groupBy("cell_id").agg(F.min_by(F.struct("*", explained.alias("explained")), rank).alias("s")).select("s.*")
+    before_mean, after_mean = F.col("mean") + F.col("sum") / F.col("n_before"), F.col("mean") - F.col("sum") / F.col("n_after")
+    strength = F.when(F.round("squares", 9) != 0, F.least(F.col("explained") / F.col("squares"), F.lit(1.0)))
+    zones = [zone_of(m, lower, upper) for m in (before_mean, after_mean)]
+    rare = (1 - strength) ** F.col("n") < 1 / F.col("n").cast("double") ** 3
+    return best.select("cell_id", F.col("local_date").alias("change_date"), "n_before", "n_after", before_mean.alias("before_mean"),
+                       after_mean.alias("after_mean"), zones[0].alias("before_zone"), zones[1].alias("after_zone"),
+                       strength.alias("strength"), F.coalesce((zones[0] != zones[1]) & rare, F.lit(False)).alias("changed"))

@@ -42,6 +42,11 @@ def classify_zones_reference_replay(spark: SparkSession, data_dir: str) -> DataF
     return ops.classify_zones_reference_edges(activity(spark, data_dir), file_month=12)
 
 
+def zone_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each cell's use shifted most, and whether it turned into another zone class."""
+    return ops.zone_change_points(ops.daily_work_share(activity(spark, data_dir)))
+
+
 def class_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells per class over a grid of alternative thresholds."""
     return ops.class_threshold_sweep(ops.mean_work_share(ops.daily_work_share(activity(spark, data_dir))))
@@ -189,3 +194,20 @@ w AS (SELECT cell_id, CAST(local_date - CAST(isodow(local_date) - 1 AS INTEGER)
 SELECT *, CASE WHEN mean_share > 0.47::DOUBLE THEN 'work' WHEN mean_share < 0.43::DOUBLE THEN 'relax'
                ELSE 'other' END AS zone
 FROM w"""
+
+ZONE_CHANGE_POINTS_SQL = f"""WITH {LOCAL_ROWS_SQL},{DAILY_SHARES_SQL},
+d AS (SELECT cell_id, local_date, work_share AS x FROM daily WHERE work_share IS NOT NULL),
+splits AS (SELECT a.cell_id, a.local_date, count(*) FILTER (b.local_date < a.local_date) AS n_before,
+    count(*) FILTER (b.local_date >= a.local_date) AS n_after,
+    avg(b.x) FILTER (b.local_date < a.local_date) AS before_mean, avg(b.x) FILTER (b.local_date >= a.local_date) AS after_mean,
+    var_pop(b.x) FILTER (b.local_date < a.local_date) * count(*) FILTER (b.local_date < a.local_date)
+      + var_pop(b.x) FILTER (b.local_date >= a.local_date) * count(*) FILTER (b.local_date >= a.local_date) AS b,
+    var_pop(b.x) * count(*) AS t
+  FROM d a JOIN d b USING (cell_id) GROUP BY a.cell_id, a.local_date),
+best AS (SELECT *, CASE WHEN round(t, 9) <> 0 THEN 1 - b / t END AS strength, n_before + n_after AS n FROM splits
+  WHERE n_before >= 5 AND n_after >= 5 QUALIFY row_number() OVER (PARTITION BY cell_id ORDER BY round(b, 9), local_date) = 1),
+zoned AS (SELECT *, CASE WHEN before_mean > 0.47 THEN 'work' WHEN before_mean < 0.43 THEN 'relax' ELSE 'other' END AS before_zone,
+    CASE WHEN after_mean > 0.47 THEN 'work' WHEN after_mean < 0.43 THEN 'relax' ELSE 'other' END AS after_zone FROM best)
+SELECT cell_id, local_date AS change_date, n_before, n_after, before_mean, after_mean, before_zone, after_zone, strength,
+  coalesce(before_zone <> after_zone AND pow(1 - strength, n) < 1 / pow(n, 3), FALSE) AS changed
+FROM zoned"""
