@@ -10,11 +10,15 @@ smaller id, or further up in the same one. Strings are looked for in the input a
 3. The different stretches of an anchor are compared by an enhanced suffix array: sorted
    suffixes with the lengths of their common prefixes. A stack scan over these finds the
    intervals of the common-prefix tree. One whose members are preceded by different bytes is a
-   maximal repeat; all its occurrences but the earliest go.
+   maximal repeat; all its occurrences but the earliest go. Only the earliest is handed on to the
+   enclosing interval, so nested repeats list each occurrence once.
 4. An anchor with very many different stretches is cut into blocks. Windows that come first in
    their block are then compared across blocks by their digest.
 
-Null and empty texts, and texts shorter than ``least``, lose nothing.
+Null and empty texts, and texts shorter than ``least``, lose nothing. A repeated row counts as one
+document with its first copy, and each copy loses the same bytes. Rows without a doc_id, or with
+one that stands for different texts, have no place among the others: they lose nothing, and nothing
+is removed because of them.
 """
 
 from __future__ import annotations
@@ -30,6 +34,7 @@ from pyspark.sql import functions as F
 from cityzones.llm import hashing, tables
 from cityzones.llm.decontamination import merged_spans
 from cityzones.llm.groups import bounds_of_keys, runs_of_keys
+from cityzones.llm.workers import frugal
 
 GRAM = 32
 SLICE_BYTES = 1_000_000
@@ -37,6 +42,7 @@ BUCKET_ROWS = 4096
 BLOCK_STRETCHES = 2048
 SPANS = "doc_id long, start long, size long"
 _PLACE = np.uint64(0x7FFF_FFFF)
+_APART = 1 << 20  # more than the length of any stretch
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -78,11 +84,15 @@ def stretches(data: np.ndarray, bounds: np.ndarray, least: int) -> tuple[np.ndar
 
 
 def earliest(anchor: np.ndarray, text: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order by anchor, text and place, and where in that order a new text begins."""
+    """Order by anchor, text and place, and where in that order a new text begins.
+
+    Stretches of repeated rows share a place, and only one of them is listed."""
     order = np.lexsort((start, doc, text, anchor))
     new = np.ones(len(order), bool)
     new[1:] = (np.diff(text[order]) != 0) | (np.diff(anchor[order]) != 0)
-    return order, new
+    other = new.copy()
+    other[1:] |= (np.diff(doc[order]) != 0) | (np.diff(start[order]) != 0)
+    return order[other], new[other]
 
 
 def _spans(doc: np.ndarray, start: np.ndarray, size: np.ndarray, **more: np.ndarray) -> pa.RecordBatch:
@@ -196,39 +206,57 @@ class SuffixArray:
         # The byte before each suffix; at the start of a text it is unknown and counts as different.
         self.before = np.where(self.offset > 0, buffer[places[order] - 1], -1 - self.text)
 
-    def repeats(self, least: int) -> Iterator[tuple[int, int, int]]:
-        """Maximal repeats: common length, first and last suffix of the interval."""
+    def repeats(self, least: int, rank: np.ndarray) -> tuple[list[int], list[int]]:
+        """Occurrences of maximal repeats that have an earlier one, each once, and their lengths.
+
+        ``rank`` orders the suffixes by their place in the corpus."""
         # How far back the byte before stays the same: an interval is diverse if it starts earlier.
         same = np.concatenate([[0], np.flatnonzero(np.diff(self.before)) + 1])
         since = same[np.searchsorted(same, np.arange(len(self.before)), "right") - 1].tolist()
-        common = [*self.common.tolist(), 0]
+        rank, before = rank.tolist(), self.before.tolist()
+        gone: list[int] = []
+        sizes: list[int] = []
         stack: list[tuple[int, int]] = []
-        for i, length in enumerate(common):
+        # Suffixes that no closed interval has reported, each with the first place of the last
+        # interval for which it stands as the earliest.
+        waiting: list[tuple[int, int]] = []
+        for i, length in enumerate([*self.common.tolist(), 0]):
             first = i
+            waiting.append((i, i))
             while stack and stack[-1][0] > length:
                 size, first = stack.pop()
-                if since[i] > first or self.before[first] < 0:
-                    yield size, first, i
+                members = []
+                while waiting and waiting[-1][0] >= first:
+                    members.append(waiting.pop()[1])
+                kept = min(members, key=rank.__getitem__)
+                waiting.append((first, kept))
+                # Without different bytes before, a repeat that starts a byte earlier covers this one.
+                if since[i] > first or before[first] < 0:
+                    gone += [m for m in members if m != kept]
+                    sizes += [size] * (len(members) - 1)
             if length >= least and (not stack or stack[-1][0] < length):
                 stack.append((length, first))
+        return gone, sizes
 
 
 def _repeats(least: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in runs_of_keys(batches, "together", 1000):
-            table = table.combine_chunks()
+            places = np.column_stack([table["doc_id"].to_numpy(), table["start"].to_numpy()])
+            # The stretches of a repeated row come once for each of its copies.
+            table = table.take(np.unique(places, axis=0, return_index=True)[1]).combine_chunks()
             index = SuffixArray(table["text"].to_pylist(), least)
             doc, crowded = table["doc_id"].to_numpy()[index.text], table["block"].to_numpy()[index.text] >= 0
             start = table["start"].to_numpy()[index.text] + index.offset
             rank = np.empty(len(doc), np.int64)
             rank[np.lexsort((start, doc))] = np.arange(len(doc))
-            gone, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            for size, first, last in index.repeats(least):
-                own = np.arange(first, last + 1)
-                gone.append(np.delete(own, rank[first:last + 1].argmin()))
-                sizes.append(np.full(last - first, size))
-            gone, sizes = np.concatenate(gone), np.concatenate(sizes)
-            yield _spans(doc[gone], start[gone], sizes, window=pa.nulls(len(gone), pa.binary()))
+            gone, sizes = (np.array(x, np.int64) for x in index.repeats(least, rank))
+            # Occurrences that overlap within a stretch are one span.
+            begin = index.text[gone] * _APART + index.offset[gone]
+            begin, end = merged_spans(begin, begin + sizes)
+            text, offset = np.divmod(begin, _APART)
+            yield _spans(table["doc_id"].to_numpy()[text], table["start"].to_numpy()[text] + offset, end - begin,
+                         window=pa.nulls(len(text), pa.binary()))
             if crowded.any():
                 new = np.concatenate([[True], index.common < least])
                 groups = np.cumsum(new) - 1
@@ -245,18 +273,23 @@ def _repeats(least: int):
 def repeated_spans(docs: DataFrame, least: int = 100, block: int = BLOCK_STRETCHES) -> DataFrame:
     """Spans that occur earlier, overlapping each other: doc_id, start, size in bytes."""
     buckets = docs.count() // BUCKET_ROWS + 1
-    texts = tables.texts(docs)
-    gathered = tables.stored(texts.mapInArrow(_gather(buckets, least), "bucket long, anchors binary, texts binary, "
+    texts = tables.texts(docs).where("doc_id is not null")
+    content = F.xxhash64("text")
+    unclear = tables.stored(texts.groupBy("doc_id").agg(F.min(content).alias("a"), F.max(content).alias("b"))
+                            .where("a != b").select("doc_id"), "unclear")
+    if not unclear.isEmpty():
+        texts = texts.join(unclear, "doc_id", "left_anti")
+    gathered = tables.stored(texts.mapInArrow(frugal(_gather(buckets, least)), "bucket long, anchors binary, texts binary, "
                                               "docs binary, starts binary, sizes binary"), "stretches")
-    settled = gathered.where("bucket < 0").mapInArrow(_settled, SPANS)
+    settled = gathered.where("bucket < 0").mapInArrow(frugal(_settled), SPANS)
     compared = tables.stored(gathered.where("bucket >= 0").repartition("bucket").sortWithinPartitions("bucket")
-                             .mapInArrow(_compare(block), f"{SPANS}, anchor long, block long"), "compared")
+                             .mapInArrow(frugal(_compare(block)), f"{SPANS}, anchor long, block long"), "compared")
     asked = compared.where("anchor is not null").groupBy("doc_id") \
         .agg(F.collect_list(F.struct("start", "size", "anchor", "block")).alias("asked"))
     found = tables.stored(
-        texts.join(asked, "doc_id").mapInArrow(_extract, "anchor long, block long, doc_id long, start long, text binary")
+        texts.join(asked, "doc_id").mapInArrow(frugal(_extract), "anchor long, block long, doc_id long, start long, text binary")
         .withColumn("together", F.xxhash64("anchor", "block")).repartition("together").sortWithinPartitions("together")
-        .mapInArrow(_repeats(least), f"{SPANS}, window binary"), "repeats")
+        .mapInArrow(frugal(_repeats(least)), f"{SPANS}, window binary"), "repeats")
     windows = found.where("window is not null")
     first = tables.stored(windows.groupBy("window").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("c"))
                           .where("c > 1"), "windows")
@@ -289,7 +322,7 @@ def remove_repeats(docs: DataFrame, least: int = 100, block: int = BLOCK_STRETCH
         F.collect_list(F.struct("start", "size")).alias("spans"))
     return tables.texts(docs).join(spans, "doc_id", "left") \
         .select("doc_id", "text", F.col("spans.start").alias("starts"), F.col("spans.size").alias("sizes")) \
-        .mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+        .mapInArrow(frugal(_remove), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,6 +75,21 @@ def test_repeated_passages(docs):
             assert found[i]["kept"] == bytes(np.frombuffer(data, np.uint8)[~gone])
 
 
+def test_repeated_passages_with_odd_ids(spark):
+    rows = [(1, PASSAGE), (1, PASSAGE), (2, "x" + PASSAGE), (None, PASSAGE), (3, PASSAGE), (3, "other"), (0, "short")]
+    found = repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r["doc_id"], bytes(r["kept"])) for r in found) == Counter(
+        (i, b"x" if i == 2 else t.encode()) for i, t in rows)
+
+
+def test_nested_repeats_list_each_occurrence_once():
+    text = "".join(chr(97 + i) for i in RNG.integers(0, 26, 300)).encode()
+    texts = [text[:100 + i] + bytes([48 + i % 10, 65 + i]) for i in range(50)]
+    index = repeated_passages.SuffixArray(texts, 100)
+    gone, _ = index.repeats(100, np.lexsort((index.offset, index.text)).argsort())
+    assert len(gone) == len(set(gone)) and {int(index.text[g]) for g in gone} == set(range(1, 50))
+
+
 def test_exact_duplicates_check_full_texts(spark, docs, scratch):
     docs.write.parquet(f"{scratch}/documents.parquet")
     weak = lambda text: (exact_duplicates.F.length(text) % 2).cast("string").cast("binary")
