@@ -7,8 +7,11 @@ both are compared. A line goes when an earlier one, by document id and then posi
 
 One edit leaves one half of a line as it was. Only lines that share a half with a different line
 can have a partner, and only their variants are made. Lines of fewer than ``least_words`` words
-go only as exact repeats. Blank lines are left alone; so are null and empty texts. Groups of lines are reduced to their earliest member
-before any join, so no group is ever held together or turned into pairs.
+go only as exact repeats. Blank lines are left alone; so are null and empty texts. Groups of lines
+are reduced to their earliest member before any join, so no group is ever held together or turned
+into pairs. Lines are hashed once, and only the words of lines that may have a partner are read again.
+
+A repeated row is one document with its first copy. Rows without a doc_id keep all their lines.
 """
 
 from __future__ import annotations
@@ -23,11 +26,26 @@ def _words(line: str) -> Column:
     return F.split(F.btrim(F.col(line), F.lit(" \t\r")), " ")
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """The lines that are not blank, with two hashes that tell them apart."""
-    return docs.where("text is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")) \
-        .withColumn("words", _words("line")).where(F.col("words") != F.array(F.lit(""))) \
-        .withColumn("key", F.xxhash64("words")).withColumn("check", F.xxhash64(F.lit(1), "words"))
+def _lines(docs: DataFrame, least_words: int) -> DataFrame:
+    """The lines that are not blank, with two hashes that tell them apart, and those of their halves."""
+    lines = docs.where("text is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    # As a generator's output the words are split once, whatever uses them.
+    return lines.select("doc_id", "line_no", F.inline(F.array(F.struct(_words("line").alias("words"))))) \
+        .where(F.col("words") != F.array(F.lit(""))).select(
+            "doc_id", "line_no", F.xxhash64("words").alias("key"), F.xxhash64(F.lit(1), "words").alias("check"),
+            F.when(F.size("words") >= least_words, _halves("words")).alias("halves"))
+
+
+def _words_of(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The words of some lines (doc_id, line_no, first, key, check). Texts are read by document."""
+    asked = lines.groupBy("doc_id").agg(F.collect_list(F.struct("line_no", "first", "key", "check")).alias("asked"))
+    found = docs.select("doc_id", "text").join(asked, "doc_id") \
+        .select(F.inline(F.array(F.struct(F.split("text", "\n").alias("lines"), "asked")))) \
+        .select("lines", F.inline("asked")) \
+        .select("first", "key", "check", F.split(F.btrim(F.get("lines", "line_no"), F.lit(" \t\r")), " ").alias("words"))
+    # A repeated row gives its lines once for each copy; other texts under its id give other words.
+    return found.where((F.xxhash64("words") == F.col("key")) & (F.xxhash64(F.lit(1), "words") == F.col("check"))) \
+        .dropDuplicates(["key", "check"])
 
 
 def _halves(words: str) -> Column:
@@ -87,18 +105,15 @@ def _alike(lines: DataFrame) -> DataFrame:
 
 def repeated_lines(docs: DataFrame, least_words: int = 5) -> DataFrame:
     """The lines to remove from each document that has any: doc_id, removed (line numbers from 0)."""
-    lines = _lines(docs)
+    lines = tables.stored(_lines(docs, least_words), "line-hashes")
     distinct = tables.stored(lines.groupBy("key", "check").agg(
         F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("copies"),
-        F.any_value(F.when(F.size("words") >= least_words, _halves("words"))).alias("halves")), "lines")
+        F.any_value("halves").alias("halves")), "lines")
     halves = distinct.select("key", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a != b").select("half")
     candidates = halves.join(tables.stored(shared, "halves"), "half").select("key").distinct()
     firsts = distinct.join(candidates, "key").select("first.doc_id", "first.line_no", "first", "key", "check")
-    near = tables.stored(_alike(tables.stored(
-        lines.select("doc_id", "line_no", "key", "check", "line").join(firsts, ["doc_id", "line_no", "key", "check"])
-        .dropDuplicates(["doc_id", "line_no", "key", "check"])  # documents may be repeated with their id
-        .select("first", "key", "check", _words("line").alias("words")), "candidates")), "near")
+    near = tables.stored(_alike(tables.stored(_words_of(docs, firsts), "candidates")), "near")
     marked = distinct.join(near.withColumn("near", F.lit(True)), ["key", "check"], "left").where("near or copies > 1")
     gone = lines.select("doc_id", "line_no", "key", "check") \
         .join(tables.stored(marked.select("key", "check", "first", "near"), "repeated"), ["key", "check"]) \
@@ -108,10 +123,15 @@ def repeated_lines(docs: DataFrame, least_words: int = 5) -> DataFrame:
 
 def remove_repeated_lines(docs: DataFrame, least_words: int = 5) -> DataFrame:
     """``docs`` without the repeated lines; every row stays, if need be with an empty text."""
-    removed = repeated_lines(docs, least_words).select(F.col("doc_id").alias("of"), "removed")
-    kept = F.array_join(F.filter(F.split(docs["text"], "\n"), lambda line, i: ~F.array_contains("removed", i)), "\n")
-    text = F.when(F.col("removed").isNull(), docs["text"]).otherwise(kept)
-    return docs.join(removed, docs["doc_id"] == removed["of"], "left").select(
+    gone = repeated_lines(docs, least_words).select(F.col("doc_id").alias("of"), "removed")
+    removed = gone["removed"]
+    # What lies between removed lines is taken in whole slices, so long texts take linear time.
+    spans = F.arrays_zip(F.concat(F.array(F.lit(0)), F.transform(removed, lambda i: i + 1)).alias("start"),
+                         F.concat(removed, F.array(F.lit(2**31 - 1))).alias("end"))
+    kept = F.transform(F.array(F.split(docs["text"], "\n")), lambda lines: F.array_join(F.flatten(F.transform(
+        spans, lambda s: F.slice(lines, s["start"] + 1, s["end"] - s["start"]))), "\n"))[0]
+    text = F.when(removed.isNull(), docs["text"]).otherwise(kept)
+    return docs.join(gone, docs["doc_id"] == gone["of"], "left").select(
         *(text.alias(c) if c == "text" else docs[c] for c in docs.columns))
 
 

@@ -120,6 +120,38 @@ def test_line_duplicates_with_a_repeated_row(spark):
     assert [tuple(r) for r in found] == [(2, [0])]
 
 
+def one_word_apart(a, b):
+    a, b = sorted((a.split(), b.split()), key=len)
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b)) == 1
+    return len(b) == len(a) + 1 and any(b[:i] + b[i + 1:] == a for i in range(len(b)))
+
+
+def test_line_duplicates_equal_a_full_comparison(spark):
+    words = [sentence(n).split() for n in RNG.integers(2, 9, 40)]
+    lines = [" ".join(w) for w in words]
+    for w in words * 3:
+        at = int(RNG.integers(len(w)))
+        lines.append(" ".join(w[:at] + [["new"], [], ["new", w[at]], [w[at]]][RNG.integers(4)] + w[at + 1:]))
+    lines = [lines[i] for i in RNG.permutation(len(lines))]
+    docs = [(i, "\n".join(lines[10 * i:10 * i + 10])) for i in range(len(lines) // 10)]
+    found = {(r["doc_id"], i) for r in line_duplicates.repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+             for i in r["removed"]}
+    for k, line in enumerate(lines):
+        alike = any(line == other or min(len(line.split()), len(other.split())) >= 5 and one_word_apart(line, other)
+                    for other in lines[:k] if line)
+        assert ((k // 10, k % 10) in found) == alike, line
+
+
+def test_long_texts_and_clashing_columns_lose_their_repeated_lines(spark):
+    long = "\n".join(["same line here again now"] * 200_000 + ["last"])
+    rows = [(1, "x", long, 5), (2, "y", "last\n\nnew", 6), (2, "y", "last\n\nnew", 6), (None, "z", "last", 7), (3, "q", None, 8)]
+    left = line_duplicates.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, removed string, text string, of int"))
+    assert left.columns == ["doc_id", "removed", "text", "of"]
+    assert {(r["doc_id"], r["removed"], r["text"], r["of"]) for r in left.collect()} == {
+        (1, "x", "same line here again now", 5), (2, "y", "\nnew", 6), (None, "z", "last", 7), (3, "q", None, 8)}
+
+
 def test_benchmark_spans_are_cut(spark, docs):
     items = spark.createDataFrame([(1, " ".join(PASSAGE.split()[5:20])), (2, None), (3, "one TWO")], "item_id long, text string")
     found = collected(decontamination.find_benchmark(docs, items))
