@@ -124,48 +124,36 @@ def link_members(minhashes: np.ndarray, sets: list[np.ndarray], band: int, first
 
     ``first`` marks the members of the first of two blocks, whose pairs among themselves belong
     to another task; None compares all."""
-    left, right, score = [], [], []
-    everyone = np.arange(len(sets))
-    for i in range(len(sets)) if first is None else np.flatnonzero(first):
-        others = everyone[i + 1:] if first is None else np.flatnonzero(~first)
+    labels = np.arange(len(sets))
+    waiting = np.ones(len(sets), bool)
+    links = []
+    while True:
+        # Members that are connected need no comparison, so near copies cost a few rounds in all.
+        _, of_waiting, count = np.unique(labels[waiting], return_inverse=True, return_counts=True)
+        if len(count) < 2:
+            return links
+        i = int(np.flatnonzero(waiting)[np.argmax(of_waiting != count.argmax())])
+        waiting[i] = False
+        others = np.flatnonzero((labels != labels[i]) & (True if first is None else first != first[i]))
         matches = np.zeros(len(others), np.int32)
         for k, floor in enumerate(floors):
             part = slice(k * BATCH, (k + 1) * BATCH)
             matches += (minhashes[others, part] == minhashes[i, part]).sum(1, dtype=np.int32)
             going = matches >= floor
             others, matches = others[going], matches[going]
-            if not len(others):
-                break
-        left.append(np.full(len(others), i))
-        right.append(others)
-        score.append(matches)
-    if not left:
-        return []
-    a, b, score = map(np.concatenate, (left, right, score))
-    if band:
-        shared = minhashes[a, :band * ROWS] == minhashes[b, :band * ROWS]
-        earlier = shared.reshape(len(a), band, ROWS).all(2).any(1)
-        a, b, score = a[~earlier], b[~earlier], score[~earlier]
-    root = list(range(len(sets)))
-
-    def top(x: int) -> int:
-        while root[x] != x:
-            root[x] = root[root[x]]
-            x = root[x]
-        return x
-
-    links = []
-    order = np.argsort(-score, kind="stable")
-    for i, j in zip(a[order].tolist(), b[order].tolist()):
-        if (p := top(i)) == (q := top(j)):
-            continue
-        both = np.concatenate([sets[i], sets[j]])
-        both.sort()
-        common = int((both[1:] == both[:-1]).sum())
-        if 100 * common >= percent * (len(both) - common):
-            root[q] = p
-            links.append((i, j))
-    return links
+        if band and len(others):
+            shared = minhashes[others, :band * ROWS] == minhashes[i, :band * ROWS]
+            earlier = shared.reshape(len(others), band, ROWS).all(2).any(1)
+            others, matches = others[~earlier], matches[~earlier]
+        for j in others[np.argsort(-matches, kind="stable")].tolist():
+            if labels[j] == labels[i]:
+                continue
+            both = np.concatenate([sets[i], sets[j]])
+            both.sort()
+            common = int((both[1:] == both[:-1]).sum())
+            if 100 * common >= percent * (len(both) - common):
+                labels[labels == labels[j]] = labels[i]
+                links.append((i, j))
 
 
 def _links(percent: int, miss: float):

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,9 @@ from cityzones.llm import hashing
 # The split pattern of this family of byte-level vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# White space as the pattern knows it, in runs too long for its look-ahead.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
+
 
 def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -40,12 +44,22 @@ class ColumnTokenizer:
         ranks = {bytes(characters[c] for c in token): i for token, i in spec["model"]["vocab"].items()
                  if token not in special}
         self.encoding = tiktoken.Encoding("column", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self.special = tuple(special)
         self.sizes = np.zeros(max([*ranks.values(), *special.values()]) + 1, np.int64)
         for token, i in [*ranks.items(), *((t.encode(), i) for t, i in special.items())]:
             self.sizes[i] = len(token)
 
     def _ids(self, text: str) -> list[int]:
-        return self.encoding.encode(text, allowed_special="all")
+        ids, done = [], 0
+        for run in LONG_SPACE.finditer(text):
+            # The pattern takes the run as one piece, but leaves its last character to a word that follows.
+            end = run.end()
+            if end < len(text) and not text.startswith(self.special, end):
+                end -= 1
+            ids += self.encoding.encode(text[done:run.start()], allowed_special="all")
+            ids += self.encoding._encode_single_piece(text[run.start():end])
+            done = end
+        return ids + self.encoding.encode(text[done:], allowed_special="all")
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all rows joined, and the rows' bounds among them. ``data`` holds the rows' UTF-8."""

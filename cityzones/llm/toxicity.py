@@ -157,13 +157,19 @@ def _vocabulary(sample: DataFrame, n_categories: int, size: int) -> np.ndarray:
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, categories: Sequence[str], sample: int = SAMPLE,
-                   words: int = WORDS) -> DataFrame:
-    """``docs`` with a column ``probabilities``, one for each category in the chain's order.
+                   words: int = WORDS, output: str = "probabilities") -> DataFrame:
+    """``docs`` with an array of probabilities, one for each category in the chain's order.
 
-    ``labels`` holds doc_id and a 0/1 column for each category; rows with a null are left out."""
+    The array is in the column ``output``; one that has this name already is replaced. ``labels``
+    holds doc_id and a 0/1 column for each category; rows with a null are left out. The ``sample``
+    labelled rows with the smallest hashes of their ids are learned from."""
+    docs = docs.drop(output)
     marks = labels.select("doc_id", F.array(*(F.col(c).cast("int") for c in categories)).alias("marks")) \
         .where(F.col("doc_id").isNotNull() & ~F.exists("marks", lambda x: x.isNull()))
-    chosen = marks.orderBy(F.xxhash64("doc_id"), "doc_id", "marks").limit(sample)
+    place, n = F.xxhash64("doc_id"), marks.count()
+    # Without most of the others, the sort that takes the smallest hashes stays small on any table.
+    near = marks.where(place < F.lit(2**65 * sample // n - 2**63)) if n > 2 * sample else marks
+    chosen = near.orderBy(place, "doc_id", "marks").limit(sample)
     rows = tables.stored(tables.texts(docs).join(F.broadcast(chosen), "doc_id"), "labelled")
     vocabulary = _vocabulary(rows, len(categories), words)
     known = rows.mapInArrow(frugal(_design(vocabulary)), "doc_id long, marks array<int>, features binary") \
@@ -177,7 +183,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, categories: Sequence[str]
     scored = scored.mapInArrow(frugal(_score(vocabulary, chain)),
                                T.StructType([*scored.schema, T.StructField("probabilities", T.ArrayType(T.DoubleType()))]))
     return scored.select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns),
-                         "probabilities")
+                         F.col("probabilities").alias(output))
 
 
 def label_marks(labels: DataFrame) -> DataFrame:

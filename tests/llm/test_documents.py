@@ -43,6 +43,36 @@ def test_tokens_equal_the_library():
         assert ids[at[i]:at[i + 1]].tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("text", [
+    "a" + " " * 5000 + "b", " " * 3000, "x" + "\n" * 4000, "1 " + "\t " * 2000 + "\n!", "é" + "\u00a0" * 1500 + "\n" * 1500 + "é",
+    " " * 2000 + "<|endoftext|>" + " " * 2000 + "<|endoftext"])
+def test_long_white_space_equals_the_library(text):
+    tokenizer, library = tokens.ColumnTokenizer(tokens.default_vocabulary()), Tokenizer.from_file(tokens.default_vocabulary())
+    _, data, bounds = next(tokens.hashing.slices(tokens.pa.array([text])))
+    assert tokenizer.encode(data, bounds)[0].tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_white_space_beyond_the_look_ahead_is_encoded():
+    tokenizer = tokens.ColumnTokenizer(tokens.default_vocabulary())
+    for text in (" " * 1_500_000, "a" + "\n" * 1_000_000 + "b"):
+        _, data, bounds = next(tokens.hashing.slices(tokens.pa.array([text]), 10**7))
+        ids, _ = tokenizer.encode(data, bounds)
+        assert tokenizer.encoding.decode(ids.tolist()) == text
+
+
+def test_pieces_hold_the_tokens_of_their_documents(docs):
+    library, found, ends = Tokenizer.from_file(tokens.default_vocabulary()), {}, Counter()
+    for r in packing.pack(docs, length=256, windows=4).collect():
+        found.setdefault(r["doc_id"], []).append((r["start"], np.frombuffer(r["ids"], np.uint32).tolist()))
+        ends[r["sequence_id"]] += r["length"]
+    for i, text in enumerate(TEXTS):
+        assert [x for _, ids in sorted(found[i]) for x in ids] == library.encode(text or "", add_special_tokens=False).ids + [1]
+        assert [start for start, _ in sorted(found[i])] == np.cumsum([0, *(len(ids) for _, ids in sorted(found[i]))])[:-1].tolist()
+    # Sequences are padded unless their length is a power of two, so little is padded here.
+    padding = sum(256 - n for n in ends.values() if n & (n - 1))
+    assert padding < 0.1 * sum(ends.values())
+
+
 def test_packing_is_gapless_and_complete(docs):
     rows = packing.pack(docs, length=256, windows=4).collect()
     sequences, pieces = {}, {}
@@ -172,10 +202,26 @@ def test_near_duplicates(docs):
     found = collected(near_duplicates.near_duplicates(docs))
     sets = [{tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
             for w in ((t or "").lower().split() for t in TEXTS)]
+    component = list(range(len(sets)))
     for i, own in enumerate(sets):
         assert found[i]["n_shingles"] == len(own)
-        linked = [j for j, other in enumerate(sets) if own and 100 * len(own & other) >= 85 * len(own | other)]
-        assert all(found[j]["component_id"] == found[i]["component_id"] for j in linked)
+        for j, other in enumerate(sets[:i]):
+            if own and 100 * len(own & other) >= 80 * len(own | other):
+                component = [component[j] if c == component[i] else c for c in component]
+    for i, c in enumerate(component):
+        assert found[i]["component_id"] == component.index(c)
+
+
+def test_comparisons_grow_with_a_cluster_not_with_its_square(monkeypatch):
+    def sorts(n):
+        sets = [np.sort(np.concatenate([np.delete(np.arange(300), i % 300), [300 + i]])).astype(np.uint64) * np.uint64(2**33) for i in range(n)]
+        minhashes = near_duplicates.signatures(np.concatenate(sets), np.arange(n + 1) * 300)
+        calls = []
+        monkeypatch.setattr(near_duplicates.np, "argsort", lambda *a, real=np.argsort, **k: calls.append(1) or real(*a, **k))
+        assert len(near_duplicates.link_members(minhashes, sets, 0, None, 80, near_duplicates.least_matches(0.8, 1e-5))) == n - 1
+        monkeypatch.undo()
+        return len(calls)
+    assert sorts(200) < 10
 
 
 def test_near_duplicates_are_found_from_80_percent(spark):
