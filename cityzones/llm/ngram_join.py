@@ -40,7 +40,8 @@ from cityzones.operators.grid import connected_components
 # The part of all shingles that the first step looks at. Small sets are looked at in full.
 PART = 0.4
 SMALL_SET = 64
-DOCS_PER_RANGE = 256
+DOCS_PER_RANGE = 1024
+SETS_PER_PART = 50_000
 HELD = 4_000_000
 BLOCK_SHINGLES = 2_000_000
 PIVOTS = 4
@@ -128,19 +129,40 @@ def _by_range(ranges: int, percent: int):
     return run
 
 
-def _count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many looked-at shingles of each set are in another set as well."""
-    for table in runs_of_keys(batches, "range"):
-        shingles = np.frombuffer(b"".join(table["shingles"].to_pylist()), np.uint32)
-        sets = np.frombuffer(b"".join(table["sets"].to_pylist()), np.uint64)
-        lengths = np.array([len(x) // 8 for x in table["sets"].to_pylist()])
-        to_count = hashing.ranges(np.zeros(len(lengths), np.int64), lengths) < np.repeat(table["open"].to_numpy(), lengths)
-        order, starts, several = _in_several(shingles, sets)
-        several = np.repeat(several, np.diff(np.append(starts, len(order))))
-        names, counts = np.unique(sets[order][several & to_count[order]], return_counts=True)
-        before = np.frombuffer(b"".join(x for x in table["counted"].to_pylist() if x), np.uint64).reshape(-1, 2)
-        yield pa.record_batch({"set": pa.array(np.concatenate([names, before[:, 0]]).view(np.int64)),
-                               "shared": pa.array(np.concatenate([counts, before[:, 1].astype(np.int64)]))})
+def _summed(names: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct names, rising, and the sums of their counts."""
+    distinct, which = np.unique(np.concatenate(names), return_inverse=True)
+    return distinct, np.bincount(which, np.concatenate(counts), len(distinct)).astype(np.uint64)
+
+
+def _count_shared(parts: int):
+    """How many looked-at shingles of each set are in another set as well, by range of sets.
+
+    A set has such counts from many ranges of shingles, so they travel packed, not row by row."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in runs_of_keys(batches, "range"):
+            shingles = np.frombuffer(b"".join(table["shingles"].to_pylist()), np.uint32)
+            sets = np.frombuffer(b"".join(table["sets"].to_pylist()), np.uint64)
+            lengths = np.array([len(x) // 8 for x in table["sets"].to_pylist()])
+            to_count = hashing.ranges(np.zeros(len(lengths), np.int64), lengths) < np.repeat(table["open"].to_numpy(), lengths)
+            order, starts, several = _in_several(shingles, sets)
+            several = np.repeat(several, np.diff(np.append(starts, len(order))))
+            found = sets[order][several & to_count[order]]
+            before = np.frombuffer(b"".join(x for x in table["counted"].to_pylist() if x), np.uint64).reshape(-1, 2)
+            names, counts = _summed([found, before[:, 0]], [np.ones(len(found), np.uint64), before[:, 1]])
+            part = ((names >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+            edges = bounds_of_keys(part) if len(part) else np.zeros(1, np.int64)
+            yield pa.record_batch({"part": pa.array(part[edges[:-1]].astype(np.int64)), **{
+                name: pa.array([x[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])], pa.binary())
+                for name, x in (("names", names), ("counts", counts.astype(np.uint32)))}})
+    return run
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for table in runs_of_keys(batches, "part"):
+        names, counts = _summed(*([np.frombuffer(x, kind) for x in table[name].to_pylist()]
+                                  for name, kind in (("names", np.uint64), ("counts", np.uint32))))
+        yield pa.record_batch({"set": pa.array(names.view(np.int64)), "shared": pa.array(counts.astype(np.int64))})
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -316,10 +338,12 @@ def ngram_components(docs: DataFrame, percent: int = 80, block: int = BLOCK_SHIN
     texts = tables.texts(docs)
     sketches = tables.stored(texts.mapInArrow(
         frugal(_sketches), "doc_id long, n_shingles long, set long, check long, tested long"), "sketches")
-    shared = texts.mapInArrow(frugal(_by_range(sketches.count() // DOCS_PER_RANGE + 1, percent)),
+    n = sketches.count()
+    shared = texts.mapInArrow(frugal(_by_range(n // DOCS_PER_RANGE + 1, percent)),
                               "range long, open long, shingles binary, sets binary, counted binary") \
-        .repartition("range").sortWithinPartitions("range").mapInArrow(frugal(_count_shared), "set long, shared long") \
-        .groupBy("set").agg(F.sum("shared").alias("shared"))
+        .repartition("range").sortWithinPartitions("range") \
+        .mapInArrow(frugal(_count_shared(n // SETS_PER_PART + 1)), "part long, names binary, counts binary") \
+        .repartition("part").sortWithinPartitions("part").mapInArrow(frugal(_add_up), "set long, shared long")
     spare = F.floor((100 - percent) * F.col("n_shingles") / 100)
     distinct = sketches.where("n_shingles > 0 and doc_id is not null").groupBy("set", "check", "n_shingles", "tested") \
         .agg(F.min("doc_id").alias("doc_id"))
