@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityzones.operators import grid as ops
 from cityzones.functions.text import strip_ws
+from cityzones.operators import grid as ops
+from cityzones.operators.pollution import pollution_report
 from cityzones.plans.common import (
-    CORNERS_SQL, LEGEND_SQL, READINGS_SQL, ZONE_CELLS_SQL, corners, zone_cells)
-from cityzones.plans.pollution import zone_pollution_report
+    CORNERS_SQL, LEGEND_SQL, READINGS_SQL, ZONE_CELLS_SQL, corners, legend, zone_cells)
+from cityzones.plans.pollution import sensor_means
 from cityzones.session import ensure_checkpoint_dir, scratch_path
 from cityzones.sources import zones as zone_io
 from cityzones.sources.tables import read_table
@@ -33,7 +34,9 @@ def build_zones(spark: SparkSession, data_dir: str, out_root: str | None = None)
 def export_zones_geojson(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Write each class as GeoJSON below ``out_root`` and return the rings written."""
     root = out_root or scratch_path(spark, "geojson")
-    rings = zone_io.geojson_rings(zone_cells(spark, data_dir))
+    ensure_checkpoint_dir(spark)
+    # The checkpoint classifies the cells once, for the files and for the result.
+    rings = zone_io.geojson_rings(zone_cells(spark, data_dir)).checkpoint()
     zone_io.write_zones_geojson(rings, root)
     return rings
 
@@ -45,9 +48,16 @@ def grid_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def work_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work cells grouped into districts connected through shared edges."""
+    return _districts(_stored_work_cells(spark, data_dir))
+
+
+def _stored_work_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The work cells, checkpointed because several steps of a job use them."""
     ensure_checkpoint_dir(spark)
-    # The work cells feed both the vertices and the edges; one checkpoint computes them once.
-    work = zone_cells(spark, data_dir).where(F.col("zone") == "work").checkpoint()
+    return zone_cells(spark, data_dir).where(F.col("zone") == "work").drop("zone").checkpoint()
+
+
+def _districts(work: DataFrame) -> DataFrame:
     ids = work.select(F.col("id"))
     edges = ops.grid_adjacency(work.select(F.col("id").alias("cell_id"), *ops.CORNER_COLUMNS)) \
         .select(F.col("cell_a").alias("src"), F.col("cell_b").alias("dst"))
@@ -59,8 +69,9 @@ def work_districts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def work_district_pollution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean sensor reading per work district and trimmed pollutant type."""
-    districts = work_districts(spark, data_dir)
-    report = zone_pollution_report(spark, data_dir) \
+    work = _stored_work_cells(spark, data_dir)
+    districts = _districts(work)
+    report = pollution_report(work, legend(spark, data_dir), sensor_means(spark, data_dir)) \
         .select(F.col("id").alias("cell_id"), "sensor_id", strip_ws(F.col("type")).alias("type"),
                 "value")
     per_sensor = report.join(districts, "cell_id") \

@@ -7,6 +7,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cityzones import settings
 from cityzones.operators import profiles
 from cityzones.operators.activity import with_local_time
 from cityzones.plans.common import activity
@@ -18,8 +19,9 @@ def cell_profile_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> Dat
 
 
 def local_date_range(rows: DataFrame) -> tuple[datetime.date, datetime.date]:
-    """The first and last local date of the rows (one aggregate row)."""
-    return tuple(with_local_time(rows.select("epoch_ms")).agg(F.min("local_date"), F.max("local_date")).first())
+    """The first and last local date of the rows (one aggregate row), or of the span without any."""
+    first, last = with_local_time(rows.select("epoch_ms")).agg(F.min("local_date"), F.max("local_date")).first()
+    return first or datetime.date.fromisoformat(settings.SPAN_START), last or datetime.date.fromisoformat(settings.SPAN_END)
 
 
 def activity_forecast_next_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,3 +109,9 @@ def test_forecast_job_shape(spark):
     assert {r["forecast_date"] for r in rows} == {datetime.date(2014, 1, 1)}
     cells = {r["cell_id"] for r in rows}
     assert len(rows) == 24 * len(cells) and all(r["forecast"] >= 0 for r in rows)
+
+
+def test_no_activity_gives_no_forecast(spark, scratch):
+    spark.createDataFrame([], ACTIVITY_SCHEMA).write.parquet(f"{scratch}/activity.parquet")
+    assert models.activity_forecast_next_day(spark, scratch).isEmpty()
+    assert models.activity_forecast_backtest(spark, scratch).first()["n"] == 0
