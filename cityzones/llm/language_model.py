@@ -3,12 +3,13 @@
 Every context is a restaurant whose customers are the words that followed it in the training
 texts, and whose tables are customers of one parent restaurant shared by all. A context is the
 word before, so there are as many restaurants as known words. Gibbs sampling seats the customers
-of each dish anew, sweep by sweep, and predictive probabilities are averaged over sweeps.
+of each dish anew, round by round, and predictive probabilities are averaged over the rounds.
 
 All counts come from all training texts, and the tables grow with them. Words are spread over
 tasks by hash, each task holding all contexts of its words. The customers and tables of a context
 are summed over tasks between rounds: every task sends its part to the range of hashes that the
-context belongs to, and gets the totals of its own contexts back. Texts are grouped in chunks that ask for each of
+context belongs to, and gets the totals of its own contexts back. A round is seated from the totals of the
+one before and a fixed seed, so it can be seated again where its probabilities are needed. Texts are grouped in chunks that ask for each of
 their distinct words once, and get its probabilities back.
 
 Words are separated by ASCII white space, with A-Z in lower case. A text ends with an end token,
@@ -19,19 +20,24 @@ further outcome, so probabilities add up to one over the known words and that ou
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityzones.llm import hashing, tables
 from cityzones.llm.groups import bounds_of_keys, runs_of_keys
+from cityzones.llm.workers import frugal, frugal_pairs
 
-CHUNK_ROWS = 4096
+CHUNK_ROWS = 2048  # texts that are hashed at a time
+BUCKET_ROWS = 4096  # texts for which there is one more range of words
 CONCENTRATION = 1.0
 ROUNDS = 3
-SAMPLES = 4
+PASSES = 3  # in which all words are worked through, so that a third of them is shuffled at a time
+SWEEPS = 2
 END = np.uint64(0x5EED_0F_7E87)
 
 
@@ -43,6 +49,27 @@ def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
+def _small(counts: np.ndarray) -> bytes:
+    """Counts as integers of the smallest size that holds them all, after one byte with that size."""
+    kind = np.min_scalar_type(int(counts.max(initial=0)))
+    return bytes([kind.itemsize]) + counts.astype(kind).tobytes()
+
+
+def _counts(column: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([np.frombuffer(x, f"u{x[0]}", offset=1) for x in column.to_pylist()] or [np.zeros(0)]).astype(np.int64)
+
+
+def _packed(hashes: np.ndarray) -> bytes:
+    """Hashes as five bytes each, which is all that is kept of a context."""
+    return np.ascontiguousarray(hashes).view(np.uint8).reshape(-1, 8)[:, 3:].tobytes()
+
+
+def _unpacked(column: pa.ChunkedArray) -> np.ndarray:
+    hashes = np.zeros((sum(map(len, parts := column.to_pylist())) // 5, 8), np.uint8)
+    hashes[:, 3:] = np.frombuffer(b"".join(parts), np.uint8).reshape(-1, 5)
+    return hashes.view(np.uint64).ravel()
+
+
 def _ranges(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The ranges that sorted hashes fall into, and where each begins and ends."""
     bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
@@ -74,9 +101,9 @@ class ChunkWords:
         bucket, edges = _ranges(self.words, buckets)
         pair_edges = np.searchsorted(of_pair, edges)
         for own, a, b, c, d in zip(bucket.tolist(), edges[:-1], edges[1:], pair_edges[:-1], pair_edges[1:]):
-            yield {"bucket": own, "words": _binary(self.words[a:b]), "counts": _binary(counts[a:b]),
-                   "contexts": _binary(np.bincount(of_pair[c:d] - a, minlength=b - a).astype(np.uint32)),
-                   "context": _binary(context[c:d]), "context_counts": _binary(pair_counts[c:d])}
+            yield {"bucket": own, "words": _binary(self.words[a:b]), "counts": _small(counts[a:b]),
+                   "contexts": _small(np.bincount(of_pair[c:d] - a, minlength=b - a)),
+                   "context": _packed(context[c:d]), "context_counts": _small(pair_counts[c:d])}
 
 
 COUNTS = "bucket long, words binary, counts binary, contexts binary, context binary, context_counts binary"
@@ -101,11 +128,11 @@ class Restaurants:
     def __init__(self, table: pa.Table):
         words = _joined(table["words"], np.uint64)
         self.words, self.which = np.unique(words, return_inverse=True)
-        self.counts = np.bincount(self.which, _joined(table["counts"], np.int64), len(self.words))
-        owner = np.repeat(self.which, _joined(table["contexts"], np.uint32))
-        self.contexts, context = np.unique(_joined(table["context"], np.uint64), return_inverse=True)
+        self.counts = np.bincount(self.which, _counts(table["counts"]), len(self.words))
+        owner = np.repeat(self.which, _counts(table["contexts"]))
+        self.contexts, context = np.unique(_unpacked(table["context"]), return_inverse=True)
         self.asked, self.place = np.unique(owner * len(self.contexts) + context, return_inverse=True)
-        self.asked_customers = np.bincount(self.place, _joined(table["context_counts"], np.int64), len(self.asked))
+        self.asked_customers = np.bincount(self.place, _counts(table["context_counts"]), len(self.asked))
         self.served = np.flatnonzero(self.asked_customers)
         self.customers = self.asked_customers[self.served]
         self.word, self.context = np.divmod(self.asked[self.served], len(self.contexts))
@@ -114,25 +141,28 @@ class Restaurants:
     def merged(self) -> dict:
         """All words and their contexts, in the form of one request."""
         word, context = np.divmod(self.asked, len(self.contexts))
-        return {"words": _binary(self.words), "counts": _binary(self.counts.astype(np.int64)),
-                "contexts": _binary(np.bincount(word, minlength=len(self.words)).astype(np.uint32)),
-                "context": _binary(self.contexts[context]),
-                "context_counts": _binary(self.asked_customers.astype(np.int64))}
+        return {"words": _binary(self.words), "counts": _small(self.counts),
+                "contexts": _small(np.bincount(word, minlength=len(self.words))),
+                "context": _packed(self.contexts[context]),
+                "context_counts": _small(self.asked_customers)}
 
-    def hear(self, totals: pa.Table) -> None:
-        """Take in the customers and tables that each context has in all tasks."""
-        totals = totals.sort_by("range")
-        self.all_customers, self.all_tables = (_joined(totals[name], np.int64) for name in ("customers", "tables"))
+    def hear(self, totals: pa.Table, number: int) -> None:
+        """Take in the customers and tables that each context had in all tasks after a round."""
+        totals = totals.filter(pc.equal(totals["round"], number)).sort_by("range")
+        self.all_customers, self.all_tables = (_counts(totals[name]) for name in ("customers", "tables"))
 
     def parent(self, shared: dict) -> np.ndarray:
         """The shared restaurant's probability of each word, with one table for each known word."""
         dishes = np.bincount(self.word, self.tables, len(self.words))
         return np.maximum(dishes - shared["parent_discount"], 0) / (CONCENTRATION + shared["tables"])
 
-    def sweep(self, shared: dict, rng: np.random.Generator) -> None:
-        """Seat the customers of every dish anew, given the tables of all others."""
-        new = (CONCENTRATION + shared["discount"] * self.all_tables[self.context]) * self.parent(shared)[self.word]
-        self.tables = seated(self.customers, new, shared["discount"], rng)
+    def seat(self, shared: dict, totals: pa.Table, number: int, bucket: int) -> None:
+        """Seat the customers of every dish anew for a round, given the tables of all others before it."""
+        self.hear(totals, number - 1)
+        self.tables, rng = np.ones(len(self.served)), np.random.default_rng([number, bucket])
+        for _ in range(SWEEPS):
+            new = (CONCENTRATION + shared["discount"] * self.all_tables[self.context]) * self.parent(shared)[self.word]
+            self.tables = seated(self.customers, new, shared["discount"], rng)
 
 
 def seated(customers: np.ndarray, new: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -152,8 +182,8 @@ def seated(customers: np.ndarray, new: np.ndarray, discount: float, rng: np.rand
 
 # Places of the figures that are summed over all tasks.
 TOKENS, KNOWN, TABLES, PAIRS_ONCE, PAIRS_TWICE, WORDS_ONCE, WORDS_TWICE = range(7)
-PARTS = "range long, bucket long, context binary, customers binary, tables binary, figures array<double>"
-TOTALS = "bucket long, range long, customers binary, tables binary"
+PARTS = "round long, range long, bucket long, context binary, customers binary, tables binary, figures array<double>"
+TOTALS = "round long, bucket long, range long, customers binary, tables binary"
 
 
 def _of_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
@@ -174,18 +204,15 @@ def _seat(shared: dict | None, number: int, buckets: int):
     def run(table: pa.Table, totals: pa.Table | None) -> pa.Table:
         own, bucket = Restaurants(table), table["bucket"][0].as_py()
         if shared:
-            own.hear(totals)
-            rng = np.random.default_rng([number, bucket])
-            own.sweep(shared, rng)
-            own.sweep(shared, rng)
+            own.seat(shared, totals, number, bucket)
         customers, tables_ = (np.bincount(own.context, x, len(own.contexts)).astype(np.int64)
                               for x in (own.customers, own.tables))
         contexts = np.bincount(own.word, minlength=len(own.words))
         figures = [own.counts.sum(), (own.counts > 0).sum(), own.tables.sum(), (own.customers == 1).sum(),
                    (own.customers == 2).sum(), (contexts == 1).sum(), (contexts == 2).sum()]
         ranges, edges = _ranges(own.contexts, buckets)
-        cut = lambda values: pa.array([_binary(values[a:b]) for a, b in zip(edges[:-1], edges[1:])], pa.binary())
-        return pa.table({"range": ranges, "bucket": np.full(len(ranges), bucket), "context": cut(own.contexts),
+        cut = lambda values, form=_small: pa.array([form(values[a:b]) for a, b in zip(edges[:-1], edges[1:])], pa.binary())
+        return pa.table({"round": np.full(len(ranges), number), "range": ranges, "bucket": np.full(len(ranges), bucket), "context": cut(own.contexts, _packed),
                          "customers": cut(customers), "tables": cut(tables_),
                          "figures": pa.array([list(map(float, figures))] + [None] * (len(ranges) - 1), pa.list_(pa.float64()))})
     return run
@@ -193,13 +220,13 @@ def _seat(shared: dict | None, number: int, buckets: int):
 
 def _add(table: pa.Table) -> pa.Table:
     """Totals of a range of contexts, for every task in the order of its own contexts."""
-    contexts, which = np.unique(_joined(table["context"], np.uint64), return_inverse=True)
-    edges = np.cumsum([0] + [len(x) // 8 for x in table["context"].to_pylist()])
+    contexts, which = np.unique(_unpacked(table["context"]), return_inverse=True)
+    edges = np.cumsum([0] + [len(x) // 5 for x in table["context"].to_pylist()])
     sums = {}
     for name in ("customers", "tables"):
-        total = np.bincount(which, _joined(table[name], np.int64), len(contexts)).astype(np.int64)[which]
-        sums[name] = pa.array([_binary(total[a:b]) for a, b in zip(edges[:-1], edges[1:])], pa.binary())
-    return pa.table({"bucket": table["bucket"], "range": table["range"], **sums})
+        total = np.bincount(which, _counts(table[name]), len(contexts)).astype(np.int64)[which]
+        sums[name] = pa.array([_small(total[a:b]) for a, b in zip(edges[:-1], edges[1:])], pa.binary())
+    return pa.table({"round": table["round"], "bucket": table["bucket"], "range": table["range"], **sums})
 
 
 def _shared(parts: DataFrame) -> dict:
@@ -212,29 +239,28 @@ def _shared(parts: DataFrame) -> dict:
             "discount": once(PAIRS_ONCE, PAIRS_TWICE), "parent_discount": once(WORDS_ONCE, WORDS_TWICE)}
 
 
-def _answer(shared: dict):
-    unseen = (CONCENTRATION + shared["parent_discount"] * shared["known"]) / (CONCENTRATION + shared["tables"])
-
+def _answer(shared: list[dict]):
+    """Probabilities of the words that texts ask for, averaged over all rounds after the first."""
     def run(table: pa.Table, totals: pa.Table) -> pa.Table:
-        own, rng = Restaurants(table), np.random.default_rng([ROUNDS, table["bucket"][0].as_py()])
-        own.hear(totals)
-        total = CONCENTRATION + own.all_customers
-        back_off = (CONCENTRATION + shared["discount"] * own.all_tables) / total
+        own, bucket = Restaurants(table), table["bucket"][0].as_py()
         word, context = np.divmod(own.asked, len(own.contexts))
         chance = np.zeros(len(own.asked))
-        own.sweep(shared, rng)
-        for _ in range(SAMPLES):
-            own.sweep(shared, rng)
-            parent = np.where(own.counts > 0, own.parent(shared), unseen)
-            chance += back_off[context] * parent[word] / SAMPLES
-            chance[own.served] += (own.customers - shared["discount"] * own.tables) / total[own.context] / SAMPLES
+        for number, now in enumerate(shared[1:], 1):
+            own.seat(shared[number - 1], totals, number, bucket)
+            own.hear(totals, number)
+            total = CONCENTRATION + own.all_customers
+            back_off = (CONCENTRATION + now["discount"] * own.all_tables) / total
+            unseen = (CONCENTRATION + now["parent_discount"] * now["known"]) / (CONCENTRATION + now["tables"])
+            chance += back_off[context] * np.where(own.counts > 0, own.parent(now), unseen)[word]
+            chance[own.served] += (own.customers - now["discount"] * own.tables) / total[own.context]
+        chance /= len(shared) - 1
         logs = np.log10(chance)[own.place].astype(np.float32)
         counts = own.counts[own.which].astype(np.int64)
         words = np.cumsum([0] + [len(x) // 8 for x in table["words"].to_pylist()])
-        pairs = np.cumsum([0] + [len(x) // 8 for x in table["context"].to_pylist()])
+        pairs = np.cumsum([0] + [len(x) // 5 for x in table["context"].to_pylist()])
         return pa.table({
             "chunk": table["chunk"], "bucket": table["bucket"],
-            "counts": pa.array([_binary(counts[a:b]) for a, b in zip(words[:-1], words[1:])], pa.binary()),
+            "counts": pa.array([_small(counts[a:b]) for a, b in zip(words[:-1], words[1:])], pa.binary()),
             "logs": pa.array([_binary(logs[a:b]) for a, b in zip(pairs[:-1], pairs[1:])], pa.binary())})
     return run
 
@@ -242,7 +268,7 @@ def _answer(shared: dict):
 def _total(shared: dict):
     def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
         own, answers = ChunkWords(docs["text"]), answers.sort_by("bucket")
-        counts, logs = _joined(answers["counts"], np.int64), _joined(answers["logs"], np.float32).astype(float)
+        counts, logs = _counts(answers["counts"]), _joined(answers["logs"], np.float32).astype(float)
         base = np.log10((counts + 1) / (shared["tokens"] + shared["known"] + 1))
         starts = own.bounds[:-1]
         add = lambda values: np.add.reduceat(values, starts) if len(starts) else values
@@ -258,26 +284,38 @@ def score_documents(docs: DataFrame, trained: Column) -> DataFrame:
 
     Returns doc_id, trained, n_tokens, n_known (tokens seen in training), train_tokens,
     base_score (a unigram model with one added to each count) and score, both as log10."""
-    chunks = docs.count() // CHUNK_ROWS + 1
+    rows = docs.count()
+    chunks, buckets = rows // CHUNK_ROWS + 1, rows // BUCKET_ROWS + 1
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(trained, F.lit(False)).alias("trained"),
                         F.pmod(F.xxhash64("doc_id"), F.lit(chunks)).alias("chunk"))
-    requests = tables.stored(texts.repartition("chunk").sortWithinPartitions("chunk")
-                             .mapInArrow(_request(chunks), f"chunk long, {COUNTS}"), "words")
-    gathered = requests.repartition("bucket").sortWithinPartitions("bucket", "chunk")
-    restaurants = tables.stored(gathered.mapInArrow(_merge, COUNTS), "restaurants")
-    first = _seat(None, 0, chunks)
-    parts = tables.stored(restaurants.groupBy("bucket").applyInArrow(lambda own: first(own, None), PARTS), "seats")
-    for number in range(1, ROUNDS):
-        totals = parts.groupBy("range").applyInArrow(_add, TOTALS)
-        parts = tables.stored(restaurants.groupBy("bucket").cogroup(totals.groupBy("bucket"))
-                              .applyInArrow(_seat(_shared(parts), number, chunks), PARTS), "seats")
-    totals = parts.groupBy("range").applyInArrow(_add, TOTALS)
-    shared = _shared(parts)
-    answers = requests.groupBy("bucket").cogroup(totals.groupBy("bucket")).applyInArrow(
-        _answer(shared), "chunk long, bucket long, counts binary, logs binary")
+    work = tables.Workspace(docs.sparkSession)
+    requests = work.store("words", texts.repartition("chunk").sortWithinPartitions("chunk")
+                          .mapInArrow(frugal(_request(buckets)), f"chunk long, {COUNTS}"))
+    in_passes = lambda table: [table.where(F.col("bucket") % PASSES == number) for number in range(PASSES)]
+    restaurants = work.store("restaurants", *(
+        own.repartition("bucket").sortWithinPartitions("bucket", "chunk").mapInArrow(frugal(_merge), COUNTS)
+        for own in in_passes(requests)))
+    first = frugal_pairs(_seat(None, 0, buckets))
+    seats = restaurants.groupBy("bucket").applyInArrow(lambda own: first(own, None), PARTS)
+    shared, totals = [], []
+    for number in range(ROUNDS):
+        if number:
+            seats = restaurants.groupBy("bucket").cogroup(totals[-1].groupBy("bucket")) \
+                .applyInArrow(frugal_pairs(_seat(shared[-1], number, buckets)), PARTS)
+        seats = work.store("seats", seats)
+        shared.append(_shared(seats))
+        totals.append(work.store(f"totals-{number}", seats.groupBy("range").applyInArrow(_add, TOTALS)))
+    work.drop("restaurants")
+    work.drop("seats")
+    answers = work.store("answers", *(
+        own.groupBy("bucket").cogroup(heard.groupBy("bucket")).applyInArrow(
+            frugal_pairs(_answer(shared)), "chunk long, bucket long, counts binary, logs binary")
+        for own, heard in zip(in_passes(requests), in_passes(reduce(DataFrame.union, totals)))))
+    for name in ("words", *(f"totals-{number}" for number in range(ROUNDS))):
+        work.drop(name)
     return texts.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
-        _total(shared), "doc_id long, trained boolean, n_tokens long, n_known long, train_tokens long, "
-                        "base_score double, score double")
+        frugal_pairs(_total(shared[-1])), "doc_id long, trained boolean, n_tokens long, n_known long, train_tokens long, "
+                                          "base_score double, score double")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,3 +27,40 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def brief_shuffles(spark: SparkSession):
+    """Queries that run inside leave no shuffle files behind; their results must be whole by then."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+
+
+class Workspace:
+    """Intermediate tables of one run, each removed as soon as a later one has taken its place."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.paths = spark, {}
+
+    def store(self, name: str, *parts: DataFrame) -> DataFrame:
+        """Write ``parts`` one after the other into one table and read it back.
+
+        The shuffle files of each go before the next one starts, and an earlier table ``name`` at the end."""
+        path = scratch_path(self.spark, name)
+        with brief_shuffles(self.spark):
+            for part in parts:
+                part.write.mode("append").parquet(path)
+        self.drop(name)
+        self.paths[name] = path
+        return self.spark.read.schema(parts[0].schema).parquet(path)
+
+    def drop(self, name: str) -> None:
+        """Remove table ``name``, if this run has written one."""
+        if path := self.paths.pop(name, None):
+            place = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            place.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)

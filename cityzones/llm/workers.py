@@ -20,8 +20,22 @@ def frugal(*steps: Step) -> Step:
             batches = step(batches)
         yield from batches
         del batches
-        pa.default_memory_pool().release_unused()
-        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
-        if trim:
-            trim(0)
+        give_back()
     return run
+
+
+def frugal_pairs(step: Callable[[pa.Table, pa.Table], pa.Table]) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """As ``frugal``, for a step over pairs of groups: memory goes back after each pair."""
+    def run(left: pa.Table, right: pa.Table) -> pa.Table:
+        found = step(left, right)
+        give_back()
+        return found
+    return run
+
+
+def give_back() -> None:
+    """Return memory that nothing uses any more to the system."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)

@@ -1,5 +1,6 @@
 """Document operators against brute force, on small rows made up for these tests."""
 
+import os
 import re
 from collections import Counter
 
@@ -9,7 +10,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from cityzones.llm import (decontamination, exact_duplicates, language_model, line_duplicates, near_duplicates, packing,
-                           quality, repeated_passages, tokens, toxicity, warc)
+                           quality, repeated_passages, tables, tokens, toxicity, warc)
 
 RNG = np.random.default_rng(7)
 VOCABULARY = ["alpha", "béta", "Gamma", "delta,", "of", "the", "and", "a", "straße", "ñu", "42", "omega."]
@@ -257,6 +258,31 @@ def test_language_model_tells_all_previous_words_apart(spark):
     assert len(scores) == 10_000 and np.mean(scores) > -np.log10(2000) - 0.3
 
 
+def test_language_model_probabilities_add_up_to_one(spark):
+    # Texts of one and two words over all known words and one unseen word give every probability but
+    # those of ending, which follow if the outcomes after each word add up to one. What may stand
+    # first is then left as a check of its own.
+    words = ["alpha", "of", "the", "new"]
+    asked = ["", *words, *(f"{a} {b}" for a in words for b in words)]
+    learned = ["alpha of the", "the alpha", "of of the the alpha", "", "alpha"] * 7
+    docs = spark.createDataFrame(list(enumerate(asked + learned)), "doc_id long, text string")
+    found = collected(language_model.score_documents(docs, docs["doc_id"] >= len(asked)))
+    empty, *chance = (10 ** found[i]["score"] for i in range(len(asked)))
+    one, two = np.array(chance[:4]), np.array(chance[4:]).reshape(4, 4)
+    no_end = np.linalg.solve(np.eye(4) - two / one[:, None], np.ones(4))
+    assert np.all(no_end > 1) and abs(empty + one @ no_end - 1) < 1e-4
+
+
+def test_tables_of_a_workspace_go_when_replaced(spark):
+    work = tables.Workspace(spark)
+    first = work.store("numbers", spark.range(5).repartition(3, "id")).inputFiles()[0].removeprefix("file:")
+    second = work.store("numbers", spark.range(7).repartition(3, "id"), spark.range(2))
+    assert not os.path.exists(first) and second.count() == 9
+    work.drop("numbers")
+    work.drop("never written")
+    assert not os.path.exists(second.inputFiles()[0].removeprefix("file:"))
+
+
 def test_archives_round_trip(spark):
     pages = [(5, "http://x/a b\r\n", "<p>é</p>"), (2, None, "<p>é</p>"), (9, "u", None), (7, "u", ""), (8, "v", "z" * 99_999)]
     archives = warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"))
