@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cityzones.functions.text import strip_ws
 from cityzones.operators import grid as ops
+from cityzones.operators import outlines
 from cityzones.operators.pollution import pollution_report
 from cityzones.plans.common import (
     CORNERS_SQL, LEGEND_SQL, READINGS_SQL, ZONE_CELLS_SQL, corners, legend, zone_cells)
@@ -67,6 +68,17 @@ def _districts(work: DataFrame) -> DataFrame:
         F.col("id").alias("cell_id"), F.col("component").alias("district_id"), "district_size")
 
 
+def district_outlines(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Draw each work district as one polygon with its holes, write them as GeoJSON below
+    ``out_root`` (a new scratch folder by default) and return them."""
+    work = _stored_work_cells(spark, data_dir)
+    cells = _districts(work).join(work.withColumnRenamed("id", "cell_id"), "cell_id") \
+        .select("district_id", "district_size", *ops.CORNER_COLUMNS)
+    drawn = outlines.district_outlines(cells).checkpoint()
+    zone_io.write_outlines_geojson(drawn, out_root or scratch_path(spark, "outlines"))
+    return drawn
+
+
 def work_district_pollution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean sensor reading per work district and trimmed pollutant type."""
     work = _stored_work_cells(spark, data_dir)

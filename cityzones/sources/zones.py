@@ -79,3 +79,20 @@ def write_zones_geojson(rings: DataFrame, root: str) -> None:
                 .write.mode("overwrite").text(f"{root.rstrip('/')}/zones-geojson/{zone}")
     finally:
         features.unpersist()
+
+
+def write_outlines_geojson(outlines: DataFrame, root: str) -> None:
+    """Replace ``district-outlines`` below ``root`` with one GeoJSON FeatureCollection.
+
+    As with the zones, its part files joined in name order are the document."""
+    feature = F.to_json(F.struct(
+        F.lit("Feature").alias("type"),
+        F.struct(F.lit("Polygon").alias("type"), F.col("rings").alias("coordinates")).alias("geometry"),
+        F.struct("district_id").alias("properties")))
+    first = outlines.agg(F.min("district_id")).first()[0]
+    lines = outlines.select(F.lit(1).alias("part"), "district_id", F.concat(
+        F.when(F.col("district_id") == F.lit(first), "").otherwise(","), feature).alias("value"))
+    frame = outlines.sparkSession.createDataFrame(
+        [(0, None, '{"type":"FeatureCollection","features":['), (2, None, "]}")], "part int, district_id bigint, value string")
+    lines.unionByName(frame).orderBy("part", "district_id").select("value") \
+        .write.mode("overwrite").text(f"{root.rstrip('/')}/district-outlines")

@@ -17,7 +17,7 @@ from .helpers import rows_of, same_rows
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                 "PythonUDF")
 NO_WRITE = {"build_zones", "export_zones_geojson", "ingest_activity_lines", "dedup_activity",
-            "work_districts", "work_district_pollution"}
+            "work_districts", "work_district_pollution", "district_outlines"}
 
 
 def plan_of(df) -> str:
