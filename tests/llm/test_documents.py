@@ -1,5 +1,6 @@
 """Document operators against brute force, on small rows made up for these tests."""
 
+import hashlib
 import os
 import re
 from collections import Counter
@@ -283,6 +284,36 @@ def test_tables_of_a_workspace_go_when_replaced(spark):
     assert not os.path.exists(second.inputFiles()[0].removeprefix("file:"))
 
 
+def test_benchmark_hits_equal_brute_force(spark, tmp_path):
+    rng = np.random.default_rng(3)
+    text = lambda n: " ".join(rng.choice(["Ab", "c1", "é", "d,e", "F", "-", "gh"], n))
+    items = [text(int(n)) for n in rng.integers(1, 40, 60)] + ["", None, "?!", "only three words"]
+    texts = [text(int(n)) for n in rng.integers(0, 60, 80)] + [None, "", "Only THREE words only three words"]
+    for i in range(0, 60, 4):
+        texts[i] = f"{texts[i]} {items[i]}\n{texts[i + 1]}"
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(f"i{i}", t) for i, t in enumerate(items)], "item_id string, text string") \
+        .write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = collected(decontamination.benchmark_hits(spark, str(tmp_path)))
+    fold = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").translate(fold))
+    windows = {}
+    for i, item in enumerate(items):
+        own = words(item)
+        for at in range(max(len(own) - 9, 1) if own else 0):
+            windows.setdefault(tuple(own[at:at + 10]), set()).add(f"i{i}")
+    for i, t in enumerate(texts):
+        own, hit, ids = words(t), set(), set()
+        for at in range(len(own)):
+            for n in range(1, 11):
+                if len(own) >= at + n and (names := windows.get(tuple(own[at:at + n]))):
+                    hit.update(range(at, at + n))
+                    ids |= names
+        digest = hashlib.sha256(",".join(sorted(ids)).encode()).hexdigest()
+        assert (found[i]["n_words"], found[i]["n_hit"], found[i]["n_items"], found[i]["items_sha256"]) \
+            == (len(own), len(hit), len(ids), digest), t
+
+
 def test_archives_round_trip(spark):
     pages = [(5, "http://x/a b\r\n", "<p>é</p>"), (2, None, "<p>é</p>"), (9, "u", None), (7, "u", ""), (8, "v", "z" * 99_999)]
     archives = warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"))
