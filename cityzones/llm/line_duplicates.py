@@ -10,6 +10,8 @@ can have a partner, and only their variants are made. Lines of fewer than ``leas
 go only as exact repeats. Blank lines are left alone; so are null and empty texts. Groups of lines
 are reduced to their earliest member before any join, so no group is ever held together or turned
 into pairs. Lines are hashed once, and only the words of lines that may have a partner are read again.
+Texts move in parts, and each step's shuffle files and tables go once no later step needs them, so the
+disk never holds them all.
 
 A repeated row is one document with its first copy. Rows without a doc_id keep all their lines.
 """
@@ -21,6 +23,8 @@ from pyspark.sql import functions as F
 
 from cityzones.llm import tables
 
+TEXT_PARTS = 4
+
 
 def _words(line: str) -> Column:
     return F.split(F.btrim(F.col(line), F.lit(" \t\r")), " ")
@@ -76,24 +80,25 @@ def _without(words: str, at: str) -> Column:
     return F.concat(F.slice(words, F.lit(1), F.col(at)), F.slice(words, F.col(at) + 2, F.size(words)))
 
 
-def _alike(lines: DataFrame) -> DataFrame:
+def _alike(lines: DataFrame, work: tables.Workspace) -> DataFrame:
     """Keys of lines with an earlier line one word away; ``lines`` are distinct."""
-    variants = tables.stored(_variants(lines), "variants")
+    variants = work.store("variants", _variants(lines))
     me = F.struct("first", "key", "check")
     # Replaced: the same word is missing from lines of one length.
-    earliest = tables.stored(variants.groupBy("variant", "at", "n").agg(F.min(me).alias("other"), F.count("*").alias("c"))
-                             .where("c > 1").drop("c"), "earliest")
+    earliest = work.store("earliest", variants.groupBy("variant", "at", "n").agg(
+        F.min(me).alias("other"), F.count("*").alias("c")).where("c > 1").drop("c"))
     replaced = variants.join(earliest, ["variant", "at", "n"]).where("other.first < first") \
         .select("key", "check", "at", F.lit(True).alias("own"), "other")
     # Inserted or deleted: the longer line's variant is the whole of the shorter one.
-    whole = tables.stored(variants.where("at = 0").select(
-        F.col("full").alias("variant"), (F.col("n") + 1).alias("n"), me.alias("short")), "whole")
+    whole = work.store("whole", variants.where("at = 0").select(
+        F.col("full").alias("variant"), (F.col("n") + 1).alias("n"), me.alias("short")))
     longer = variants.join(whole, ["variant", "n"])
     deleted = longer.where("short.first < first").select(
         "key", "check", "at", F.lit(True).alias("own"), F.col("short").alias("other"))
     inserted = longer.where("short.first > first").groupBy("short").agg(F.min(F.struct(me.alias("other"), "at")).alias("x")) \
         .select("short.key", "short.check", "x.at", F.lit(False).alias("own"), "x.other")
-    links = replaced.union(deleted).union(inserted)
+    links = work.store("links", replaced, deleted, inserted)
+    work.drop("variants", "earliest", "whole")
     texts = lines.select("key", "check", "words")
     others = texts.select(F.struct("key", "check").alias("other_key"), F.col("words").alias("others"))
     links = links.withColumn("other_key", F.struct("other.key", "other.check")) \
@@ -105,18 +110,25 @@ def _alike(lines: DataFrame) -> DataFrame:
 
 def repeated_lines(docs: DataFrame, least_words: int = 5) -> DataFrame:
     """The lines to remove from each document that has any: doc_id, removed (line numbers from 0)."""
-    lines = tables.stored(_lines(docs, least_words), "line-hashes")
-    distinct = tables.stored(lines.groupBy("key", "check").agg(
+    work = tables.Workspace(docs.sparkSession)
+    lines = work.store("line-hashes", _lines(docs, least_words))
+    distinct = work.store("lines", lines.groupBy("key", "check").agg(
         F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("copies"),
-        F.any_value("halves").alias("halves")), "lines")
+        F.any_value("halves").alias("halves")))
     halves = distinct.select("key", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a != b").select("half")
-    candidates = halves.join(tables.stored(shared, "halves"), "half").select("key").distinct()
-    firsts = distinct.join(candidates, "key").select("first.doc_id", "first.line_no", "first", "key", "check")
-    near = tables.stored(_alike(tables.stored(_words_of(docs, firsts), "candidates")), "near")
+    shared = work.store("halves", halves.groupBy("half").agg(F.min("key").alias("a"), F.max("key").alias("b"))
+                        .where("a != b").select("half"))
+    candidates = work.store("candidates", halves.join(shared, "half").select("key").distinct())
+    firsts = work.store("firsts", distinct.join(candidates, "key").select("first.doc_id", "first.line_no", "first", "key", "check"))
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(TEXT_PARTS))
+    words = work.store("words", *(_words_of(docs.where(part == i), firsts.where(part == i)) for i in range(TEXT_PARTS)))
+    work.drop("halves", "candidates", "firsts")
+    near = work.store("near", _alike(words, work))
+    work.drop("words", "links")
     marked = distinct.join(near.withColumn("near", F.lit(True)), ["key", "check"], "left").where("near or copies > 1")
-    gone = lines.select("doc_id", "line_no", "key", "check") \
-        .join(tables.stored(marked.select("key", "check", "first", "near"), "repeated"), ["key", "check"]) \
+    repeated = work.store("repeated", marked.select("key", "check", "first", "near"))
+    work.drop("lines", "near")
+    gone = lines.select("doc_id", "line_no", "key", "check").join(repeated, ["key", "check"]) \
         .where("near or first != struct(doc_id, line_no)")
     return gone.groupBy("doc_id").agg(F.array_sort(F.collect_set("line_no")).alias("removed"))
 

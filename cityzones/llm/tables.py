@@ -59,8 +59,8 @@ class Workspace:
         self.paths[name] = path
         return self.spark.read.schema(parts[0].schema).parquet(path)
 
-    def drop(self, name: str) -> None:
-        """Remove table ``name``, if this run has written one."""
-        if path := self.paths.pop(name, None):
+    def drop(self, *names: str) -> None:
+        """Remove the tables of these names that this run has written."""
+        for path in filter(None, (self.paths.pop(name, None) for name in names)):
             place = self.spark._jvm.org.apache.hadoop.fs.Path(path)
             place.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)

@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from cityzones.llm import (decontamination, exact_duplicates, language_model, line_duplicates, near_duplicates, packing,
                            quality, repeated_passages, tables, tokens, toxicity, warc)
+from cityzones.session import checkpoint_root
 
 RNG = np.random.default_rng(7)
 VOCABULARY = ["alpha", "béta", "Gamma", "delta,", "of", "the", "and", "a", "straße", "ñu", "42", "omega."]
@@ -152,6 +153,14 @@ def test_line_duplicates_with_a_repeated_row(spark):
     assert [tuple(r) for r in found] == [(2, [0])]
 
 
+def test_line_duplicates_keep_only_the_tables_of_their_result(spark):
+    folder = f"{checkpoint_root(spark).removeprefix('file:')}/cityzones"
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    found = line_duplicates.repeated_lines(spark.createDataFrame([(1, "a b c d e f\na b X d e f")], "doc_id long, text string"))
+    assert {name.rsplit("-", 1)[0] for name in set(os.listdir(folder)) - before} == {"line-hashes", "repeated"}
+    assert [tuple(r) for r in found.collect()] == [(1, [1])]
+
+
 def one_word_apart(a, b):
     a, b = sorted((a.split(), b.split()), key=len)
     if len(a) == len(b):
